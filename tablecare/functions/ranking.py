@@ -70,7 +70,9 @@ def global_seq(df: DataFrame, order: OrderSpec, seq_col: str = "seq",
         bounds = [sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)]
         bucket = sum((_at_or_after(order, b).cast("int") for b in bounds), F.lit(0))
     else:
-        bucket = F.lit(0)
+        # One bucket: a plain row_number over at most rows_per_bucket rows.
+        local = F.row_number().over(Window.orderBy(*order_columns(order)))
+        return df.withColumn(seq_col, local.cast("bigint"))
     bucketed = df.withColumn("_bucket", bucket)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # At most one row per bucket: a table bounded by max_buckets.

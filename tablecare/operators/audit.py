@@ -189,3 +189,22 @@ def maintenance_effect(log: DataFrame, stats: DataFrame) -> DataFrame:
                        F.col("n.snapshot_at").alias("next_snapshot_at"),
                        F.col("n.leaf_pct").alias("after_pct"),
                        (F.col("n.fragmentation") - F.col("n.leaf_pct")).alias("drop_pct")))
+
+
+def audit_log(starts: DataFrame, finishes: DataFrame) -> DataFrame:
+    """The maintenance log from separate start and finish records.
+
+    ``starts`` holds (run_id, seq, details..., started_at) written before an
+    action runs; ``finishes`` holds (run_id, seq, ended_at) written after it.
+    A start without a finish is an unfinished action (NULL end and duration).
+    Repeated records collapse: the earliest start and the earliest finish win.
+    """
+    s = starts.withColumn("event_kind", F.lit("start")).withColumn("event_at", F.col("started_at"))
+    f = (finishes.select("run_id", "seq", F.col("ended_at").alias("event_at"))
+                 .withColumn("event_kind", F.lit("end")))
+    for c in START_DETAILS:
+        if c not in s.columns:
+            s = s.withColumn(c, F.lit(None))
+        f = f.withColumn(c, F.lit(None).cast(s.schema[c].dataType))
+    cols = LOG_KEY + ["event_kind", "event_at"] + START_DETAILS
+    return fold_maintenance_log(s.select(*cols).unionByName(f.select(*cols)))
