@@ -2,8 +2,9 @@
 
 A global ``row_number()`` with no ``PARTITION BY`` moves every row into a
 single task. ``global_seq`` instead splits the total order into buckets whose
-bounds are taken once from a bounded sample, numbers the rows inside each
-bucket, and adds the row count of all earlier buckets. Bucket membership is a
+bounds are taken once from a bounded sample (a literal list, so the bucket
+of a row never depends on how or how often the plan runs), numbers the rows
+inside each bucket, and adds the row count of all earlier buckets. Bucket membership is a
 plain function of the row (the bounds are literals), so every branch of the
 plan agrees on it, and only one row per bucket is ever combined on one task.
 
@@ -48,17 +49,20 @@ def _compare(order: OrderSpec, a: tuple, b: tuple) -> int:
 
 def global_seq(df: DataFrame, order: OrderSpec, seq_col: str = "seq",
                rows_per_bucket: int = 1_000_000, max_buckets: int = 4096,
-               sample_per_bucket: int = 64) -> DataFrame:
+               sample_per_bucket: int = 64, checkpoint: bool = False) -> DataFrame:
     """Add ``seq`` = 1..n in the strict total order ``order``.
 
     The order must end in a unique key so that no two rows tie; then the
-    numbering is deterministic. The input is checkpointed to the shared
-    folder first, so counting, sampling and numbering read it once instead of
-    recomputing its lineage.
+    numbering is deterministic, and a lost partition recomputes to the same
+    numbers. Counting and sampling each evaluate the input once more; with
+    ``checkpoint`` the input is first written to the shared checkpoint folder
+    so they read it instead (use it when the input is expensive and writing
+    is allowed; a dry run writes nothing).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    df = df.checkpoint(eager=True)
+    if checkpoint:
+        ensure_checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
     total = df.count()
     buckets = max(1, min(max_buckets, -(-total // max(1, rows_per_bucket))))
     cols = [c for c, _ in order]

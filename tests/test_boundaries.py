@@ -223,3 +223,19 @@ def test_global_seq_over_many_buckets(spark):
     got = [(r.f, r.k, r.seq) for r in ranked.collect()]
     want = sorted(((f, k) for f, k, _ in got), key=lambda t: (-t[0], t[1]))
     assert sorted(got, key=lambda t: t[2]) == [(f, k, i + 1) for i, (f, k) in enumerate(want)]
+
+
+def test_dry_run_writes_nothing(spark, sf_dir):
+    import os
+    from tablecare.jobs import advisor
+    from tablecare.session import checkpoint_root
+
+    def snapshot(root):
+        return sorted(os.path.join(d, n) for d, _, names in os.walk(root) for n in names)
+
+    root = checkpoint_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    before = snapshot(local)
+    advisor.maintenance_plan(spark, sf_dir).collect()
+    advisor.fragmentation_report(spark, sf_dir).collect()
+    assert snapshot(local) == before
