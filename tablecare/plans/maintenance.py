@@ -1,9 +1,9 @@
 """The dry-run maintenance plan of a fleet, and the reports built from it.
 
-One lazy query: select databases -> scope to a table -> candidates from the
-latest scan -> drop today's exclusions -> names, partition counts and
-large-object flags by joins -> action -> rebuild options -> command text ->
-worst-first numbering. Nothing is written.
+Select databases -> scope to a table -> candidates from the latest scan ->
+drop today's exclusions -> worst-first numbering -> names, partition counts
+and large-object flags by joins -> action -> rebuild options -> command text.
+Nothing is written.
 """
 
 from __future__ import annotations
@@ -87,15 +87,17 @@ def plan_candidates(cat, opts: PlanOptions) -> DataFrame:
 def maintenance_plan(cat, opts: PlanOptions | None = None) -> DataFrame:
     """What maintenance would do today, in order, one row per work key."""
     opts = opts or PlanOptions()
-    remaining = plan_candidates(cat, opts)
-    named = adv.resolve_names(remaining, cat.db_info, cat.db_objects, cat.db_indexes,
+    # Number the narrow candidate rows first: every later step is a left join
+    # on a unique key or a new column, so rows and their order are unchanged,
+    # and the numbering's row count only evaluates the candidate pipeline.
+    ranked = adv.prioritize(plan_candidates(cat, opts), opts.limit)
+    named = adv.resolve_names(ranked, cat.db_info, cat.db_objects, cat.db_indexes,
                               with_server=False)
     classified = adv.classify_action(named, cat.db_partitions, cat.db_columns,
                                      opts.rebuild_threshold)
     optioned = adv.rebuild_options(classified, cat.db_info, cat.srv_info,
                                    opts.online_rebuild, opts.max_dop)
-    rendered = adv.render_commands(optioned)
-    return adv.prioritize(rendered, opts.limit).select(*PLAN_COLUMNS)
+    return adv.render_commands(optioned).select(*PLAN_COLUMNS)
 
 
 def fragmentation_report(plan: DataFrame) -> DataFrame:
