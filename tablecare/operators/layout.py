@@ -139,7 +139,7 @@ def table_files(zones: DataFrame) -> DataFrame:
                       F.max("modified_at").alias("modified_at"),
                       F.sum("compressed_bytes").alias("compressed_bytes"),
                       F.sum("row_count").cast("bigint").alias("row_count"),
-                      F.count(F.lit(1)).alias("row_groups")))
+                      F.count("row_group").alias("row_groups")))
 
 
 def file_inventory(registry: DataFrame, zones: DataFrame) -> DataFrame:

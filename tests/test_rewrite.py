@@ -200,3 +200,18 @@ def test_statistics_refresh_only_changed_tables(spark, layouts):
     assert names["o_orderkey"].row_count == rw.read_table(spark, _spec(reg, 1).location).count()
     again = refresh_statistics(spark, reg, previous=stats)
     assert again.count() == 0
+
+
+def test_footer_inventory_keeps_unreadable_files(spark, layouts, scratch):
+    from tablecare.operators.layout import file_inventory
+    from tablecare.sources.footers import read_zones
+    spark.range(0, 100).write.parquet(f"{scratch}/with_bad")
+    with open(f"{scratch}/with_bad/broken.parquet", "wb") as fh:
+        fh.write(b"not a parquet file")  # deliberately corrupted, made up for the test
+    reg = spark.createDataFrame([(9, 1, "dbo", "bad", f"{scratch}/with_bad", "id", [], [])], REG)
+    inv = {r.logical_name: r for r in file_inventory(reg, read_zones(spark, reg)).collect()}
+    assert inv["broken.parquet"].used_pages is None
+    assert inv["broken.parquet"].size_pages == 1 and inv["broken.parquet"].row_groups == 0
+    good = [r for name, r in inv.items() if name != "broken.parquet"]
+    assert good and all(r.used_pages and r.row_groups >= 1 for r in good)
+    assert sum(r.row_count for r in good) == 100
