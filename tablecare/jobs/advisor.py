@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import advisor as adv
 from ..operators import snapshots as snap
@@ -105,63 +104,70 @@ def fragmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect, tables registered as views by name) that
 # states each result independently of the Spark code, for tests.
 
-_LATEST_ROWS_SQL = """
-s AS (SELECT * FROM index_phys_stats WHERE snapshot_at <= TIMESTAMP '2024-03-31 00:00:00'),
-latest AS (
-  SELECT s.* FROM s JOIN (
+def advisor_ctes(as_of: str = "2024-03-31 00:00:00", sfx: str = "", minimum: float = 5.0,
+                 bit: int = 1) -> str:
+    """The advisor's steps as DuckDB CTEs; ``sfx`` suffixes every CTE name.
+
+    ``bit`` is the exclusion-mask bit of the run's weekday (1 = Sunday, the
+    default run time 2024-03-31 being a Sunday).
+    """
+    return """
+s{sfx} AS (SELECT * FROM index_phys_stats WHERE snapshot_at <= TIMESTAMP '{as_of}'),
+latest{sfx} AS (
+  SELECT s{sfx}.* FROM s{sfx} JOIN (
     SELECT database_id, object_id, index_id, partition_number, max(snapshot_at) AS m
-    FROM s GROUP BY ALL) l USING (database_id, object_id, index_id, partition_number)
-  WHERE s.snapshot_at = l.m),
-dbs AS (
+    FROM s{sfx} GROUP BY ALL) l USING (database_id, object_id, index_id, partition_number)
+  WHERE s{sfx}.snapshot_at = l.m),
+dbs{sfx} AS (
   SELECT database_id, server_name, database_name FROM db_info
   WHERE state = 0 AND lower(rtrim(database_name, ' ')) NOT IN ('master', 'tempdb')),
-cand AS (
+cand{sfx} AS (
   SELECT database_id, object_id, index_id, partition_number,
          avg_fragmentation_pct AS fragmentation, page_count
-  FROM latest
+  FROM latest{sfx}
   WHERE index_id > 0 AND index_level = 0 AND page_count > 8
     AND avg_fragmentation_pct IS NOT NULL AND NOT isnan(avg_fragmentation_pct)
-    AND avg_fragmentation_pct >= 5.0
-    AND database_id IN (SELECT database_id FROM dbs)
+    AND avg_fragmentation_pct >= {minimum}
+    AND database_id IN (SELECT database_id FROM dbs{sfx})
   QUALIFY row_number() OVER (PARTITION BY database_id, object_id, index_id, partition_number
                              ORDER BY avg_fragmentation_pct DESC, page_count DESC) = 1),
-kept AS (
-  SELECT * FROM cand c WHERE NOT EXISTS (
+kept{sfx} AS (
+  SELECT * FROM cand{sfx} c WHERE NOT EXISTS (
     SELECT 1 FROM defrag_exclusions e
     WHERE e.database_id = c.database_id AND e.object_id = c.object_id
-      AND e.index_id = c.index_id AND (e.exclusion_mask & 1) <> 0)),
-pc AS (SELECT database_id, object_id, index_id, count(*) AS n FROM db_partitions GROUP BY ALL),
-lob AS (
+      AND e.index_id = c.index_id AND (e.exclusion_mask & {bit}) <> 0)),
+pc{sfx} AS (SELECT database_id, object_id, index_id, count(*) AS n FROM db_partitions GROUP BY ALL),
+lob{sfx} AS (
   SELECT database_id, object_id,
          count(*) FILTER (WHERE system_type_id IN (34, 35, 99) OR max_length = -1) AS n
   FROM db_columns GROUP BY ALL),
-classified AS (
+classified{sfx} AS (
   SELECT c.*, coalesce(pc.n, 0) AS partition_count, coalesce(lob.n, 0) > 0 AS has_lob,
     CASE WHEN coalesce(pc.n, 0) > 1 THEN 'REORGANIZE_PARTITION'
          WHEN coalesce(lob.n, 0) > 0 THEN 'REORGANIZE'
          WHEN c.fragmentation >= 30.0 THEN 'REBUILD' ELSE 'REORGANIZE' END AS action
-  FROM cand c LEFT JOIN pc USING (database_id, object_id, index_id)
-  LEFT JOIN lob USING (database_id, object_id)),
-optioned AS (
+  FROM cand{sfx} c LEFT JOIN pc{sfx} pc USING (database_id, object_id, index_id)
+  LEFT JOIN lob{sfx} lob USING (database_id, object_id)),
+optioned{sfx} AS (
   SELECT c.*, d.server_name,
     CASE WHEN c.action = 'REBUILD'
          THEN coalesce(v.edition_id IN (1804890536, 610778273, -2117995310), false) END AS online,
     CAST(NULL AS INTEGER) AS max_dop
-  FROM classified c LEFT JOIN db_info d USING (database_id)
+  FROM classified{sfx} c LEFT JOIN db_info d USING (database_id)
   LEFT JOIN srv_info v ON v.server_name = d.server_name),
-names AS (
+names{sfx} AS (
   SELECT c.database_id, c.object_id, c.index_id, c.partition_number,
     d.server_name,
     '[' || replace(d.database_name, ']', ']]') || ']' AS database_name,
     '[' || replace(o.schema_name, ']', ']]') || ']' AS schema_name,
     '[' || replace(o.object_name, ']', ']]') || ']' AS object_name,
     '[' || replace(i.index_name, ']', ']]') || ']' AS index_name
-  FROM cand c LEFT JOIN db_info d USING (database_id)
+  FROM cand{sfx} c LEFT JOIN db_info d USING (database_id)
   LEFT JOIN (SELECT DISTINCT database_id, object_id, schema_name, object_name FROM db_objects) o
     USING (database_id, object_id)
   LEFT JOIN (SELECT DISTINCT database_id, object_id, index_id, index_name FROM db_indexes
              WHERE index_type > 0) i USING (database_id, object_id, index_id)),
-rendered AS (
+rendered{sfx} AS (
   SELECT o.*, n.database_name, n.schema_name, n.object_name, n.index_name,
     coalesce('Alter Index ' || n.index_name || ' On ' || n.database_name || '.' || n.schema_name
              || '.' || n.object_name || ' ' ||
@@ -170,8 +176,11 @@ rendered AS (
                     WHEN 'REBUILD'
                       THEN 'Rebuild With (Online = ' || CASE WHEN o.online THEN 'On' ELSE 'Off' END || ')'
                     ELSE 'ReOrganize' END, 'error!') AS command
-  FROM optioned o JOIN names n USING (database_id, object_id, index_id, partition_number))
-"""
+  FROM optioned{sfx} o JOIN names n USING (database_id, object_id, index_id, partition_number))
+""".format(as_of=as_of, sfx=sfx, minimum=minimum, bit=bit)
+
+
+_LATEST_ROWS_SQL = advisor_ctes()
 
 SELECT_DATABASES_SQL = """
 SELECT database_id, server_name, database_name FROM db_info

@@ -12,7 +12,7 @@ from ..operators.snapshots import DEFAULT_STATS_AS_OF, latest_rows
 from ..plans.maintenance import PlanOptions, maintenance_plan
 from ..plans.schedule import nightly_schedule as _schedule
 from ..sources.catalog import open_fleet
-from .advisor import _LATEST_ROWS_SQL
+from .advisor import _LATEST_ROWS_SQL, advisor_ctes
 
 AS_OF = DEFAULT_STATS_AS_OF
 
@@ -225,8 +225,7 @@ WHERE index_id > 0 AND index_level = 0 AND page_count > 8 AND avg_fragmentation_
 GROUP BY ALL HAVING count(DISTINCT snapshot_at) >= 3
 """
 
-FRAGMENTATION_HISTOGRAM_SQL = "WITH " + _LATEST_ROWS_SQL.replace(
-    "AND avg_fragmentation_pct >= 5.0", "AND avg_fragmentation_pct >= 0.0") + """
+FRAGMENTATION_HISTOGRAM_SQL = "WITH " + advisor_ctes(minimum=0.0) + """
 SELECT d.server_name, CAST(least(floor(c.fragmentation / 10) * 10, 90) AS INTEGER) AS band,
        count(*) AS work_keys, CAST(sum(c.page_count) AS BIGINT) AS pages
 FROM cand c JOIN db_info d USING (database_id) GROUP BY ALL
@@ -242,17 +241,8 @@ SELECT * FROM (
   FROM kept k LEFT JOIN db_info d USING (database_id)) WHERE rank <= 10
 """
 
-NEW_WORK_SINCE_LAST_WEEK_SQL = "WITH " + _LATEST_ROWS_SQL + """,
-""" + _LATEST_ROWS_SQL.replace("2024-03-31", "2024-03-24").replace(
-    "s AS (", "s2 AS (").replace("FROM s", "FROM s2").replace("latest AS (", "latest2 AS (").replace(
-    "SELECT s.*", "SELECT s2.*").replace("WHERE s.snapshot_at", "WHERE s2.snapshot_at").replace(
-    "l USING", "l2 USING").replace("= l.m", "= l2.m").replace("FROM latest", "FROM latest2").replace(
-    "dbs AS (", "dbs2 AS (").replace("FROM dbs", "FROM dbs2").replace("cand AS (", "cand2 AS (").replace(
-    "kept AS (", "kept2 AS (").replace("FROM cand c", "FROM cand2 c").replace(
-    "pc AS (", "pc2 AS (").replace("lob AS (", "lob2 AS (").replace(
-    "classified AS (", "classified2 AS (").replace("optioned AS (", "optioned2 AS (").replace(
-    "names AS (", "names2 AS (").replace("rendered AS (", "rendered2 AS (").replace(
-    "FROM classified c", "FROM classified2 c").replace("FROM optioned o", "FROM optioned2 o") + """
+NEW_WORK_SINCE_LAST_WEEK_SQL = "WITH " + advisor_ctes() + ",\n" + advisor_ctes(
+    "2024-03-24 00:00:00", "2") + """
 SELECT a.database_id, a.object_id, a.index_id, a.partition_number, a.fragmentation, a.page_count,
        (SELECT max(avg_fragmentation_pct) FROM latest2 l
         WHERE l.database_id = a.database_id AND l.object_id = a.object_id

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tablecare.functions.names import quote_name
 from tablecare.operators import advisor as adv
 from tablecare.operators.audit import audit_log
-from tablecare.operators.snapshots import scope_table
 from tablecare.plans.maintenance import PlanOptions, maintenance_plan, split_table_name
 from tablecare.sources.snapshots import collect_snapshots
 

@@ -53,9 +53,8 @@ def test_distinct_objects_within_error(spark, sf_dir, duck):
 
 def test_fragmentation_quantiles_within_rank_error(spark, sf_dir, duck):
     got = {r.server_name: r for r in J.fragmentation_quantiles_approx(spark, sf_dir).collect()}
-    from tablecare.jobs.advisor import _LATEST_ROWS_SQL
-    sql = "WITH " + _LATEST_ROWS_SQL.replace("AND avg_fragmentation_pct >= 5.0",
-                                             "AND avg_fragmentation_pct >= 0.0") + """
+    from tablecare.jobs.advisor import advisor_ctes
+    sql = "WITH " + advisor_ctes(minimum=0.0) + """
         SELECT d.server_name, list(c.fragmentation ORDER BY c.fragmentation)
         FROM cand c JOIN db_info d USING (database_id) GROUP BY 1"""
     want = duck.execute(sql).fetchall()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablecare.functions.space import free_space_mb, free_space_pct, pages_to_mb
 from tablecare.jobs import space as J
