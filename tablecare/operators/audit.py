@@ -208,3 +208,19 @@ def audit_log(starts: DataFrame, finishes: DataFrame) -> DataFrame:
         f = f.withColumn(c, F.lit(None).cast(s.schema[c].dataType))
     cols = LOG_KEY + ["event_kind", "event_at"] + START_DETAILS
     return fold_maintenance_log(s.select(*cols).unionByName(f.select(*cols)))
+
+
+def plan_progress(plan: DataFrame, log: DataFrame, run_id: str) -> tuple[DataFrame, DataFrame]:
+    """(plan rows with ``done``, one row of totals) for one run.
+
+    A plan row is done when the run's log has a finished action for its
+    ``seq``; the totals count all and pending items, as a run does between
+    actions.
+    """
+    finished = (log.filter((F.col("run_id") == run_id) & F.col("ended_at").isNotNull())
+                   .select("seq").distinct().withColumn("done", F.lit(True)))
+    marked = (plan.join(finished, "seq", "left")
+                  .withColumn("done", F.coalesce("done", F.lit(False))))
+    totals = marked.agg(F.count(F.lit(1)).alias("total"),
+                        F.count_if(~F.col("done")).cast("bigint").alias("pending"))
+    return marked, totals

@@ -90,3 +90,14 @@ def refresh_statistics(spark: SparkSession, registry: DataFrame,
     if out is None:
         return spark.createDataFrame([], COLUMN_STATS_SCHEMA)
     return out
+
+
+def analyze_catalog_tables(spark: SparkSession, table_names: list[str]) -> None:
+    """Refresh optimizer statistics of tables registered in Spark's catalog.
+
+    For catalog tables Spark keeps its own column statistics, used by the
+    cost-based optimizer; ``ANALYZE TABLE`` recomputes them in a distributed
+    job per table.
+    """
+    for name in table_names:
+        spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")

@@ -16,6 +16,18 @@ def batch_writer(path: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to disk) for large key counts.
+
+    Set before the first start of a query; a checkpoint keeps the provider
+    it was created with.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def run_stream(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update"):
     """Start ``df`` with the batch sink and process what is available now, then stop."""
     return (df.writeStream.outputMode(output_mode)
