@@ -23,8 +23,13 @@ POLL_COLUMNS = POLL_KEY + ["logical_name", "physical_name", "file_type", "size_p
 
 
 def write_days(df: DataFrame, path: str, day_col: str) -> None:
-    """Overwrite exactly the days present in ``df`` under ``path``."""
-    (df.write.mode("overwrite")
+    """Overwrite exactly the days present in ``df`` under ``path``.
+
+    A rebalance on the day lets AQE gather each day into few files and split
+    a day that holds a large share of the rows across several tasks.
+    """
+    (df.hint("rebalance", day_col)
+       .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col)
        .parquet(path))
