@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from . import OBJECT_KEY, WORK_KEY
 from ..functions.names import name_matches
-from ..functions.timeutil import ts_ntz
+from ..functions.timeutil import as_datetime, ts_ntz
 
 DEFAULT_STATS_AS_OF = "2024-03-31 00:00:00"
 
@@ -72,14 +72,10 @@ def collect_snapshots(stats: DataFrame, db_info: DataFrame,
     merged or dropped.
     """
     start = ts_ntz(week_start)
-    end = ts_ntz(_as_dt(week_start) + dt.timedelta(days=7))
+    end = ts_ntz(as_datetime(week_start) + dt.timedelta(days=7))
     week = stats.filter((F.col("snapshot_at") >= start) & (F.col("snapshot_at") < end))
     names = db_info.select("database_id", "server_name", "database_name")
     return (week.join(names, "database_id", "left")
                 .select("server_name", "database_name", *WORK_KEY, "index_level",
                         "avg_fragmentation_pct", "page_count", "snapshot_at"))
 
-
-def _as_dt(value) -> dt.datetime:
-    from ..functions.timeutil import as_datetime
-    return as_datetime(value)

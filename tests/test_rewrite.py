@@ -215,3 +215,12 @@ def test_footer_inventory_keeps_unreadable_files(spark, layouts, scratch):
     good = [r for name, r in inv.items() if name != "broken.parquet"]
     assert good and all(r.used_pages and r.row_groups >= 1 for r in good)
     assert sum(r.row_count for r in good) == 100
+
+
+def test_missing_location_has_no_files(spark, layouts, scratch):
+    from tablecare.sources.footers import table_files
+    reg = layouts.filter(F.col("table_id") == 1).unionByName(spark.createDataFrame(
+        [(99, 1, "dbo", "gone", f"{scratch}/never_written", "k", [], [])], REG))
+    files = table_files(spark, reg)
+    assert files.filter(F.col("table_id") == 99).count() == 0
+    assert files.filter(F.col("table_id") == 1).count() > 0
