@@ -76,29 +76,6 @@ def layout_stats_limited(registry: DataFrame, zones: DataFrame) -> DataFrame:
                             frag["fragmentation"], numbered["page_count"]))
 
 
-def zone_islands(registry: DataFrame, zones: DataFrame) -> DataFrame:
-    """Islands of overlapping row groups per sorted partition, in key order.
-
-    A zone starts a new island unless its ``key_min`` is below the greatest
-    ``key_max`` of all zones before it. Islands with more than one zone are
-    what a reorganize rewrites.
-    """
-    z = (zones.join(sorted_tables(registry).select("table_id"), "table_id", "left_semi")
-              .filter(F.col("key_min").isNotNull() & F.col("key_max").isNotNull()))
-    w = _zone_order()
-    running = F.max("key_max").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = z.withColumn("_start", F.when(F.col("key_min") < running, 0).otherwise(1))
-    numbered = starts.withColumn(
-        "island_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint"))
-    return (numbered.groupBy(*PART_KEY, "island_no")
-                    .agg(F.count(F.lit(1)).alias("zones"),
-                         F.countDistinct("file_path").alias("files"),
-                         F.min("key_min").alias("key_min"),
-                         F.max("key_max").alias("key_max"),
-                         F.sum("compressed_bytes").cast("bigint").alias("compressed_bytes"))
-                    .withColumn("needs_work", F.col("zones") > 1))
-
-
 def zone_island_members(registry: DataFrame, zones: DataFrame) -> DataFrame:
     """Each keyed zone with the island number and island size it belongs to."""
     z = (zones.join(sorted_tables(registry).select("table_id"), "table_id", "left_semi")
@@ -112,6 +89,23 @@ def zone_island_members(registry: DataFrame, zones: DataFrame) -> DataFrame:
         "island_zones", F.count(F.lit(1)).over(Window.partitionBy(*PART_KEY, "island_no")))
 
 
+def zone_islands(registry: DataFrame, zones: DataFrame) -> DataFrame:
+    """Islands of overlapping row groups per sorted partition, in key order.
+
+    A zone starts a new island unless its ``key_min`` is below the greatest
+    ``key_max`` of all zones before it. Islands with more than one zone are
+    what a reorganize rewrites.
+    """
+    return (zone_island_members(registry, zones)
+            .groupBy(*PART_KEY, "island_no")
+            .agg(F.count(F.lit(1)).alias("zones"),
+                 F.countDistinct("file_path").alias("files"),
+                 F.min("key_min").alias("key_min"),
+                 F.max("key_max").alias("key_max"),
+                 F.sum("compressed_bytes").cast("bigint").alias("compressed_bytes"))
+            .withColumn("needs_work", F.col("zones") > 1))
+
+
 def reorganize_cost(registry: DataFrame, zones: DataFrame) -> DataFrame:
     """Bytes a rebuild rewrites against bytes a reorganize rewrites, per sorted partition."""
     z = zones.join(sorted_tables(registry).select("table_id"), "table_id", "left_semi")

@@ -171,21 +171,17 @@ def test_run_repairs_and_second_run_has_nothing_to_do(spark, layouts, scratch):
     assert second["plan"].count() == 0
 
 
-def test_failed_action_leaves_open_row(spark, layouts, scratch):
-    broken = layouts.withColumn("sort_key", F.when(F.col("table_id") == 3, F.lit("l_shipdate"))
-                                .otherwise(F.col("sort_key")))
-    broken = broken.filter(F.col("table_id") == 3)
-    original = rw.rebuild_table
-    try:
-        def fail(*args, **kwargs):
-            raise OSError("disk full")  # simulated failure for the test
-        run_mod.rw.rebuild_table = fail
-        with pytest.raises(run_mod.MaintenanceFailed):
-            run_mod.run_maintenance(spark, broken, None, f"{scratch}/run_fail")
-    finally:
-        run_mod.rw.rebuild_table = original
-    events = spark.read.parquet(f"{scratch}/run_fail/events")
+def test_failed_action_leaves_open_row(spark, layouts, scratch, monkeypatch):
+    scattered = layouts.filter(F.col("table_id") == 3)
+
+    def fail(*args, **kwargs):
+        raise OSError("disk full")  # a simulated storage failure, made up for the test
+
+    monkeypatch.setattr(run_mod.rw, "rebuild_table", fail)
+    with pytest.raises(run_mod.MaintenanceFailed):
+        run_mod.run_maintenance(spark, scattered, None, f"{scratch}/run_fail")
     from tablecare.operators.audit import fold_maintenance_log
+    events = spark.read.parquet(f"{scratch}/run_fail/events")
     opened = open_actions(fold_maintenance_log(events)).collect()
     assert len(opened) == 1 and opened[0].object_id == 3
     assert rw.read_table(spark, _spec(layouts, 3).location).count() > 0
