@@ -1,71 +1,36 @@
 """Current physical statistics kept up to date from the statistics stream.
 
-State per work key: the latest snapshot time seen and the distinct rows of
-that snapshot. A row of a newer snapshot replaces the set, a row of the same
-snapshot joins it, and a row of an older snapshot (arriving late) changes
-nothing. Whenever a key's set changes, the whole set is written, so the
-current table is each key's rows from its latest batch: an upsert by work
-key.
+A streaming aggregation per work key keeps the newest snapshot time seen and
+the set of distinct rows the key has received (a few scans' worth), in
+Spark's state store. Whenever a key changes, its rows of the newest snapshot
+are written in that micro-batch, so the current table is each key's rows
+from its latest batch: an upsert by work key. A row of an older snapshot
+arriving late adds to the set but cannot change which snapshot is newest,
+so the key's current rows stay the same.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import WORK_KEY
 from ..operators.snapshots import SNAPSHOT_COLUMNS
-from .sink import run_stream
+from .sink import batch_writer
 
 STATS_SCHEMA = ("database_id bigint, object_id bigint, index_id int, partition_number int, "
                 "alloc_unit_type string, index_level int, index_depth int, "
                 "avg_fragmentation_pct double, fragment_count bigint, page_count bigint, "
                 "scan_mode string, snapshot_at timestamp_ntz, collected_at timestamp_ntz")
-OUTPUT_SCHEMA = ("database_id bigint, object_id bigint, index_id int, partition_number int, "
-                 "alloc_unit_type string, index_level int, avg_fragmentation_pct double, "
-                 "frag_nan boolean, page_count bigint, scan_mode string, snapshot_us bigint")
-STATE_SCHEMA = "snapshot_us bigint, rows string"
-# Pandas cannot tell NULL from NaN, so NaN travels as a flag beside the value.
-_ROW = ["alloc_unit_type", "index_level", "avg_fragmentation_pct", "frag_nan", "page_count",
-        "scan_mode"]
-
-
-def _clean(v):
-    if v is None or (isinstance(v, float) and math.isnan(v)):
-        return None
-    if hasattr(v, "item"):
-        return v.item()
-    return v
+_ROW = ["alloc_unit_type", "index_level", "avg_fragmentation_pct", "page_count", "scan_mode",
+        "snapshot_at"]
 
 
-def _update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        snap, stored = state.get
-        current = {tuple(r) for r in json.loads(stored)}
-    else:
-        snap, current = None, set()
-    pdf = pd.concat([b for b in batches if len(b)], ignore_index=True)
-    newest = int(pdf["snapshot_us"].max())
-    if snap is not None and newest < snap:
-        return
-    at_newest = pdf[pdf["snapshot_us"] == newest]
-    rows = {tuple(_clean(v) for v in rec) for rec in at_newest[_ROW].itertuples(index=False)}
-    merged = rows if snap is None or newest > snap else current | rows
-    if snap == newest and merged == current:
-        return
-    state.update((newest, json.dumps(sorted(merged, key=str))))
-    out = pd.DataFrame(sorted(merged, key=str), columns=_ROW)
-    out["avg_fragmentation_pct"] = pd.to_numeric(out["avg_fragmentation_pct"], errors="coerce")
-    for i, c in enumerate(WORK_KEY):
-        out.insert(i, c, key[i])
-    out["snapshot_us"] = newest
-    yield out
+def _current_rows(batch: DataFrame) -> DataFrame:
+    """Explode each updated key's set down to its rows of the newest snapshot."""
+    return (batch.select(*WORK_KEY, "newest", F.explode("rows").alias("r"))
+                 .filter(F.col("r.snapshot_at") == F.col("newest"))
+                 .select(*WORK_KEY, *[F.col("r." + c).alias(c) for c in _ROW]))
 
 
 def start(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
@@ -74,26 +39,20 @@ def start(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str
     reader = spark.readStream.schema(STATS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                          F.col("snapshot_at"))
-    raw = reader.parquet(source_dir)
-    rows = raw.select(*WORK_KEY, "alloc_unit_type", "index_level", "avg_fragmentation_pct",
-                      F.coalesce(F.isnan("avg_fragmentation_pct"), F.lit(False)).alias("frag_nan"),
-                      "page_count", "scan_mode", us.alias("snapshot_us"))
-    current = rows.groupBy(*WORK_KEY).applyInPandasWithState(
-        _update, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return run_stream(current, table_path, checkpoint, "update")
+    state = (reader.parquet(source_dir)
+                   .groupBy(*WORK_KEY)
+                   .agg(F.max("snapshot_at").alias("newest"),
+                        F.collect_set(F.struct(*_ROW)).alias("rows")))
+    write = batch_writer(table_path)
+    return (state.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint)
+                 .foreachBatch(lambda batch, batch_id: write(_current_rows(batch), batch_id))
+                 .trigger(availableNow=True)
+                 .start())
 
 
 def read(spark: SparkSession, table_path: str) -> DataFrame:
     """The current statistics: each work key's rows from its latest written batch."""
     rows = spark.read.parquet(table_path)
     last = rows.groupBy(*WORK_KEY).agg(F.max("batch_id").alias("batch_id"))
-    snap = F.timestamp_add("MICROSECOND", F.col("snapshot_us"),
-                           F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return (rows.join(last, WORK_KEY + ["batch_id"], "left_semi")
-                .withColumn("snapshot_at", snap)
-                .withColumn("avg_fragmentation_pct",
-                            F.when(F.col("frag_nan"), F.lit(float("nan")))
-                             .otherwise(F.col("avg_fragmentation_pct")))
-                .select(*SNAPSHOT_COLUMNS))
+    return rows.join(last, WORK_KEY + ["batch_id"], "left_semi").select(*SNAPSHOT_COLUMNS)

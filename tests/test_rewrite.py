@@ -220,3 +220,10 @@ def test_missing_location_has_no_files(spark, layouts, scratch):
     files = table_files(spark, reg)
     assert files.filter(F.col("table_id") == 99).count() == 0
     assert files.filter(F.col("table_id") == 1).count() > 0
+
+
+def test_listing_mixed_layouts_together(spark, layouts):
+    from tablecare.sources.footers import table_files
+    counts = {r.table_id: r["count"] for r in table_files(spark, layouts).groupBy("table_id")
+              .count().collect()}
+    assert set(counts) == {1, 2, 3, 4, 5}
