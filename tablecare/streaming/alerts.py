@@ -1,108 +1,86 @@
 """Low free space alerts from the file poll stream.
 
-An alert is raised for a poll below 10% free whose previous poll of the same
-file (in poll time, not arrival order) was not below 10% free, or had
-unknown used space, or does not exist. A late poll can change which poll
-came before another, so the state per file holds its distinct polls (time,
-size, used: three numbers per poll), and each batch recomputes that file's
-alerts and appends the difference: ``raise`` for new alerts, ``withdraw``
-for alerts a late poll made invalid. The current alerts are the polls whose
-latest event is ``raise``.
+An alert is raised for a poll below the threshold (10% free) whose previous
+poll of the same file — in poll time, not arrival order — was not below it,
+had unknown used space, or does not exist. A late poll can change which poll
+came before another, so a streaming aggregation keeps each file's distinct
+polls (time, size, used) in the state store, and every micro-batch
+recomputes the alerts of the files it touched from their whole history,
+inside each file's row with array functions. The batch writes each touched file's complete alert
+list plus one marker row, so a file whose alerts were withdrawn by a late
+poll is superseded too; the table is append-only and the current alerts are
+each file's rows from its latest batch.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from .sink import run_stream
+from .sink import batch_writer
 
 POLL_SCHEMA = ("database_id bigint, file_id int, logical_name string, physical_name string, "
                "file_type string, size_pages bigint, used_pages bigint, max_size_pages bigint, "
                "polled_at timestamp_ntz")
-EVENT_SCHEMA = ("database_id bigint, file_id int, polled_us bigint, size_pages bigint, "
-                "used_pages bigint, event string")
-STATE_SCHEMA = "polls string"
-
-
-def is_low(size, used, threshold_pct: float) -> bool:
-    return size is not None and size > 0 and used is not None and \
-        100 * (size - used) < threshold_pct * size
-
-
-def alerts_of(polls: dict[int, tuple], threshold_pct: float) -> dict[int, tuple]:
-    """Alerts of one file: polls below the threshold whose previous poll was not."""
-    out, prev_low = {}, False
-    for t in sorted(polls):
-        size, used = polls[t]
-        low = is_low(size, used, threshold_pct)
-        if low and not prev_low:
-            out[t] = (size, used)
-        prev_low = low
-    return out
-
-
-def _better(a, b) -> bool:
-    """Among rows of one poll time, the greater size wins, then the greater used space."""
-    ka = (a[0] if a[0] is not None else -1, a[1] if a[1] is not None else -1)
-    kb = (b[0] if b[0] is not None else -1, b[1] if b[1] is not None else -1)
-    return ka > kb
-
-
-def _updater(threshold_pct: float):
-    def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        polls = {int(t): tuple(v) for t, v in json.loads(state.get[0]).items()} \
-            if state.exists else {}
-        before = alerts_of(polls, threshold_pct)
-        for pdf in batches:
-            for t, size, used in zip(pdf["polled_us"], pdf["size_pages"], pdf["used_pages"]):
-                row = (None if pd.isna(size) else int(size), None if pd.isna(used) else int(used))
-                t = int(t)
-                if t not in polls or _better(row, polls[t]):
-                    polls[t] = row
-        after = alerts_of(polls, threshold_pct)
-        state.update((json.dumps({str(t): list(v) for t, v in polls.items()}),))
-        events = [(t, *after[t], "raise") for t in after if before.get(t) != after[t]]
-        events += [(t, *before[t], "withdraw") for t in before if t not in after]
-        if events:
-            out = pd.DataFrame(events, columns=["polled_us", "size_pages", "used_pages", "event"])
-            out.insert(0, "database_id", key[0])
-            out.insert(1, "file_id", key[1])
-            out["used_pages"] = out["used_pages"].astype("Int64")
-            yield out
-    return update
+FILE_KEY = ["database_id", "file_id"]
+
+
+def _is_low(p, threshold_pct: float):
+    size, used = p["size_pages"], p["used_pages"]
+    return F.coalesce((size > 0) & used.isNotNull()
+                      & (F.lit(100) * (size - used) < F.lit(threshold_pct) * size), F.lit(False))
+
+
+def alerts_from_history(batch: DataFrame, threshold_pct: float) -> DataFrame:
+    """Each touched file's alerts, plus a marker row (NULL poll time) per file.
+
+    Works inside each file's row with array functions, so a batch needs no
+    shuffle: sort the polls by (time, size, used), keep the last of each time
+    (the greatest size, then used space), and keep polls that are low after
+    a poll that was not.
+    """
+    ordered = F.array_sort(F.transform("polls", lambda p: F.struct(
+        p["polled_at"].alias("polled_at"), p["size_pages"].alias("size_pages"),
+        F.coalesce(p["used_pages"], F.lit(-1)).alias("_u"), p["used_pages"].alias("used_pages"))))
+    last_of_time = F.filter("_sorted", lambda x, i: (i == F.size("_sorted") - 1) | (
+        F.try_element_at("_sorted", i + 2)["polled_at"] != x["polled_at"]))
+    alerts = F.filter("_polls", lambda x, i: _is_low(x, threshold_pct) & (
+        (i == 0) | ~_is_low(F.try_element_at("_polls", i), threshold_pct)))
+    rows = (batch.withColumn("_sorted", ordered)
+                 .withColumn("_polls", last_of_time)
+                 .select(*FILE_KEY, F.explode_outer(alerts).alias("a"))
+                 .select(*FILE_KEY, F.col("a.polled_at").alias("polled_at"),
+                         F.col("a.size_pages").alias("size_pages"),
+                         F.col("a.used_pages").alias("used_pages")))
+    markers = batch.select(*FILE_KEY, F.lit(None).cast("timestamp_ntz").alias("polled_at"),
+                           F.lit(None).cast("bigint").alias("size_pages"),
+                           F.lit(None).cast("bigint").alias("used_pages"))
+    return rows.filter(F.col("polled_at").isNotNull()).unionByName(markers)
 
 
 def start(spark: SparkSession, source_dir: str, alerts_path: str, checkpoint: str,
           threshold_pct: float = 10.0, max_files_per_trigger: int | None = None):
-    """Append alert events for polls in ``source_dir`` to the table at ``alerts_path``."""
+    """Append the alerts of files touched by new polls in ``source_dir`` to ``alerts_path``."""
     reader = spark.readStream.schema(POLL_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
-                          F.col("polled_at"))
-    polls = reader.parquet(source_dir).select("database_id", "file_id", us.alias("polled_us"),
-                                              "size_pages", "used_pages")
-    events = polls.groupBy("database_id", "file_id").applyInPandasWithState(
-        _updater(float(threshold_pct)), EVENT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    return run_stream(events, alerts_path, checkpoint, "append")
+    history = (reader.parquet(source_dir)
+                     .groupBy(*FILE_KEY)
+                     .agg(F.collect_set(F.struct("polled_at", "size_pages", "used_pages"))
+                          .alias("polls")))
+    write = batch_writer(alerts_path)
+    return (history.writeStream.outputMode("update")
+                   .option("checkpointLocation", checkpoint)
+                   .foreachBatch(lambda batch, batch_id: write(
+                       alerts_from_history(batch, float(threshold_pct)), batch_id))
+                   .trigger(availableNow=True)
+                   .start())
 
 
 def read(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """Current alerts: polls whose latest alert event is ``raise``."""
-    key = ["database_id", "file_id", "polled_us"]
-    ev = spark.read.parquet(alerts_path)
-    latest = (ev.groupBy(*key)
-                .agg(F.max_by(F.struct("event", "size_pages", "used_pages"), "batch_id").alias("e"))
-                .filter(F.col("e.event") == "raise"))
-    polled = F.timestamp_add("MICROSECOND", F.col("polled_us"),
-                             F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return latest.select("database_id", "file_id", polled.alias("polled_at"),
-                         F.col("e.size_pages").alias("size_pages"),
-                         F.col("e.used_pages").alias("used_pages"))
+    """Current alerts: each file's alert rows from its latest batch."""
+    rows = spark.read.parquet(alerts_path)
+    last = rows.groupBy(*FILE_KEY).agg(F.max("batch_id").alias("batch_id"))
+    return (rows.join(last, FILE_KEY + ["batch_id"], "left_semi")
+                .filter(F.col("polled_at").isNotNull())
+                .select(*FILE_KEY, "polled_at", "size_pages", "used_pages"))
