@@ -17,7 +17,8 @@ def build_session(app_name: str = "tablecare", master: str | None = None,
     Times are wall-clock values without a zone, so the session runs in UTC.
     AQE re-plans joins and partition counts at runtime, which keeps the many
     small catalog joins broadcast (after measuring them) and splits skewed
-    shuffle partitions.
+    shuffle partitions. On a cluster, set ``shuffle_partitions`` generously
+    (for example a few thousand) and let AQE coalesce small partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
