@@ -45,6 +45,7 @@ class RunOptions:
     max_dop: int | None = None
     rebuild_stats: bool = True
     server_name: str = "spark"
+    statistics_path: str | None = None  # persistent statistics table; only changed tables refresh
 
 
 class MaintenanceFailed(RuntimeError):
@@ -89,6 +90,32 @@ def partition_numbering(spark: SparkSession, registry: DataFrame, table_ids: lis
     return parts.withColumn("partition_number", F.dense_rank().over(w).cast("int"))
 
 
+def refresh_run_statistics(spark: SparkSession, registry: DataFrame, root: str,
+                           statistics_path: str | None) -> DataFrame:
+    """Statistics of tables whose files changed since the statistics table last saw them.
+
+    Without a statistics table every table is measured and the result is
+    kept with the run. With one, its stored fingerprints decide which tables
+    are stale; their fresh statistics are appended to it and returned.
+    """
+    if statistics_path is None:
+        path = f"{root}/column_stats"
+        refresh_statistics(spark, registry).write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+    try:
+        previous = spark.read.parquet(statistics_path)
+        previous.schema
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        previous = None
+    staged = f"{root}/column_stats"
+    refresh_statistics(spark, registry, previous).write.mode("errorifexists").parquet(staged)
+    fresh = spark.read.parquet(staged)
+    fresh.write.mode("append").parquet(statistics_path)
+    return fresh
+
+
 def _event(spark: SparkSession, path: str, row: tuple) -> None:
     spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
@@ -148,9 +175,7 @@ def run_maintenance(spark: SparkSession, registry: DataFrame, exclusions: DataFr
         "sort_key string, partition_columns array<string>, large_columns array<string>")
     stats = None
     if opts.rebuild_stats:
-        stats_path = f"{root}/column_stats"
-        refresh_statistics(spark, new_registry).write.mode("errorifexists").parquet(stats_path)
-        stats = spark.read.parquet(stats_path)
+        stats = refresh_run_statistics(spark, new_registry, root, opts.statistics_path)
     if plan_rows:
         log = au.fold_maintenance_log(spark.read.parquet(events_path))
     else:

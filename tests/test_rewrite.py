@@ -227,3 +227,13 @@ def test_listing_mixed_layouts_together(spark, layouts):
     counts = {r.table_id: r["count"] for r in table_files(spark, layouts).groupBy("table_id")
               .count().collect()}
     assert set(counts) == {1, 2, 3, 4, 5}
+
+
+def test_runs_refresh_only_changed_statistics(spark, layouts, scratch):
+    reg = layouts.filter(F.col("table_id").isin(1, 3))
+    stats_path = f"{scratch}/stats_table"
+    opts = run_mod.RunOptions(statistics_path=stats_path)
+    first = run_mod.run_maintenance(spark, reg, None, f"{scratch}/srun1", opts)
+    assert {r.object_id for r in first["statistics"].collect()} == {1, 3}
+    second = run_mod.run_maintenance(spark, first["registry"], None, f"{scratch}/srun2", opts)
+    assert second["statistics"].count() == 0
