@@ -69,7 +69,9 @@ def _table_stats(spark: SparkSession, row, rsd: float) -> DataFrame | None:
                         F.lit(row.table_id).cast("bigint").alias("object_id"),
                         "s.column_name", F.col("rows").cast("bigint").alias("row_count"),
                         F.col("s.null_count").cast("bigint").alias("null_count"),
-                        F.col("s.distinct_count").cast("bigint").alias("distinct_count"),
+                        # An estimate never exceeds the number of non-NULL values.
+                        F.least(F.col("s.distinct_count"), F.col("rows") - F.col("s.null_count"))
+                         .cast("bigint").alias("distinct_count"),
                         "s.min_value", "s.max_value",
                         F.lit(row.fingerprint).alias("fingerprint")))
 
