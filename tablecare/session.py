@@ -48,6 +48,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
         root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        # A folder registered with SparkContext.setCheckpointDir serves as well.
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
