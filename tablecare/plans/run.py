@@ -1,13 +1,18 @@
 """A maintenance run over registered Parquet tables.
 
-Measure -> plan (saved before anything changes) -> for each action, worst
-first: log the start, rewrite into a new verified version, log the end ->
-refresh statistics. The run stops at the first failure and leaves that
-action's start event without an end, which ``open_actions`` reports. The
-log is an append-only event table, folded on read.
-
-Only plan rows and file paths reach the driver; every measurement, rewrite,
-copy and statistic is a Spark job.
+Measure -> plan (saved before anything changes) -> for each table, in the
+order of its worst action: log the start of its actions, rewrite the table
+into one new verified version, log their ends -> refresh statistics. The run
+stops at the first failure and leaves the start events of that table's
+actions without an end, which ``open_actions`` reports. The log is an
+append-only event table, folded on read.
+
+The partitions of one table that need work are repaired by one rewrite, so
+the table's untouched files are copied once per run rather than once per
+partition; those actions share their start and end times.
+
+Only plan rows reach the driver; every measurement, rewrite, copy and
+statistic is a Spark job.
 """
 
 from __future__ import annotations
@@ -81,10 +86,10 @@ def build_plan(spark: SparkSession, registry: DataFrame, exclusions: DataFrame |
     return plan
 
 
-def partition_numbering(spark: SparkSession, registry: DataFrame, table_ids: list) -> DataFrame:
+def partition_numbering(spark: SparkSession, registry: DataFrame, plan: DataFrame) -> DataFrame:
     """Partition numbers (1.. in path order) of the planned tables' partitions."""
     from pyspark.sql import Window
-    planned = registry.filter(F.col("table_id").isin(table_ids)) if table_ids else registry.limit(0)
+    planned = registry.join(plan.select("table_id").distinct(), "table_id", "left_semi")
     parts = table_files(spark, planned).select("table_id", "partition_path").distinct()
     w = Window.partitionBy("table_id").orderBy(F.col("partition_path").asc_nulls_first())
     return parts.withColumn("partition_number", F.dense_rank().over(w).cast("int"))
@@ -116,8 +121,25 @@ def refresh_run_statistics(spark: SparkSession, registry: DataFrame, root: str,
     return fresh
 
 
-def _event(spark: SparkSession, path: str, row: tuple) -> None:
-    spark.createDataFrame([row], EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+def _events(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def table_batches(plan_rows: list) -> list[list]:
+    """Plan rows grouped by table, tables in the order of their first (worst) action."""
+    batches: dict = {}
+    for row in plan_rows:
+        batches.setdefault(row.table_id, []).append(row)
+    return list(batches.values())
+
+
+def _rewrite(spark: SparkSession, spec, actions: list, target: str, max_dop: int | None) -> dict:
+    """One new version of a table that carries out all of its planned actions."""
+    if all(a.action == "REORGANIZE_PARTITION" for a in actions):
+        return rw.reorganize_partition(spark, spec, [a.partition_path for a in actions], target)
+    if actions[0].action == "REBUILD":
+        return rw.rebuild_table(spark, spec, target, max_dop)
+    return rw.reorganize_table(spark, spec, target)
 
 
 def _now() -> dt.datetime:
@@ -136,38 +158,38 @@ def run_maintenance(spark: SparkSession, registry: DataFrame, exclusions: DataFr
     root = work_root.rstrip("/")
     plan_path, events_path = f"{root}/plan", f"{root}/events"
     build_plan(spark, registry, exclusions, opts).write.mode("errorifexists").parquet(plan_path)
-    plan_rows = spark.read.parquet(plan_path).orderBy("seq").collect()
+    plan = spark.read.parquet(plan_path)
+    numbers = partition_numbering(spark, registry, plan)
+    plan_rows = (plan.join(numbers, [plan["table_id"] == numbers["table_id"],
+                                     plan["partition_path"].eqNullSafe(numbers["partition_path"])],
+                           "left")
+                     .select(plan["*"], numbers["partition_number"])
+                     .orderBy("seq").collect())
     specs = {r.table_id: rw.TableSpec.from_row(r) for r in registry.collect()}
-    partition_numbers = {
-        (r.table_id, r.partition_path): r.partition_number
-        for r in partition_numbering(spark, registry, [r.table_id for r in plan_rows]).collect()}
     reports = []
-    for row in plan_rows:
-        spec = specs[row.table_id]
-        target = f"{root}/tables/{row.table_id}/v{row.seq}"
-        command = f"{row.action} {spec.location}" + (
-            f" PARTITION {row.partition_path}" if row.action == "REORGANIZE_PARTITION" else "")
+    for actions in table_batches(plan_rows):
+        spec = specs[actions[0].table_id]
+        target = f"{root}/tables/{spec.table_id}/v{actions[0].seq}"
         started = _now()
-        _event(spark, events_path, (run_id, row.seq, "start", started, started, opts.server_name,
-                                    spec.database_id, spec.table_id, 1,
-                                    partition_numbers.get((row.table_id, row.partition_path)),
-                                    spec.table_name, row.fragmentation, row.page_count, command))
+        _events(spark, events_path, [
+            (run_id, a.seq, "start", started, started, opts.server_name, spec.database_id,
+             spec.table_id, 1, a.partition_number, spec.table_name, a.fragmentation,
+             a.page_count,
+             f"{a.action} {spec.location}" + (f" PARTITION {a.partition_path}"
+                                              if a.action == "REORGANIZE_PARTITION" else ""))
+            for a in actions])
         try:
-            dop = opts.max_dop if row.action == "REBUILD" else None
-            if row.action == "REBUILD":
-                report = rw.rebuild_table(spark, spec, target, dop)
-            elif row.action == "REORGANIZE_PARTITION":
-                report = rw.reorganize_partition(spark, spec, [row.partition_path], target)
-            else:
-                report = rw.reorganize_table(spark, spec, target)
+            report = _rewrite(spark, spec, actions, target, opts.max_dop)
         except Exception as exc:
-            raise MaintenanceFailed(f"action {row.seq} on table {row.table_id} failed: {exc}") \
+            raise MaintenanceFailed(
+                f"actions {[a.seq for a in actions]} on table {spec.table_id} failed: {exc}") \
                 from exc
         ended = _now()
-        _event(spark, events_path, (run_id, row.seq, "end", ended, ended, opts.server_name)
-               + (None,) * 8)
-        specs[row.table_id] = rw.TableSpec(**{**spec.__dict__, "location": report["location"]})
-        reports.append({"seq": row.seq, "table_id": row.table_id, **report})
+        _events(spark, events_path, [(run_id, a.seq, "end", ended, ended, opts.server_name)
+                                     + (None,) * 8 for a in actions])
+        specs[spec.table_id] = rw.TableSpec(**{**spec.__dict__, "location": report["location"]})
+        reports.append({"seq": actions[0].seq, "seqs": [a.seq for a in actions],
+                        "table_id": spec.table_id, **report})
     new_registry = spark.createDataFrame(
         [(s.table_id, s.database_id, s.table_name, s.location, s.sort_key, s.partition_columns,
           s.large_columns) for s in specs.values()],

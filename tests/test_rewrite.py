@@ -237,3 +237,32 @@ def test_runs_refresh_only_changed_statistics(spark, layouts, scratch):
     assert {r.object_id for r in first["statistics"].collect()} == {1, 3}
     second = run_mod.run_maintenance(spark, first["registry"], None, f"{scratch}/srun2", opts)
     assert second["statistics"].count() == 0
+
+
+def test_run_repairs_several_partitions_of_a_table_in_one_version(spark, sf_dir, scratch):
+    lineitem = spark.read.parquet(table_path(sf_dir, "lineitem"))
+    scrambled = F.col("l_returnflag").isin("A", "R")
+    order = F.when(scrambled, F.xxhash64("l_orderkey", "l_linenumber")) \
+             .otherwise(F.col("l_orderkey"))
+    _write(lineitem.withColumn("_o", order).repartitionByRange(9, "l_returnflag", "_o")
+                   .sortWithinPartitions("l_returnflag", "_o").drop("_o"),
+           f"{scratch}/two_bad", ["l_returnflag"])
+    reg = spark.createDataFrame(
+        [(6, 1, "dbo", "two_bad", f"{scratch}/two_bad", "l_orderkey", ["l_returnflag"], [])],
+        REG)
+    before = _files(f"{scratch}/two_bad")
+    result = run_mod.run_maintenance(spark, reg, None, f"{scratch}/batched",
+                                     run_mod.RunOptions(min_fragmentation=5.0))
+    planned = {r.partition_path for r in result["plan"].collect()}
+    assert planned == {"l_returnflag=A", "l_returnflag=R"}
+    assert len(result["reports"]) == 1
+    report = result["reports"][0]
+    assert sorted(report["seqs"]) == [1, 2]
+    log = result["log"].collect()
+    assert sorted(r.seq for r in log) == [1, 2] and all(r.ended_at is not None for r in log)
+    after = _files(report["location"])
+    kept = [k for k in before if k.startswith("l_returnflag=N/")]
+    assert kept and all(after[k] == before[k] for k in kept)
+    assert all(p["fragmentation"] == 0.0 for p in report["after"])
+    assert rw.row_checksum(rw.read_table(spark, report["location"])) == \
+        rw.row_checksum(rw.read_table(spark, f"{scratch}/two_bad"))
