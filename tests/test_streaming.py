@@ -75,3 +75,25 @@ def test_alert_stream_equals_batch_definition(spark, small_dir):
     shuffled = polls.withColumn("_h", F.xxhash64("database_id", "file_id", "polled_at"))
     out = _two_phase(spark, shuffled, "_h", alerts.start, tempfile.mkdtemp())
     assert_same_rows(alerts.read(spark, out), _Rows(low_space_crossings(polls)))
+
+
+def test_late_poll_moves_an_alert_earlier(spark):
+    schema = alerts.POLL_SCHEMA
+    t0 = dt.datetime(2024, 1, 1, 0, 0, 0)
+
+    def poll(hours, used, file_id=1):
+        return (1, file_id, "f", "/f", "ROWS", 1000, used, 2000, t0 + dt.timedelta(hours=hours))
+
+    tmp = tempfile.mkdtemp()
+    src, out, ckpt = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ckpt"
+    # Hour 0 has room, hour 2 is low: one alert at hour 2; file 2 stays low from its first poll.
+    spark.createDataFrame([poll(0, 100), poll(2, 950), poll(3, 960), poll(0, 990, 2)],
+                          schema).write.mode("append").parquet(src)
+    alerts.start(spark, src, out, ckpt).awaitTermination()
+    first = sorted((r.file_id, r.polled_at) for r in alerts.read(spark, out).collect())
+    assert first == [(1, t0 + dt.timedelta(hours=2)), (2, t0)]
+    # A late low poll at hour 1 takes the alert; hour 2 now follows a low poll.
+    spark.createDataFrame([poll(1, 920)], schema).write.mode("append").parquet(src)
+    alerts.start(spark, src, out, ckpt).awaitTermination()
+    second = sorted((r.file_id, r.polled_at) for r in alerts.read(spark, out).collect())
+    assert second == [(1, t0 + dt.timedelta(hours=1)), (2, t0)]
