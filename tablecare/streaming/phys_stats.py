@@ -1,12 +1,18 @@
 """Current physical statistics kept up to date from the statistics stream.
 
-A streaming aggregation per work key keeps the newest snapshot time seen and
-the set of distinct rows the key has received (a few scans' worth), in
-Spark's state store. Whenever a key changes, its rows of the newest snapshot
-are written in that micro-batch, so the current table is each key's rows
-from its latest batch: an upsert by work key. A row of an older snapshot
-arriving late adds to the set but cannot change which snapshot is newest,
-so the key's current rows stay the same.
+The current table is an upsert by work key: each key's rows from the latest
+micro-batch that wrote it. Every micro-batch takes, per work key it holds,
+its rows of the newest snapshot in the batch and compares that snapshot with
+the key's current one:
+
+* newer: the batch's rows replace the key's rows;
+* the same snapshot: the key's current rows and the batch's new ones are
+  written together, so rows of one scan that arrive in several batches add up;
+* older (a late row of an earlier scan): nothing is written.
+
+The stream keeps no state beyond its source offsets, and a batch reads only
+the current rows of the keys it touched, so a key's cost stays one scan's
+rows however long its history grows.
 """
 
 from __future__ import annotations
@@ -26,11 +32,42 @@ _ROW = ["alloc_unit_type", "index_level", "avg_fragmentation_pct", "page_count",
         "snapshot_at"]
 
 
-def _current_rows(batch: DataFrame) -> DataFrame:
-    """Explode each updated key's set down to its rows of the newest snapshot."""
-    return (batch.select(*WORK_KEY, "newest", F.explode("rows").alias("r"))
-                 .filter(F.col("r.snapshot_at") == F.col("newest"))
-                 .select(*WORK_KEY, *[F.col("r." + c).alias(c) for c in _ROW]))
+def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
+    try:
+        df = spark.read.parquet(path)
+        df.schema
+        return df
+    except Exception as exc:  # nothing written yet
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
+                and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        cols = ", ".join(c for c in STATS_SCHEMA.split(", ")
+                         if c.split()[0] in WORK_KEY + _ROW)
+        return spark.createDataFrame([], cols + ", batch_id bigint")
+
+
+def upsert_rows(batch: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows to write for the keys whose newest snapshot in ``batch`` is not older."""
+    rows = batch.select(*WORK_KEY, *_ROW).dropDuplicates()
+    newest = rows.groupBy(*WORK_KEY).agg(F.max("snapshot_at").alias("_newest"))
+    fresh = rows.join(newest, WORK_KEY).filter(F.col("snapshot_at") == F.col("_newest")) \
+                .drop("_newest")
+    held = current.join(newest, WORK_KEY, "left_semi").select(*WORK_KEY, *_ROW)
+    held_at = held.groupBy(*WORK_KEY).agg(F.max("snapshot_at").alias("_held"))
+    keep = (newest.join(held_at, WORK_KEY, "left")
+                  .filter(F.col("_held").isNull() | (F.col("_newest") >= F.col("_held"))))
+    same = keep.filter(F.col("_newest") == F.col("_held")).select(*WORK_KEY)
+    return (fresh.join(keep.select(*WORK_KEY), WORK_KEY, "left_semi")
+                 .unionByName(held.join(same, WORK_KEY, "left_semi"))
+                 .dropDuplicates())
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
+    keys = batch.select(*WORK_KEY).distinct()
+    current = current_rows(_read_or_empty(spark, table_path)
+                           .filter(F.col("batch_id") < batch_id)
+                           .join(keys, WORK_KEY, "left_semi"))
+    batch_writer(table_path)(upsert_rows(batch, current), batch_id)
 
 
 def start(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
@@ -39,20 +76,21 @@ def start(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str
     reader = spark.readStream.schema(STATS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    state = (reader.parquet(source_dir)
-                   .groupBy(*WORK_KEY)
-                   .agg(F.max("snapshot_at").alias("newest"),
-                        F.collect_set(F.struct(*_ROW)).alias("rows")))
-    write = batch_writer(table_path)
-    return (state.writeStream.outputMode("update")
-                 .option("checkpointLocation", checkpoint)
-                 .foreachBatch(lambda batch, batch_id: write(_current_rows(batch), batch_id))
-                 .trigger(availableNow=True)
-                 .start())
+    return (reader.parquet(source_dir)
+                  .writeStream.outputMode("append")
+                  .option("checkpointLocation", checkpoint)
+                  .foreachBatch(lambda batch, batch_id: process_batch(
+                      spark, batch, batch_id, table_path))
+                  .trigger(availableNow=True)
+                  .start())
+
+
+def current_rows(versions: DataFrame) -> DataFrame:
+    """Each work key's rows from the latest batch that wrote it."""
+    last = versions.groupBy(*WORK_KEY).agg(F.max("batch_id").alias("batch_id"))
+    return versions.join(last, WORK_KEY + ["batch_id"], "left_semi")
 
 
 def read(spark: SparkSession, table_path: str) -> DataFrame:
     """The current statistics: each work key's rows from its latest written batch."""
-    rows = spark.read.parquet(table_path)
-    last = rows.groupBy(*WORK_KEY).agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, WORK_KEY + ["batch_id"], "left_semi").select(*SNAPSHOT_COLUMNS)
+    return current_rows(spark.read.parquet(table_path)).select(*SNAPSHOT_COLUMNS)

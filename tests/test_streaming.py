@@ -97,3 +97,25 @@ def test_late_poll_moves_an_alert_earlier(spark):
     alerts.start(spark, src, out, ckpt).awaitTermination()
     second = sorted((r.file_id, r.polled_at) for r in alerts.read(spark, out).collect())
     assert second == [(1, t0 + dt.timedelta(hours=1)), (2, t0)]
+
+
+def test_stats_stream_ignores_late_older_scans_and_adds_split_rows(spark):
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 8)
+
+    def row(snapshot, level, frag):
+        return (1, 2, 1, 1, "IN_ROW_DATA", level, 2, frag, 3, 100, "LIMITED", snapshot, snapshot)
+
+    tmp = tempfile.mkdtemp()
+    src, out, ckpt = f"{tmp}/src", f"{tmp}/out", f"{tmp}/ckpt"
+    schema = phys_stats.STATS_SCHEMA
+    spark.createDataFrame([row(t2, 0, 40.0)], schema).write.mode("append").parquet(src)
+    phys_stats.start(spark, src, out, ckpt).awaitTermination()
+    # A late row of the older scan changes nothing; a late row of the newest scan adds to it.
+    spark.createDataFrame([row(t1, 0, 90.0)], schema).write.mode("append").parquet(src)
+    phys_stats.start(spark, src, out, ckpt).awaitTermination()
+    assert [r.avg_fragmentation_pct for r in phys_stats.read(spark, out).collect()] == [40.0]
+    spark.createDataFrame([row(t2, 1, 10.0)], schema).write.mode("append").parquet(src)
+    phys_stats.start(spark, src, out, ckpt).awaitTermination()
+    got = sorted((r.index_level, r.avg_fragmentation_pct)
+                 for r in phys_stats.read(spark, out).collect())
+    assert got == [(0, 40.0), (1, 10.0)]
