@@ -17,7 +17,7 @@ rows however long its history grows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import WORK_KEY
@@ -47,27 +47,32 @@ def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_rows(batch: DataFrame, current: DataFrame) -> DataFrame:
-    """Rows to write for the keys whose newest snapshot in ``batch`` is not older."""
-    rows = batch.select(*WORK_KEY, *_ROW).dropDuplicates()
-    newest = rows.groupBy(*WORK_KEY).agg(F.max("snapshot_at").alias("_newest"))
-    fresh = rows.join(newest, WORK_KEY).filter(F.col("snapshot_at") == F.col("_newest")) \
-                .drop("_newest")
-    held = current.join(newest, WORK_KEY, "left_semi").select(*WORK_KEY, *_ROW)
-    held_at = held.groupBy(*WORK_KEY).agg(F.max("snapshot_at").alias("_held"))
-    keep = (newest.join(held_at, WORK_KEY, "left")
-                  .filter(F.col("_held").isNull() | (F.col("_newest") >= F.col("_held"))))
-    same = keep.filter(F.col("_newest") == F.col("_held")).select(*WORK_KEY)
-    return (fresh.join(keep.select(*WORK_KEY), WORK_KEY, "left_semi")
-                 .unionByName(held.join(same, WORK_KEY, "left_semi"))
-                 .dropDuplicates())
+    """Rows to write for the keys whose newest snapshot in ``batch`` is not older.
+
+    One window per work key over the batch's rows and the key's current rows:
+    keep the rows of the batch's newest snapshot unless the key already holds
+    a newer one.
+    """
+    both = (batch.select(*WORK_KEY, *_ROW, F.lit(True).alias("_new"))
+                 .unionByName(current.select(*WORK_KEY, *_ROW, F.lit(False).alias("_new"))))
+    per_key = Window.partitionBy(*WORK_KEY)
+    newest = F.max(F.when(F.col("_new"), F.col("snapshot_at"))).over(per_key)
+    held = F.max(F.when(~F.col("_new"), F.col("snapshot_at"))).over(per_key)
+    return (both.withColumn("_newest", newest).withColumn("_held", held)
+                .filter((F.col("snapshot_at") == F.col("_newest"))
+                        & (F.col("_held").isNull() | (F.col("_newest") >= F.col("_held"))))
+                .select(*WORK_KEY, *_ROW)
+                .dropDuplicates())
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
-    keys = batch.select(*WORK_KEY).distinct()
+    rows = batch.select(*WORK_KEY, *_ROW).persist()
     current = current_rows(_read_or_empty(spark, table_path)
                            .filter(F.col("batch_id") < batch_id)
-                           .join(keys, WORK_KEY, "left_semi"))
-    batch_writer(table_path)(upsert_rows(batch, current), batch_id)
+                           .join(rows.select(*WORK_KEY), WORK_KEY, "left_semi")).persist()
+    batch_writer(table_path)(upsert_rows(rows, current), batch_id)
+    current.unpersist()
+    rows.unpersist()
 
 
 def start(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
