@@ -148,3 +148,31 @@ nxt AS (
 SELECT run_id, seq, before_pct, next_snapshot_at, after_pct, before_pct - after_pct AS drop_pct
 FROM nxt WHERE after_pct IS NOT NULL
 """
+
+# Per run and table, over a view ``reports`` of a run's rewrite reports.
+MAINTENANCE_RUN_REPORT_SQL = """
+SELECT run_id, seq, table_id, max(action) AS action, max(location) AS location,
+       max(bytes_rewritten) AS bytes_rewritten, max(bytes_copied) AS bytes_copied,
+       CASE WHEN max(bytes_rewritten) + max(bytes_copied) > 0
+            THEN round(100.0 * max(bytes_rewritten)
+                       / (max(bytes_rewritten) + max(bytes_copied)), 2) END AS rewritten_pct,
+       count(*) FILTER (WHERE phase = 'before') AS partitions,
+       sum(page_count) FILTER (WHERE phase = 'before') AS pages_before,
+       sum(page_count) FILTER (WHERE phase = 'after') AS pages_after,
+       CASE WHEN sum(page_count) FILTER (WHERE phase = 'before'
+                                          AND fragmentation IS NOT NULL) > 0
+            THEN round(sum(fragmentation * page_count) FILTER (WHERE phase = 'before')
+                       / sum(page_count) FILTER (WHERE phase = 'before'
+                                                  AND fragmentation IS NOT NULL), 2)
+            END AS fragmentation_before,
+       CASE WHEN sum(page_count) FILTER (WHERE phase = 'after'
+                                          AND fragmentation IS NOT NULL) > 0
+            THEN round(sum(fragmentation * page_count) FILTER (WHERE phase = 'after')
+                       / sum(page_count) FILTER (WHERE phase = 'after'
+                                                  AND fragmentation IS NOT NULL), 2)
+            END AS fragmentation_after,
+       max(fragmentation) FILTER (WHERE phase = 'before') AS worst_fragmentation_before,
+       max(fragmentation) FILTER (WHERE phase = 'after') AS worst_fragmentation_after
+FROM reports
+GROUP BY run_id, seq, table_id
+"""

@@ -224,3 +224,37 @@ def plan_progress(plan: DataFrame, log: DataFrame, run_id: str) -> tuple[DataFra
     totals = marked.agg(F.count(F.lit(1)).alias("total"),
                         F.count_if(~F.col("done")).cast("bigint").alias("pending"))
     return marked, totals
+
+
+def maintenance_run_report(reports: DataFrame) -> DataFrame:
+    """Per run and table: what the rewrite cost and what it bought.
+
+    ``reports`` holds one row per table partition before and after each
+    rewrite of a maintenance run. The result gives bytes rewritten against
+    bytes copied unchanged, and fragmentation before and after, both
+    averaged by pages and as the worst partition. One grouped aggregate,
+    combined map-side.
+    """
+    before, after = F.col("phase") == "before", F.col("phase") == "after"
+    pages, frag = F.col("page_count"), F.col("fragmentation")
+
+    def weighted(phase: Column) -> Column:
+        num = F.sum(F.when(phase, frag * pages))
+        den = F.sum(F.when(phase & frag.isNotNull(), pages))
+        return F.when(den > 0, F.round(num / den, 2))
+
+    rewritten, copied = F.max("bytes_rewritten"), F.max("bytes_copied")
+    return (reports.groupBy("run_id", "seq", "table_id")
+                   .agg(F.max("action").alias("action"),
+                        F.max("location").alias("location"),
+                        rewritten.alias("bytes_rewritten"), copied.alias("bytes_copied"),
+                        F.when(rewritten + copied > 0,
+                               F.round(F.lit(100.0) * rewritten / (rewritten + copied), 2))
+                         .alias("rewritten_pct"),
+                        F.count_if(before).cast("bigint").alias("partitions"),
+                        F.sum(F.when(before, pages)).cast("bigint").alias("pages_before"),
+                        F.sum(F.when(after, pages)).cast("bigint").alias("pages_after"),
+                        weighted(before).alias("fragmentation_before"),
+                        weighted(after).alias("fragmentation_after"),
+                        F.max(F.when(before, frag)).alias("worst_fragmentation_before"),
+                        F.max(F.when(after, frag)).alias("worst_fragmentation_after")))

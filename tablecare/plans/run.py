@@ -34,6 +34,10 @@ from ..operators import rewrite as rw
 from ..operators.statistics import refresh_statistics
 from ..sources.footers import table_files
 
+REPORT_SCHEMA = ("run_id string, seq bigint, table_id bigint, action string, phase string, "
+                 "partition_path string, zones bigint, fragmentation double, page_count bigint, "
+                 "bytes_rewritten bigint, bytes_copied bigint, location string")
+
 EVENT_SCHEMA = ("run_id string, seq bigint, event_kind string, event_at timestamp_ntz, "
                 "ingested_at timestamp_ntz, server_name string, database_id bigint, "
                 "object_id bigint, index_id int, partition_number int, object_name string, "
@@ -125,6 +129,14 @@ def _events(spark: SparkSession, path: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
+def _report_rows(run_id: str, seq: int, table_id: int, report: dict) -> list[tuple]:
+    """One row per partition and phase (before / after) of a table's rewrite report."""
+    return [(run_id, seq, table_id, report["action"], phase, p["partition_path"], p["zones"],
+             p["fragmentation"], p["page_count"], report["bytes_rewritten"],
+             report["bytes_copied"], report["location"])
+            for phase in ("before", "after") for p in report[phase]]
+
+
 def table_batches(plan_rows: list) -> list[list]:
     """Plan rows grouped by table, tables in the order of their first (worst) action."""
     batches: dict = {}
@@ -151,12 +163,15 @@ def run_maintenance(spark: SparkSession, registry: DataFrame, exclusions: DataFr
     """Run maintenance; returns the run id, the folded log, the new registry and statistics.
 
     ``work_root`` is a fresh folder for this run: the saved plan, the event
-    log, the new table versions and the statistics are written below it.
+    log, the new table versions, the rewrite reports (``reports``, one row
+    per table partition before and after) and the statistics are written
+    below it.
     """
     opts = opts or RunOptions()
     run_id = uuid.uuid4().hex
     root = work_root.rstrip("/")
     plan_path, events_path = f"{root}/plan", f"{root}/events"
+    reports_path = f"{root}/reports"
     build_plan(spark, registry, exclusions, opts).write.mode("errorifexists").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     numbers = partition_numbering(spark, registry, plan)
@@ -190,6 +205,10 @@ def run_maintenance(spark: SparkSession, registry: DataFrame, exclusions: DataFr
         specs[spec.table_id] = rw.TableSpec(**{**spec.__dict__, "location": report["location"]})
         reports.append({"seq": actions[0].seq, "seqs": [a.seq for a in actions],
                         "table_id": spec.table_id, **report})
+        rows = _report_rows(run_id, actions[0].seq, spec.table_id, report)
+        if rows:
+            (spark.createDataFrame(rows, REPORT_SCHEMA).coalesce(1)
+                  .write.mode("append").parquet(reports_path))
     new_registry = spark.createDataFrame(
         [(s.table_id, s.database_id, s.table_name, s.location, s.sort_key, s.partition_columns,
           s.large_columns) for s in specs.values()],
@@ -202,5 +221,8 @@ def run_maintenance(spark: SparkSession, registry: DataFrame, exclusions: DataFr
         log = au.fold_maintenance_log(spark.read.parquet(events_path))
     else:
         log = au.fold_maintenance_log(spark.createDataFrame([], EVENT_SCHEMA))
+    report_table = (spark.read.parquet(reports_path) if reports
+                    else spark.createDataFrame([], REPORT_SCHEMA))
     return {"run_id": run_id, "log": log, "registry": new_registry, "statistics": stats,
-            "reports": reports, "plan": spark.read.parquet(plan_path)}
+            "reports": reports, "report_table": report_table,
+            "plan": spark.read.parquet(plan_path)}

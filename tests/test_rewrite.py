@@ -12,16 +12,21 @@ import hashlib
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from tablecare.jobs.audit import MAINTENANCE_RUN_REPORT_SQL
+
 from tablecare.operators import measure as ms
 from tablecare.operators import rewrite as rw
-from tablecare.operators.audit import open_actions
+from tablecare.operators.audit import maintenance_run_report, open_actions
 from tablecare.operators.statistics import refresh_statistics
 from tablecare.plans import run as run_mod
 from tablecare.sources.catalog import table_path
 
+from .compare import assert_same_rows
+
 REG = ("table_id bigint, database_id bigint, schema_name string, table_name string, "
        "location string, sort_key string, partition_columns array<string>, "
        "large_columns array<string>")
@@ -266,3 +271,11 @@ def test_run_repairs_several_partitions_of_a_table_in_one_version(spark, sf_dir,
     assert all(p["fragmentation"] == 0.0 for p in report["after"])
     assert rw.row_checksum(rw.read_table(spark, report["location"])) == \
         rw.row_checksum(rw.read_table(spark, f"{scratch}/two_bad"))
+    summary = maintenance_run_report(result["report_table"])
+    con = duckdb.connect()
+    con.execute("CREATE VIEW reports AS SELECT * FROM "
+                f"read_parquet('{scratch}/batched/reports/*.parquet')")
+    assert_same_rows(summary, con.execute(MAINTENANCE_RUN_REPORT_SQL))
+    row = summary.first()
+    assert row.partitions == 3 and row.fragmentation_after == 0.0
+    assert row.fragmentation_before > 0 and 0 < row.rewritten_pct < 100
