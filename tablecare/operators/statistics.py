@@ -18,7 +18,8 @@ from ..sources.footers import table_files
 
 COLUMN_STATS_SCHEMA = ("database_id bigint, object_id bigint, column_name string, "
                        "row_count bigint, null_count bigint, distinct_count bigint, "
-                       "min_value string, max_value string, fingerprint string")
+                       "min_value string, max_value string, fingerprint string, "
+                       "files_modified_at timestamp_ntz")
 
 _ORDERABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType,
               T.BooleanType, T.BinaryType)
@@ -34,7 +35,8 @@ def current_fingerprints(spark: SparkSession, registry: DataFrame) -> DataFrame:
 def stale_tables(spark: SparkSession, registry: DataFrame,
                  previous: DataFrame | None = None) -> DataFrame:
     """Registry rows whose files changed since ``previous`` statistics (all if none)."""
-    fps = current_fingerprints(spark, registry).select("table_id", "fingerprint")
+    fps = current_fingerprints(spark, registry).select(
+        "table_id", "fingerprint", F.col("last_modified").alias("files_modified_at"))
     reg = registry.join(fps, "table_id")
     if previous is None:
         return reg
@@ -73,7 +75,11 @@ def _table_stats(spark: SparkSession, row, rsd: float) -> DataFrame | None:
                         F.least(F.col("s.distinct_count"), F.col("rows") - F.col("s.null_count"))
                          .cast("bigint").alias("distinct_count"),
                         "s.min_value", "s.max_value",
-                        F.lit(row.fingerprint).alias("fingerprint")))
+                        F.lit(row.fingerprint).alias("fingerprint"),
+                        # From text, so the driver's time zone cannot shift it.
+                        F.lit(None if row.files_modified_at is None
+                              else row.files_modified_at.isoformat(sep=" "))
+                         .cast("timestamp_ntz").alias("files_modified_at")))
 
 
 def refresh_statistics(spark: SparkSession, registry: DataFrame,
@@ -94,6 +100,49 @@ def refresh_statistics(spark: SparkSession, registry: DataFrame,
     return out
 
 
+def statistics_staleness(registry: DataFrame, listing: DataFrame,
+                         statistics: DataFrame) -> DataFrame:
+    """Per registered table: are its statistics older than its newest file, and by how much.
+
+    ``listing`` holds the tables' current files (``table_id``, ``file_path``,
+    ``file_bytes``, ``modified_at``); ``statistics`` holds column statistics
+    rows, each with the fingerprint and newest file time of the file set it
+    was computed from. A table is fresh when some statistics row carries the
+    fingerprint of its current file set, and stale otherwise (no statistics,
+    or files added, rewritten or removed since). ``statistics_as_of`` is the
+    newest file time its latest statistics saw, and ``files_changed_since``
+    counts current files modified after it (all files without statistics).
+    Tables without files are left out. All steps are grouped aggregates and
+    joins on the table id.
+    """
+    current = lay.table_fingerprints(registry, listing)
+    latest = (statistics.groupBy(F.col("object_id").alias("table_id"))
+                        .agg(F.max("files_modified_at").alias("statistics_as_of")))
+    newer = (listing.select("table_id", "file_path", "modified_at").distinct()
+                    .join(latest, "table_id")
+                    .filter(F.col("modified_at") > F.col("statistics_as_of"))
+                    .groupBy("table_id")
+                    .agg(F.countDistinct("file_path").cast("bigint").alias("_newer")))
+    matching = (statistics.select(F.col("object_id").alias("_tid"),
+                                  F.col("fingerprint").alias("_fp")).distinct()
+                          .withColumn("_fresh", F.lit(True)))
+    stale = F.col("_fresh").isNull()
+    return (registry.select("table_id", "database_id", "table_name")
+                    .join(current, "table_id")
+                    .join(latest, "table_id", "left")
+                    .join(matching, (F.col("table_id") == F.col("_tid"))
+                          & (F.col("fingerprint") == F.col("_fp")), "left")
+                    .join(newer, "table_id", "left")
+                    .select("table_id", "database_id", "table_name",
+                            F.col("files").cast("bigint").alias("files"),
+                            F.col("last_modified").alias("newest_file_at"),
+                            "statistics_as_of",
+                            F.when(F.col("statistics_as_of").isNull(), F.col("files"))
+                             .otherwise(F.coalesce("_newer", F.lit(0))).cast("bigint")
+                             .alias("files_changed_since"),
+                            stale.alias("stale")))
+
+
 def analyze_catalog_tables(spark: SparkSession, table_names: list[str]) -> None:
     """Refresh optimizer statistics of tables registered in Spark's catalog.
 

@@ -279,3 +279,37 @@ def test_run_repairs_several_partitions_of_a_table_in_one_version(spark, sf_dir,
     row = summary.first()
     assert row.partitions == 3 and row.fragmentation_after == 0.0
     assert row.fragmentation_before > 0 and 0 < row.rewritten_pct < 100
+
+
+def test_statistics_staleness_counts_files_written_since(spark, sf_dir, scratch):
+    from tablecare.operators.statistics import statistics_staleness
+    from tablecare.sources.footers import table_files
+
+    orders = spark.read.parquet(table_path(sf_dir, "orders"))
+    path = f"{scratch}/growing"
+    orders.repartition(3).write.parquet(path)
+    reg = spark.createDataFrame([(7, 1, "dbo", "growing", path, "o_orderkey", [], []),
+                                 (8, 1, "dbo", "never_measured", f"{scratch}/clean",
+                                  "o_orderkey", [], [])], REG)
+    measured = reg.filter(F.col("table_id") == 7)
+    stats = refresh_statistics(spark, measured)
+    stats.write.parquet(f"{scratch}/growing_stats")
+    stats = spark.read.parquet(f"{scratch}/growing_stats")
+
+    def staleness():
+        listing = table_files(spark, reg).select("table_id", "file_path", "file_bytes",
+                                                 "modified_at")
+        return {r.table_id: r for r in statistics_staleness(reg, listing, stats).collect()}
+
+    fresh = staleness()
+    assert not fresh[7].stale and fresh[7].files_changed_since == 0
+    assert fresh[7].statistics_as_of == fresh[7].newest_file_at
+    clean_files = len([f for f in os.listdir(f"{scratch}/clean") if f.endswith(".parquet")])
+    assert fresh[8].stale and fresh[8].statistics_as_of is None
+    assert fresh[8].files_changed_since == clean_files
+    import time
+    time.sleep(1.1)  # file times have one-second resolution on some file systems
+    orders.limit(10).repartition(2).write.mode("append").parquet(path)
+    grown = staleness()
+    assert grown[7].stale and grown[7].files_changed_since == 2
+    assert grown[7].newest_file_at > grown[7].statistics_as_of
