@@ -24,7 +24,11 @@ from tablecare.llm.storage import saved
 #: At most so many labelled documents train the classifier, a fixed pseudo-random choice.
 TRAINING_DOCS = 6000
 BUCKETS = 1 << 15
-STEPS = 60
+STEPS = 200
+SHRINKAGE = 1e-5
+#: A telling word's least chi-squared value, and its least share of a domain's documents.
+MIN_CHI_SQUARED = 20.0
+MIN_SHARE = 0.08
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 _UPPER, _SYMBOLS = bytes(range(65, 91)), b"#*$%&|<>!"
 
@@ -76,17 +80,26 @@ def fit_classifier(labelled: DataFrame, text: str = "text", domain: str = "domai
         return DomainClassifier(["all"], np.zeros((BUCKETS + 1, 1)))
     domains = sorted({r[0] for r in rows})
     flat = np.concatenate([np.array(r[1]) for r in rows])
-    first = np.cumsum([0, *(len(r[1]) for r in rows[:-1])])
     owner = np.repeat(np.arange(len(rows)), [len(r[1]) for r in rows])
     truth = np.array([[r[0] == d for d in domains] for r in rows], float)
+    # Only words that tell a domain apart beyond chance (chi-squared) may carry weight;
+    # most words of a small table occur in one domain by accident, or in copies of one text.
+    holds = np.stack([np.bincount(flat, truth[owner, k], BUCKETS + 1) for k in range(len(domains))], axis=1)
+    size, rows_with = truth.sum(axis=0), holds.sum(axis=1, keepdims=True)
+    expected = rows_with * size / len(rows)
+    spread = expected * (1 - size / len(rows)) * (1 - rows_with / len(rows)) + 1e-9
+    telling = (((holds - expected) ** 2 / spread > MIN_CHI_SQUARED) & (holds >= MIN_SHARE * size)).any(axis=1)
+    use = telling[flat]
+    flat, owner = flat[use], owner[use]
     weights, square = np.zeros((BUCKETS + 1, len(domains))), np.full((BUCKETS + 1, len(domains)), 1e-6)
     for _ in range(STEPS):  # gradient steps scaled per weight, so that rare telling words count
-        gap = _softmax(np.add.reduceat(weights[flat], first, axis=0) + weights[-1]) - truth
+        scores = np.stack([np.bincount(owner, weights[flat, k], len(rows)) for k in range(len(domains))], axis=1)
+        gap = _softmax(scores + weights[-1]) - truth
         step = np.stack([np.bincount(flat, gap[owner, k], BUCKETS + 1) for k in range(len(domains))], axis=1)
         step[-1] = gap.sum(axis=0)
-        step = step / len(rows) + 1e-5 * weights
+        step = step / len(rows) + SHRINKAGE * weights
         square += step ** 2
-        weights -= 0.1 * step / np.sqrt(square)
+        weights -= 0.5 * step / np.sqrt(square)
     return DomainClassifier(domains, weights)
 
 
@@ -118,8 +131,8 @@ def domain_posteriors(classifier: DomainClassifier, text: Column) -> Column:
     return posteriors(text)
 
 
-def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 40,
-              stiffness: float = 1e-3, tolerance: float = 1e-5) -> list[float]:
+def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 20,
+              stiffness: float = 1e-3, tolerance: float = 1e-3) -> list[float]:
     """The move along the posteriors that gives each document its rate.
 
     ``weighted`` has ``posterior`` and ``tokens``. Minimizes the squared distance of the

@@ -22,10 +22,12 @@ from tablecare.llm.storage import saved
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Largest distances of a kept text, and the words from which common words count.
-MAX_CHARACTER_DISTANCE = 0.25
-MAX_WORD_DISTANCE = 0.55
+MAX_CHARACTER_DISTANCE = 0.3
+#: Common words count from so many words on. Chance alone sets a sample of n words
+#: apart by about 2 / sqrt(n), so the largest distance shrinks with length.
 MIN_WORDS_FOR_DISTANCE = 100
+MAX_WORD_DISTANCE = 0.1
+WORD_DISTANCE_BY_CHANCE = 2.4
 #: A language needs so many documents for a reference of its own.
 MIN_REFERENCE_DOCS = 30
 #: The most common languages that get a reference; texts in others take the nearest.
@@ -182,7 +184,8 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def _near(distance: Column, n_words: Column) -> Column:
     return ((distance["characters"] <= MAX_CHARACTER_DISTANCE)
-            & ((n_words < MIN_WORDS_FOR_DISTANCE) | (distance["common_words"] <= MAX_WORD_DISTANCE)))
+            & ((n_words < MIN_WORDS_FOR_DISTANCE)
+               | (distance["common_words"] <= MAX_WORD_DISTANCE + WORD_DISTANCE_BY_CHANCE / F.sqrt(n_words))))
 
 
 def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
