@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tablecare.llm import chat, graph_index, main_text, mixing, packing, quality, repeats, simhash, surrogates, tokens
 from tablecare.sources.catalog import table_path
 
-#: Share of words that each domain should have in a training mix.
-TARGETS = {"good": 0.97, "poor": 0.03, "toxic": 0.0}
+#: Share of words that each domain should have in a training mix. Labels err now and
+#: then, so even clean documents carry a few percent of the other domains.
+TARGETS = {"good": 0.93, "poor": 0.04, "toxic": 0.03}
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

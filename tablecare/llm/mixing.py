@@ -84,22 +84,22 @@ def fit_classifier(labelled: DataFrame, text: str = "text", domain: str = "domai
     truth = np.array([[r[0] == d for d in domains] for r in rows], float)
     # Only words that tell a domain apart beyond chance (chi-squared) may carry weight;
     # most words of a small table occur in one domain by accident, or in copies of one text.
-    holds = np.stack([np.bincount(flat, truth[owner, k], BUCKETS + 1) for k in range(len(domains))], axis=1)
+    holds = np.stack([np.bincount(flat, truth[owner, k], BUCKETS) for k in range(len(domains))], axis=1)
     size, rows_with = truth.sum(axis=0), holds.sum(axis=1, keepdims=True)
     expected = rows_with * size / len(rows)
     spread = expected * (1 - size / len(rows)) * (1 - rows_with / len(rows)) + 1e-9
     telling = (((holds - expected) ** 2 / spread > MIN_CHI_SQUARED) & (holds >= MIN_SHARE * size)).any(axis=1)
-    use = telling[flat]
-    flat, owner = flat[use], owner[use]
-    weights, square = np.zeros((BUCKETS + 1, len(domains))), np.full((BUCKETS + 1, len(domains)), 1e-6)
+    column, use = np.cumsum(telling) - 1, telling[flat]
+    x = np.zeros((len(rows), telling.sum() + 1))
+    x[:, -1] = 1
+    x[owner[use], column[flat[use]]] = 1
+    fitted, square = np.zeros((x.shape[1], len(domains))), np.full((x.shape[1], len(domains)), 1e-6)
     for _ in range(STEPS):  # gradient steps scaled per weight, so that rare telling words count
-        scores = np.stack([np.bincount(owner, weights[flat, k], len(rows)) for k in range(len(domains))], axis=1)
-        gap = _softmax(scores + weights[-1]) - truth
-        step = np.stack([np.bincount(flat, gap[owner, k], BUCKETS + 1) for k in range(len(domains))], axis=1)
-        step[-1] = gap.sum(axis=0)
-        step = step / len(rows) + SHRINKAGE * weights
+        step = x.T @ (_softmax(x @ fitted) - truth) / len(rows) + SHRINKAGE * fitted
         square += step ** 2
-        weights -= 0.5 * step / np.sqrt(square)
+        fitted -= 0.5 * step / np.sqrt(square)
+    weights = np.zeros((BUCKETS + 1, len(domains)))
+    weights[:-1][telling], weights[-1] = fitted[:-1], fitted[-1]
     return DomainClassifier(domains, weights)
 
 
@@ -132,7 +132,7 @@ def domain_posteriors(classifier: DomainClassifier, text: Column) -> Column:
 
 
 def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 20,
-              stiffness: float = 1e-3, tolerance: float = 1e-3) -> list[float]:
+              stiffness: float = 0.02, tolerance: float = 1e-3) -> list[float]:
     """The move along the posteriors that gives each document its rate.
 
     ``weighted`` has ``posterior`` and ``tokens``. Minimizes the squared distance of the
