@@ -13,8 +13,10 @@ and neighbouring windows mostly share theirs. So
    and most rows are alone and leave;
 2. the second digit is the whole stretch that the anchor's windows cover: all but the
    first of equal stretches are settled at once, which is nearly all copied text;
-3. only the first ones of stretches that differ around a common gram, such as the
-   ends of a copied passage, are split into single windows for the last digit.
+3. what remains are first ones of stretches that differ around a common gram, such as
+   the ends of a copied passage. Most of a window lies on one side of the anchor's
+   middle, so the gram with half a window's rest on that side is the third digit;
+4. only where that half occurs again, the last digit is the single window.
 
 Digits are 64-bit hashes of byte strings; two of them must agree for a match.
 """
@@ -71,9 +73,16 @@ class Stretch:
         return _mixed((self.sums[end] - self.sums[start]) * self.inverse[start])
 
 
+def _gram(threshold: int) -> int:
+    return max(1, int(GRAM_SHARE * threshold))
+
+
 def anchors(text: bytes, threshold: int) -> np.ndarray:
-    """Rows ``(gram, stretch, start, length)``, one for each anchor of a text's windows."""
-    gram = max(1, int(GRAM_SHARE * threshold))
+    """Rows ``(gram, stretch, start, length, before)``, one for each anchor of a text's windows.
+
+    ``before`` tells how far into the stretch the anchor's gram begins.
+    """
+    gram = _gram(threshold)
     width = threshold - gram + 1
     data = np.frombuffer(text, np.uint8)
     found = []
@@ -98,8 +107,8 @@ def anchors(text: bytes, threshold: int) -> np.ndarray:
         place = anchor[first]
         stretch = hashes.parts(first, end) + _mixed((place - first).astype(np.uint64))
         found.append(np.stack([grams[place].view(np.int64), stretch.view(np.int64), first + at,
-                               end - first], axis=1))
-    return np.concatenate(found) if found else np.zeros((0, 4), np.int64)
+                               end - first, place - first], axis=1))
+    return np.concatenate(found) if found else np.zeros((0, 5), np.int64)
 
 
 def _listed(rows: list[np.ndarray], names: list[str], narrow: set[str]) -> pa.Array:
@@ -113,23 +122,50 @@ def _listed(rows: list[np.ndarray], names: list[str], narrow: set[str]) -> pa.Ar
 
 
 def _anchor_column(threshold: int):
-    @F.arrow_udf("array<struct<gram: long, stretch: long, start: int, length: int>>")
+    @F.arrow_udf("array<struct<gram: long, stretch: long, start: int, length: int, before: int>>")
     def find(column: pa.Array) -> pa.Array:
         return _listed([anchors(t, threshold) for t in utf8(column)],
-                       ["gram", "stretch", "start", "length"], {"start", "length"})
+                       ["gram", "stretch", "start", "length", "before"], {"start", "length", "before"})
     return find
 
 
-def _window_column(threshold: int):
-    """Single windows of the given stretches of a text."""
-    @F.arrow_udf("array<struct<gram: long, window: long, start: int>>")
+def _half_column(threshold: int):
+    """The windows of stretches in two runs, by the side of the anchor that they lean to.
+
+    All windows of a run contain the bytes that its ``half`` hashes.
+    """
+    gram = _gram(threshold)
+    reach = (threshold - gram) // 2
+
+    @F.arrow_udf("array<struct<gram: long, half: long, start: int, windows: int>>")
     def split(column: pa.Array, marks: pa.Array) -> pa.Array:
         out = []
         for text, stretches in zip(utf8(column), marks.to_pylist()):
-            data, rows = np.frombuffer(text, np.uint8), [np.zeros((0, 3), np.int64)]
-            for s in stretches or ():
+            data, rows = np.frombuffer(text, np.uint8), []
+            for s in stretches:
                 part = Stretch(data[s["start"]:s["start"] + s["length"]])
-                places = np.arange(s["length"] - threshold + 1)
+                count, at = s["length"] - threshold + 1, s["before"]
+                left = min(count, max(0, at - reach + 1))
+                for first, size, a, b, side in ((0, left, at - reach, at + gram, 0),
+                                                (left, count - left, at, at + gram + reach, 1)):
+                    if size > 0:
+                        half = int(part.parts(np.array([a]), np.array([b])).view(np.int64)[0]) ^ side
+                        rows.append((s["gram"], half, s["start"] + first, size))
+            out.append(np.array(rows, np.int64).reshape(-1, 4))
+        return _listed(out, ["gram", "half", "start", "windows"], {"start", "windows"})
+    return split
+
+
+def _window_column(threshold: int):
+    """Single windows of the given runs of a text."""
+    @F.arrow_udf("array<struct<gram: long, window: long, start: int>>")
+    def split(column: pa.Array, runs: pa.Array) -> pa.Array:
+        out = []
+        for text, each in zip(utf8(column), runs.to_pylist()):
+            data, rows = np.frombuffer(text, np.uint8), [np.zeros((0, 3), np.int64)]
+            for s in each:
+                part = Stretch(data[s["start"]:s["start"] + s["windows"] + threshold - 1])
+                places = np.arange(s["windows"])
                 windows = part.parts(places, places + threshold).view(np.int64)
                 rows.append(np.stack([np.full(len(places), s["gram"]), windows, places + s["start"]], axis=1))
             out.append(np.concatenate(rows))
@@ -167,11 +203,14 @@ def repeated_spans(docs: DataFrame, threshold: int = THRESHOLD, doc_id: str = "d
                .withColumn("mixed", F.min("stretch").over(same_gram) != F.max("stretch").over(same_gram))
                .where("place > 1 OR mixed"))
     marks = grouped.groupBy("row").agg(F.collect_list(F.struct(
-        "gram", "start", "length", (F.col("place") > 1).alias("settled"))).alias("marks"))
+        "gram", "start", "length", "before", (F.col("place") > 1).alias("settled"))).alias("marks"))
 
     open_marks = marks.select("row", F.filter("marks", lambda m: ~m["settled"]).alias("marks")).where("size(marks) > 0")
-    windows = base.join(open_marks, "row").select(
-        "row", "doc_id", F.inline(_window_column(threshold)("text", "marks"))).repartition("gram")
+    halves = base.join(open_marks, "row").select("row", F.inline(_half_column(threshold)("text", "marks")))
+    runs = (halves.withColumn("equal", F.count("*").over(Window.partitionBy("gram", "half"))).where("equal > 1")
+            .groupBy("row").agg(F.collect_list(F.struct("gram", "start", "windows")).alias("runs")))
+    windows = base.join(runs, "row").select(
+        "row", "doc_id", F.inline(_window_column(threshold)("text", "runs"))).repartition("gram")
     equal = Window.partitionBy("gram", "window").orderBy(*order)
     late = (windows.withColumn("place", F.row_number().over(equal)).where("place > 1")
             .groupBy("row").agg(F.collect_list("start").alias("starts")))
