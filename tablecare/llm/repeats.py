@@ -206,10 +206,11 @@ def repeated_spans(docs: DataFrame, threshold: int = THRESHOLD, doc_id: str = "d
         "gram", "start", "length", "before", (F.col("place") > 1).alias("settled"))).alias("marks"))
 
     open_marks = marks.select("row", F.filter("marks", lambda m: ~m["settled"]).alias("marks")).where("size(marks) > 0")
-    halves = base.join(open_marks, "row").select("row", F.inline(_half_column(threshold)("text", "marks")))
+    # The id stays in every branch, so that all of them read one and the same shuffle of texts.
+    halves = base.join(open_marks, "row").select("row", "doc_id", F.inline(_half_column(threshold)("text", "marks")))
     runs = (halves.withColumn("equal", F.count("*").over(Window.partitionBy("gram", "half"))).where("equal > 1")
-            .groupBy("row").agg(F.collect_list(F.struct("gram", "start", "windows")).alias("runs")))
-    windows = base.join(runs, "row").select(
+            .groupBy("row", "doc_id").agg(F.collect_list(F.struct("gram", "start", "windows")).alias("runs")))
+    windows = base.join(runs.drop("doc_id"), "row").select(
         "row", "doc_id", F.inline(_window_column(threshold)("text", "runs"))).repartition("gram")
     equal = Window.partitionBy("gram", "window").orderBy(*order)
     late = (windows.withColumn("place", F.row_number().over(equal)).where("place > 1")
