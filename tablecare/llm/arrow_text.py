@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 
 #: The white space that separates words: space, tab, and line breaks (0x09-0x0D).
 WHITE = b" \t\n\x0b\x0c\r"
 
 
-def utf8(column: pa.Array) -> list[bytes]:
-    """The texts of an Arrow string array as UTF-8 bytes; NULL becomes empty."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
+def utf8(column: pa.Array) -> Iterator[bytes]:
+    """The texts of an Arrow string array as UTF-8 bytes; NULL becomes empty.
+
+    Few texts at a time are copied, so that a batch of long ones isn't held twice.
+    """
+    for i in range(0, len(column), 64):
+        for text in column.slice(i, 64).cast(pa.large_binary()).to_pylist():
+            yield text or b""

@@ -49,7 +49,7 @@ def transcript_parts(turns: DataFrame, conversation: str = "conv_id", turn: str
     """Rows of one speaker each, in ``(turn, entry, part)`` order within a conversation.
 
     A text's first part takes the row's own role as its marker if it has none in the
-    text. Blank parts are dropped, unless the whole text is blank.
+    text. Blank parts are dropped, unless the text has no marker.
     """
     texts = F.coalesce(F.col(text), F.lit(""))
     marks = F.concat(F.array(F.lit("")), F.regexp_extract_all(texts, F.lit(MARKER), F.lit(0)))
@@ -57,11 +57,11 @@ def transcript_parts(turns: DataFrame, conversation: str = "conv_id", turn: str
     row = turns.select(
         F.col(conversation).alias("conv_id"), F.col(turn).cast("long").alias("turn"),
         F.lower(F.trim(F.col(role))).alias("said"), F.xxhash64(turn, role, text).alias("entry"),
-        F.posexplode(cut).alias("part", "p"))
+        F.size(marks).alias("parts"), F.posexplode(cut).alias("part", "p"))
     content = F.trim(F.regexp_replace("p.content", r"^\s+|\s+$", ""))
     marker = F.coalesce(_role_of(F.col("p.marker")), F.when(F.col("part") == 0, _role_of(F.col("said"))))
-    return (row.select("conv_id", "turn", "entry", "part", marker.alias("marker"), content.alias("content"))
-            .where("content <> '' OR part = 0")
+    return (row.withColumn("content", content).where("content <> '' OR parts = 1")
+            .select("conv_id", "turn", "entry", "part", marker.alias("marker"), "content")
             .withColumn("looks", F.least(F.floor(F.log2(F.length("content") + 1) / 2), F.lit(7)).cast("int") * 2
                         + F.col("content").rlike(r"[?？]\s*$").cast("int"))
             .withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / BLOCK_TURNS)))

@@ -24,8 +24,8 @@ SKIPPED = frozenset("""head script style noscript template svg math iframe objec
     nav header footer aside form button select textarea label fieldset menu dialog""".split())
 #: Words of class, id or role that mark menus, notices, adverts and comments.
 SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|adverts?|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice\w*|alert|popup|modal|"
-    r"newsletter|subscribe|signup|login|comments?|commentlist|disqus|replies|reply|respond|sidebar|side|widget\w*|menu\w*|"
+    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|gdpr|notice\w*|alert|popup|modal|"
+    r"newsletter|subscribe|signup|login|comments?|commentlist|disqus|replies|reply|respond|sidebar|widget\w*|menu\w*|"
     r"nav\w*|breadcrumbs?|pagination|pager|footer|header|masthead|social|share|sharing|related|recommended|tags|search|"
     r"toolbar|skip|copyright|legal|disclaimer|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -41,7 +41,8 @@ _CLOSES_P = frozenset("""address article aside blockquote div dl fieldset footer
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|$)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 #: Share of the selected text that the article element must hold.

@@ -122,7 +122,7 @@ def domain_posteriors(classifier: DomainClassifier, text: Column) -> Column:
     """The probability of each of the classifier's domains, as an array, and the words."""
     @F.arrow_udf("posterior array<double>, tokens long")
     def posteriors(column: pa.Array) -> pa.Array:
-        texts = utf8(column)
+        texts = list(utf8(column))
         values = classifier.posteriors(texts).tolist()
         return pa.StructArray.from_arrays(
             [pa.array(values, pa.list_(pa.float64())), pa.array([len(t.split()) for t in texts], pa.int64())],

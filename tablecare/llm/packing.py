@@ -27,6 +27,8 @@ END_ID = 0
 ISLAND_PIECES = 2000
 POPULATION = 4
 GENERATIONS = 12
+#: Full sequences that migrate with each one that is not full.
+FILLERS = 3
 #: Migrations after which every sequence is settled as it is.
 MAX_EPOCHS = 5
 #: A sequence with at most this share of free tokens is elite.
@@ -122,9 +124,14 @@ def _island(epoch: int, last: bool, capacity: int):
         lengths = rows["length"].to_pylist()
         sequence, offset, elite = [0] * len(lengths), [0] * len(lengths), [last] * len(lengths)
         first = (epoch << 56) + (key[0].as_py() << 20)
-        for k, group in enumerate(evolve(lengths, capacity, seed=epoch)):
-            at = 0
-            full = last or capacity - sum(lengths[i] for i in group) <= capacity * ELITE_SLACK
+        groups = evolve(lengths, capacity, seed=epoch)
+        loose = {k for k, g in enumerate(groups)
+                 if capacity - sum(lengths[i] for i in g) > capacity * ELITE_SLACK}
+        # Short documents of some full sequences go along, to fill gaps that long ones leave.
+        fillers = sorted(set(range(len(groups))) - loose, key=lambda k: -len(groups[k]))
+        loose.update(fillers[:FILLERS * len(loose)])
+        for k, group in enumerate(groups):
+            at, full = 0, last or k not in loose
             for i in group:
                 sequence[i], offset[i], elite[i] = first + k, at, full
                 at += lengths[i]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from tablecare.llm.arrow_text import utf8
 #: Bytes of distinct pieces encoded in one call.
 BATCH_BYTES = 1 << 16
 #: Distinct pieces remembered per worker before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 #: Longer pieces are encoded each time, so that memory stays bounded.
 LONGEST_REMEMBERED = 64
 #: Punctuation that is a token run of its own after a letter. The apostrophe can
@@ -87,20 +87,24 @@ class PieceEncoder:
             return core, piece[len(core):]
         return (piece,)
 
-    def lookup(self, texts: list[bytes]) -> Iterable[list]:
+    def lookup(self, texts: Iterable[bytes]) -> Iterator[list]:
         """For each text, the measures of its pieces in order."""
         group, size = [], 0
-        for i, text in enumerate(texts):
+        for text in texts:
             group.append(self.pieces(text))
             size += len(text)
-            if size >= 32 * BATCH_BYTES or i == len(texts) - 1:
-                once = self.learn({piece for pieces in group for piece in pieces})
-                for pieces in group:
-                    if once:
-                        yield [self.known[p] if p in self.known else once[p] for p in pieces]
-                    else:
-                        yield list(map(self.known.__getitem__, pieces))
+            if size >= 16 * BATCH_BYTES:
+                yield from self._measured(group)
                 group, size = [], 0
+        yield from self._measured(group)
+
+    def _measured(self, group: list[list[bytes]]) -> Iterator[list]:
+        once = self.learn({piece for pieces in group for piece in pieces})
+        for pieces in group:
+            if once:
+                yield [self.known[p] if p in self.known else once[p] for p in pieces]
+            else:
+                yield list(map(self.known.__getitem__, pieces))
 
 
 @functools.lru_cache(maxsize=2)
