@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablecare.llm.arrow_text import text_function
+
 #: Elements whose text is never part of an article.
 SKIPPED = frozenset("""head script style noscript template svg math iframe object canvas audio video
     nav header footer aside form button select textarea label fieldset menu dialog""".split())
@@ -184,7 +186,7 @@ def _link_list(block: Block, text: str) -> bool:
 
 def extract_main_text(html: Column | str) -> Column:
     """The main text of an html column; empty for NULL, empty and textless pages."""
-    @F.arrow_udf("string")
+    @text_function("string")
     def extract(column: pa.Array) -> pa.Array:
         return pa.array([main_text(page) if page else "" for page in column.to_pylist()], pa.string())
 

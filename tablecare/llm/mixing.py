@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrow_text import utf8
+from tablecare.llm.arrow_text import text_function, utf8
 from tablecare.llm.storage import saved
 
 #: At most so many labelled documents train the classifier, a fixed pseudo-random choice.
@@ -71,7 +71,7 @@ def fit_classifier(labelled: DataFrame, text: str = "text", domain: str = "domai
     Only feature numbers come to the driver. Without labelled rows there is one
     domain, ``all``.
     """
-    @F.arrow_udf("array<int>")
+    @text_function("array<int>")
     def numbers(column: pa.Array) -> pa.Array:
         return pa.array([features(t).tolist() for t in utf8(column)], pa.list_(pa.int32()))
 
@@ -120,7 +120,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
 
 def domain_posteriors(classifier: DomainClassifier, text: Column) -> Column:
     """The probability of each of the classifier's domains, as an array, and the words."""
-    @F.arrow_udf("posterior array<double>, tokens long")
+    @text_function("posterior array<double>, tokens long")
     def posteriors(column: pa.Array) -> pa.Array:
         texts = list(utf8(column))
         values = classifier.posteriors(texts).tolist()

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrow_text import utf8
+from tablecare.llm.arrow_text import text_function, utf8
 from tablecare.llm.storage import saved
 from tablecare.llm.tokens import id_encoder
 
@@ -48,7 +48,7 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int = CAPACITY,
     """
     end = end_id.to_bytes(4, "little")
 
-    @F.arrow_udf("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
+    @text_function("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def cut(column: pa.Array) -> pa.Array:
         out = []
         for parts in id_encoder(tokenizer_path).lookup(utf8(column)):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrow_text import WHITE, utf8
+from tablecare.llm.arrow_text import WHITE, text_function, utf8
 from tablecare.llm.storage import saved
 
 SYMBOLS = b"#*$%&|<>"
@@ -94,7 +94,7 @@ _MEASURES = pa.struct([("n_words", pa.int64()), ("word_chars", pa.int64()), ("n_
 
 def text_measures(text: Column | str) -> Column:
     """A struct of the counts of one text each; a NULL text counts as empty."""
-    @F.arrow_udf("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    @text_function("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                  "n_repeat_words long, characters array<long>, common_words array<long>")
     def measures(column: pa.Array) -> pa.Array:
         names = [f.name for f in _MEASURES]
@@ -143,7 +143,7 @@ def reference_distances(references: dict[str, np.ndarray]):
     """
     n = _TO_CLASS.shape[1]
 
-    @F.arrow_udf("characters double, common_words double")
+    @text_function("characters double, common_words double")
     def distances(lang: pa.Array, characters: pa.Array, common: pa.Array) -> pa.Array:
         out = np.zeros((2, len(lang)))
         if references and len(lang):

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrow_text import utf8
+from tablecare.llm.arrow_text import text_function, utf8
 
 THRESHOLD = 100
 #: Bytes of an anchor's gram, at most this share of the threshold.
@@ -122,7 +122,7 @@ def _listed(rows: list[np.ndarray], names: list[str], narrow: set[str]) -> pa.Ar
 
 
 def _anchor_column(threshold: int):
-    @F.arrow_udf("array<struct<gram: long, stretch: long, start: int, length: int, before: int>>")
+    @text_function("array<struct<gram: long, stretch: long, start: int, length: int, before: int>>")
     def find(column: pa.Array) -> pa.Array:
         return _listed([anchors(t, threshold) for t in utf8(column)],
                        ["gram", "stretch", "start", "length", "before"], {"start", "length", "before"})
@@ -137,7 +137,7 @@ def _half_column(threshold: int):
     gram = _gram(threshold)
     reach = (threshold - gram) // 2
 
-    @F.arrow_udf("array<struct<gram: long, half: long, start: int, windows: int>>")
+    @text_function("array<struct<gram: long, half: long, start: int, windows: int>>")
     def split(column: pa.Array, marks: pa.Array) -> pa.Array:
         out = []
         for text, stretches in zip(utf8(column), marks.to_pylist()):
@@ -158,7 +158,7 @@ def _half_column(threshold: int):
 
 def _window_column(threshold: int):
     """Single windows of the given runs of a text."""
-    @F.arrow_udf("array<struct<gram: long, window: long, start: int>>")
+    @text_function("array<struct<gram: long, window: long, start: int>>")
     def split(column: pa.Array, runs: pa.Array) -> pa.Array:
         out = []
         for text, each in zip(utf8(column), runs.to_pylist()):
@@ -240,7 +240,7 @@ def cut_spans(text: Column | str, spans: Column | str) -> Column:
     The kept bytes can begin or end inside a character, since strings are compared as
     bytes.
     """
-    @F.arrow_udf("n_removed long, n_spans long, kept binary")
+    @text_function("n_removed long, n_spans long, kept binary")
     def outside(texts: pa.Array, each: pa.Array) -> pa.Array:
         removed, counts, kept = zip(*map(cut, utf8(texts), each.to_pylist())) if len(texts) else ((), (), ())
         return pa.StructArray.from_arrays(

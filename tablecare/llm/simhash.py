@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrow_text import utf8
+from tablecare.llm.arrow_text import text_function, utf8
 from tablecare.llm.components import component_labels
 from tablecare.llm.storage import saved
 
@@ -55,7 +55,7 @@ def fingerprint_of(text: bytes, shingle_words: int) -> int:
 
 def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     """SimHash of a text column over lower-cased word shingles, as a 64-bit integer."""
-    @F.arrow_udf("long")
+    @text_function("long")
     def fingerprints(column: pa.Array) -> pa.Array:
         return pa.array([fingerprint_of(t, shingle_words) for t in utf8(column)], pa.int64())
 

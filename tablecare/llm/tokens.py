@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrow_text import utf8
+from tablecare.llm.arrow_text import text_function, utf8
 
 #: Bytes of distinct pieces encoded in one call.
 BATCH_BYTES = 1 << 16
@@ -124,7 +124,7 @@ def token_count(text: Column | str, tokenizer_path: str) -> Column:
     NULL and empty texts have none. Only lengths leave the worker. The path must
     be readable on every executor.
     """
-    @F.arrow_udf("long")
+    @text_function("long")
     def count(column: pa.Array) -> pa.Array:
         lengths = length_encoder(tokenizer_path).lookup(utf8(column))
         return pa.array([sum(values) for values in lengths], pa.int64())

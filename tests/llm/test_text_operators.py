@@ -156,14 +156,14 @@ def test_packing_fills_sequences(docs, tokenizer_path):
 
 
 def test_documents_migrate_between_islands(spark, monkeypatch):
-    monkeypatch.setattr(packing, "ISLAND_PIECES", 60)
+    monkeypatch.setattr(packing, "ISLAND_PIECES", 100)
     lengths = [RNG.randint(1, 900) for _ in range(500)]
     rows = packing.pack(spark.createDataFrame(list(enumerate(lengths)), "doc_id long, length long"), 1000).collect()
     assert sorted(r["doc_id"] for r in rows) == list(range(500))
     fill = Counter()
     for r in rows:
         fill[r["sequence_id"]] += r["length"]
-    assert max(fill.values()) <= 1000 and len(fill) <= 1.03 * len(packing.evolve(lengths, 1000)) + 1
+    assert max(fill.values()) <= 1000 and len(fill) <= len(packing.evolve(lengths, 1000)) + 2 * 5  # islands
 
 
 def test_nearest_vectors(spark):
