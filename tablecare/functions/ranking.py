@@ -29,14 +29,26 @@ def order_columns(order: OrderSpec) -> list[Column]:
     return [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
 
 
-def _at_or_after(order: OrderSpec, bound: tuple) -> Column:
-    """Row sorts at or after ``bound`` in ``order`` (lexicographic)."""
-    expr = F.lit(True)
-    for (c, asc), v in reversed(list(zip(order, bound))):
-        col, lit = F.col(c), F.lit(v)
-        strictly = (col > lit) if asc else (col < lit)
-        expr = strictly | ((col == lit) & expr)
-    return expr
+def _bucket(order: OrderSpec, bounds: list[tuple]) -> Column:
+    """How many of the sorted ``bounds`` a row sorts at or after, by binary search.
+
+    The bounds are one array per column, and each step of an array expression halves
+    what is left, so the plan stays small however many buckets there are.
+    """
+    arrays = [F.array(*[F.lit(v) for v in column]) for column in zip(*bounds)]
+    steps = [1 << i for i in reversed(range(len(bounds).bit_length()))]
+
+    def reached(at: Column) -> Column:
+        expr = F.lit(True)
+        for (c, asc), values in reversed(list(zip(order, arrays))):
+            bound = F.get(values, at - 1)
+            strictly = (F.col(c) > bound) if asc else (F.col(c) < bound)
+            expr = strictly | ((F.col(c) == bound) & expr)
+        return expr
+
+    return F.aggregate(
+        F.array(*[F.lit(s) for s in steps]), F.lit(0),
+        lambda at, step: F.when((at + step <= len(bounds)) & reached(at + step), at + step).otherwise(at))
 
 
 def _compare(order: OrderSpec, a: tuple, b: tuple) -> int:
@@ -72,7 +84,7 @@ def global_seq(df: DataFrame, order: OrderSpec, seq_col: str = "seq",
         sample.sort(key=functools.cmp_to_key(lambda a, b: _compare(order, a, b)))
         step = len(sample) / buckets
         bounds = [sample[int(i * step)] for i in range(1, buckets) if int(i * step) < len(sample)]
-        bucket = sum((_at_or_after(order, b).cast("int") for b in bounds), F.lit(0))
+        bucket = _bucket(order, bounds)
     else:
         # One bucket: a plain row_number over at most rows_per_bucket rows.
         local = F.row_number().over(Window.orderBy(*order_columns(order)))

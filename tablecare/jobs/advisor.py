@@ -188,13 +188,18 @@ WHERE state = 0 AND lower(rtrim(database_name, ' ')) NOT IN ('master', 'tempdb')
 """
 
 LATEST_PHYS_SNAPSHOT_SQL = "WITH " + _LATEST_ROWS_SQL + """
+SELECT database_id, object_id, index_id, partition_number, alloc_unit_type, index_level,
+       avg_fragmentation_pct, page_count, scan_mode, snapshot_at FROM (SELECT DISTINCT * FROM latest)
+"""
+
+STREAMED_PHYS_STATS_SQL = "WITH " + _LATEST_ROWS_SQL + """
 SELECT DISTINCT database_id, object_id, index_id, partition_number, alloc_unit_type, index_level,
        avg_fragmentation_pct, page_count, scan_mode, snapshot_at FROM latest
 """
 
 SCOPE_TABLE_SQL = "WITH " + _LATEST_ROWS_SQL + """
-SELECT DISTINCT database_id, object_id, index_id, partition_number, alloc_unit_type, index_level,
-       avg_fragmentation_pct, page_count, snapshot_at FROM latest
+SELECT database_id, object_id, index_id, partition_number, alloc_unit_type, index_level,
+       avg_fragmentation_pct, page_count, snapshot_at FROM (SELECT DISTINCT * FROM latest)
 """
 
 SELECT_CANDIDATES_SQL = "WITH " + _LATEST_ROWS_SQL + "SELECT * FROM cand"

@@ -82,7 +82,8 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     rows = spark.read.parquet(log_path)
     missing = sum((F.col(c).isNull().cast("int") for c in START_DETAILS), F.lit(0))
     best = F.min(F.struct(F.col("ended_at").isNull().alias("_open"), F.col("ended_at"),
-                          missing.alias("_missing"),
+                          F.col("started_at").isNull().alias("_unstarted"),
+                          F.col("started_at").alias("_started"), missing.alias("_missing"),
                           *[F.col(c) for c in LOG_COLUMNS if c not in LOG_KEY + ["ended_at"]]))
     return (rows.groupBy(*LOG_KEY).agg(best.alias("b"))
                 .select(*LOG_KEY, *[F.col("b." + c).alias(c) for c in LOG_COLUMNS

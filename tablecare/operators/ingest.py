@@ -1,18 +1,23 @@
 """Loading raw collected rows into clean, partitioned tables, and merging catalog snapshots.
 
 Clean tables are partitioned by day and written with dynamic partition
-overwrite, so reloading a day replaces that day and never doubles it.
+overwrite: a batch is merged with the stored rows of its days, so late rows join
+their day and reloading a day never doubles it.
 Rejected rows go to a quarantine table with the reason, partitioned the
 same way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import SCAN_KEY
 from ..functions.names import SYSTEM_DATABASES, norm_name
+from ..session import ensure_checkpoint_dir
 
 PHYS_COLUMNS = ["database_id", "object_id", "index_id", "partition_number", "alloc_unit_type",
                 "index_level", "index_depth", "avg_fragmentation_pct", "fragment_count",
@@ -22,19 +27,49 @@ POLL_COLUMNS = POLL_KEY + ["logical_name", "physical_name", "file_type", "size_p
                            "used_pages", "max_size_pages"]
 
 
+def stored_days(spark: SparkSession, batch: DataFrame, path: str, day_col: str) -> DataFrame | None:
+    """Rows already stored under ``path`` for the days that ``batch`` has, or None."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        return None
+    return stored.join(batch.select(day_col).distinct(), day_col, "left_semi")
+
+
 def write_days(df: DataFrame, path: str, day_col: str) -> None:
     """Overwrite exactly the days present in ``df`` under ``path``.
 
-    A rebalance on the day lets AQE gather each day into few files and split
-    a day that holds a large share of the rows across several tasks.
+    The rows are saved first, since they may come from the days they replace. A
+    rebalance on the day lets AQE gather each day into few files and split a day that
+    holds a large share of the rows across several tasks.
     """
-    (df.hint("rebalance", day_col)
+    ensure_checkpoint_dir(df.sparkSession)
+    (df.checkpoint(eager=True).hint("rebalance", day_col)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(day_col)
        .parquet(path))
 
 
+def merge_days(spark: SparkSession, raw: DataFrame, clean: Callable, time_col: str, day_col: str,
+               clean_path: str, quarantine_path: str) -> None:
+    """Add a raw batch to the stored days it belongs to; loading it again adds nothing."""
+    day = F.to_date(time_col)
+    kept, rejected = clean(raw)
+    new = kept.withColumn(day_col, day)
+    stored = stored_days(spark, new, clean_path, day_col)
+    if stored is not None:
+        new = clean(stored.drop(day_col).unionByName(kept, allowMissingColumns=True))[0].withColumn(day_col, day)
+    write_days(new, clean_path, day_col)
+    out = rejected.withColumn(day_col, day)
+    held = stored_days(spark, out, quarantine_path, day_col)
+    if held is not None:
+        out = held.unionByName(out.exceptAll(held.select(out.columns)))
+    write_days(out, quarantine_path, day_col)
+
+
 def _first_reason(checks: list[tuple[Column, str]]) -> Column:
     out = F.lit(None).cast("string")
     for cond, reason in reversed(checks):
@@ -74,11 +109,7 @@ def clean_phys_stats(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_phys_stats(spark: SparkSession, raw: DataFrame, clean_path: str,
                       quarantine_path: str) -> DataFrame:
     """Write clean statistics by snapshot day and rejected rows to quarantine; return the clean table."""
-    clean, rejected = clean_phys_stats(raw)
-    write_days(clean.withColumn("snapshot_day", F.to_date("snapshot_at")), clean_path,
-               "snapshot_day")
-    write_days(rejected.withColumn("snapshot_day", F.to_date("snapshot_at")), quarantine_path,
-               "snapshot_day")
+    merge_days(spark, raw, clean_phys_stats, "snapshot_at", "snapshot_day", clean_path, quarantine_path)
     return spark.read.parquet(clean_path).select(*PHYS_COLUMNS)
 
 
@@ -108,10 +139,7 @@ def clean_file_polls(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_file_polls(spark: SparkSession, raw: DataFrame, clean_path: str,
                       quarantine_path: str) -> DataFrame:
     """Write the clean poll history by poll day (late polls land in their own day)."""
-    clean, rejected = clean_file_polls(raw)
-    write_days(clean.withColumn("poll_day", F.to_date("polled_at")), clean_path, "poll_day")
-    write_days(rejected.withColumn("poll_day", F.to_date("polled_at")), quarantine_path,
-               "poll_day")
+    merge_days(spark, raw, clean_file_polls, "polled_at", "poll_day", clean_path, quarantine_path)
     return spark.read.parquet(clean_path).select(*POLL_COLUMNS)
 
 

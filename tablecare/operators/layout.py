@@ -30,8 +30,8 @@ def sorted_tables(registry: DataFrame) -> DataFrame:
     return registry.filter(F.col("sort_key").isNotNull())
 
 
-def _zone_order():
-    return Window.partitionBy(*PART_KEY).orderBy("key_min", "key_max")
+def _zone_order(*ties: str):
+    return Window.partitionBy(*PART_KEY).orderBy("key_min", "key_max", *ties)
 
 
 def partition_files(zones: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def zone_island_members(registry: DataFrame, zones: DataFrame) -> DataFrame:
     """Each keyed zone with the island number and island size it belongs to."""
     z = (zones.join(sorted_tables(registry).select("table_id"), "table_id", "left_semi")
               .filter(F.col("key_min").isNotNull() & F.col("key_max").isNotNull()))
-    w = _zone_order()
+    w = _zone_order("file_path", "row_group")
     running = F.max("key_max").over(w.rowsBetween(Window.unboundedPreceding, -1))
     numbered = (z.withColumn("_start", F.when(F.col("key_min") < running, 0).otherwise(1))
                  .withColumn("island_no", F.sum("_start").over(

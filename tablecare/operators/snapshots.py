@@ -29,13 +29,18 @@ def latest_rows(stats: DataFrame, as_of=DEFAULT_STATS_AS_OF) -> DataFrame:
     return scoped.join(latest, WORK_KEY + ["snapshot_at"], "left_semi")
 
 
+def distinct_latest_rows(stats: DataFrame, as_of=DEFAULT_STATS_AS_OF) -> DataFrame:
+    """``latest_rows`` with rows that are equal in every column of ``stats`` once."""
+    return latest_rows(stats, as_of).distinct()
+
+
 def latest_phys_snapshot(stats: DataFrame, as_of=DEFAULT_STATS_AS_OF) -> DataFrame:
     """Current statistics: rows of each work key's latest scan, exact duplicates once.
 
     NULL and NaN fragmentation are kept; rows collected late still count for
     the scan they belong to.
     """
-    return latest_rows(stats, as_of).select(*SNAPSHOT_COLUMNS).distinct()
+    return distinct_latest_rows(stats, as_of).select(*SNAPSHOT_COLUMNS)
 
 
 def scope_table(stats: DataFrame, db_info: DataFrame, db_objects: DataFrame,
@@ -47,7 +52,7 @@ def scope_table(stats: DataFrame, db_info: DataFrame, db_objects: DataFrame,
     on (database_id, object_id), so an object id reused in another database is
     not kept. An unknown name selects nothing.
     """
-    rows = latest_rows(stats, as_of)
+    rows = distinct_latest_rows(stats, as_of)
     if database_name is not None or schema_name is not None or object_name is not None:
         dbs = db_info.select("database_id", "database_name")
         if database_name is not None:
@@ -60,7 +65,7 @@ def scope_table(stats: DataFrame, db_info: DataFrame, db_objects: DataFrame,
         keys = objs.join(dbs.select("database_id"), "database_id", "left_semi").select(*OBJECT_KEY)
         rows = rows.join(keys, OBJECT_KEY, "left_semi")
     return rows.select(*WORK_KEY, "alloc_unit_type", "index_level", "avg_fragmentation_pct",
-                       "page_count", "snapshot_at").distinct()
+                       "page_count", "snapshot_at")
 
 
 def collect_snapshots(stats: DataFrame, db_info: DataFrame,

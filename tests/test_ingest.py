@@ -59,3 +59,14 @@ def test_merge_marks_missing_databases(spark, small_dir):
     assert sum(1 for r in rows.values() if not r.present) == 1
     again = ing.merge_catalog_snapshot(spark, snap, path)
     assert again.filter(~F.col("present")).count() == 0 and again.count() == full
+
+
+def test_late_rows_join_their_day(spark, small_dir):
+    """A late batch of a day that is stored already adds its rows and erases none."""
+    polls = open_fleet(spark, small_dir).db_files.where("used_pages IS NULL OR used_pages <= size_pages")
+    clean, quarantine = (work_path(spark, "test_late", unique=True) for _ in range(2))
+    late = F.pmod(F.xxhash64("database_id", "file_id", "polled_at"), F.lit(10)) == 0
+    ing.ingest_file_polls(spark, polls.where(~late), clean, quarantine)
+    both = ing.ingest_file_polls(spark, polls.where(late), clean, quarantine).count()
+    assert both == ing.clean_file_polls(polls)[0].count()
+    assert ing.ingest_file_polls(spark, polls.where(late), clean, quarantine).count() == both
