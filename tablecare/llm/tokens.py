@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tablecare.llm.arrow_text import text_function, utf8
 #: Bytes of distinct pieces encoded in one call.
 BATCH_BYTES = 1 << 16
 #: Distinct pieces remembered per worker before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Longer pieces are encoded each time, so that memory stays bounded.
 LONGEST_REMEMBERED = 64
 #: Punctuation that is a token run of its own after a letter. The apostrophe can
@@ -31,7 +31,7 @@ TRAILING = b".,;:!?*%&$#|"
 
 
 class PieceEncoder:
-    """Looks up ``measure`` of the encoding of each white-space separated piece."""
+    """Looks up ``measure`` of the token ids of each white-space separated piece."""
 
     def __init__(self, path: str, measure: Callable):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
@@ -41,9 +41,16 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.folds_case = '"Lowercase"' in self.tokenizer.to_str()[:20_000]
+        # Where the model alone gives a plain word the same ids, it saves the steps before it.
+        self.model = self.tokenizer.model
+        self.direct = all(self._by_model(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
+                          for w in ("the", "a", "international", "zqxv", "thingandthe"))
         self.measure = measure
         self.known: dict[bytes, object] = {}
 
+    def _by_model(self, word: str) -> list[int]:
+        return [token.id for token in self.model.tokenize(word)]
+
     def pieces(self, text: bytes) -> list[bytes]:
         # Lower case first lets more pieces coincide. A special token's name keeps
         # its case, and a combining mark may compose with only one case of a letter.
@@ -60,13 +67,17 @@ class PieceEncoder:
         wanted = list({part for both in parts.values() for part in both if part not in self.known})
         found: dict[bytes, object] = {}
         batch, size = [], 0
+        if self.direct:
+            plain = [part for part in wanted if part.isalpha() and part.islower()]  # bytes: a-z only
+            found.update((part, self.measure(self._by_model(part.decode()))) for part in plain)
+            wanted = [part for part in wanted if part not in found]
         for i, part in enumerate(wanted):
             batch.append(part)
             size += len(part)
             if size >= BATCH_BYTES or i == len(wanted) - 1:
                 encoded = self.tokenizer.encode_batch_fast(
                     [x.decode("utf-8", "replace") for x in batch], add_special_tokens=False)
-                found.update(zip(batch, map(self.measure, encoded)))
+                found.update((x, self.measure(e.ids)) for x, e in zip(batch, encoded))
                 batch, size = [], 0
         once: dict[bytes, object] = {}
         for part, value in found.items():
@@ -115,7 +126,7 @@ def length_encoder(path: str) -> PieceEncoder:
 @functools.lru_cache(maxsize=2)
 def id_encoder(path: str) -> PieceEncoder:
     """Measures are the ids as little-endian unsigned 32-bit integers."""
-    return PieceEncoder(path, lambda encoding: np.array(encoding.ids, "<u4").tobytes())
+    return PieceEncoder(path, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
 
 
 def token_count(text: Column | str, tokenizer_path: str) -> Column:
