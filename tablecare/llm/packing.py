@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrow_text import text_function, utf8
+from tablecare.llm.arrow_text import text_function
 from tablecare.llm.storage import saved
-from tablecare.llm.tokens import id_encoder
+from tablecare.llm.tokens import token_ids
 
 CAPACITY = 2048
 END_ID = 0
@@ -51,8 +51,8 @@ def token_pieces(text: Column, tokenizer_path: str, capacity: int = CAPACITY,
     @text_function("array<struct<piece: int, start: long, length: long, ids_crc32: long>>")
     def cut(column: pa.Array) -> pa.Array:
         out = []
-        for parts in id_encoder(tokenizer_path).lookup(utf8(column)):
-            ids = b"".join(parts) + end
+        for ids in token_ids(column, tokenizer_path):
+            ids += end
             out.append([{"piece": k, "start": i // 4, "length": len(ids[i:i + 4 * capacity]) // 4,
                          "ids_crc32": zlib.crc32(ids[i:i + 4 * capacity])}
                         for k, i in enumerate(range(0, len(ids), 4 * capacity))])

@@ -2,8 +2,8 @@
 
 Tokenizers of the ``tokenizers`` library that split on white space first give a
 text the concatenated tokens of its white-space separated pieces. So each text
-is cut there, also a very long one, and every distinct piece is encoded once
-per worker, in batches of about equal bytes. Repeated pieces cost one lookup.
+is cut there, also a very long one, and a distinct piece is encoded once
+per worker while it keeps coming back, in batches of about equal bytes.
 """
 
 from __future__ import annotations
@@ -11,17 +11,21 @@ from __future__ import annotations
 import functools
 import os
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecare.llm.arrow_text import text_function, utf8
+from tablecare.llm.arrow_text import text_function
 
 #: Bytes of distinct pieces encoded in one call.
 BATCH_BYTES = 1 << 16
-#: Distinct pieces remembered per worker before it starts afresh.
+#: Bytes of text whose pieces are looked up together.
+GROUP_BYTES = 1 << 21
+#: About as many distinct pieces are remembered per worker; those not met lately go first.
 REMEMBERED = 200_000
 #: Longer pieces are encoded each time, so that memory stays bounded.
 LONGEST_REMEMBERED = 64
@@ -46,49 +50,55 @@ class PieceEncoder:
         self.direct = all(self._by_model(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
                           for w in ("the", "a", "international", "zqxv", "thingandthe"))
         self.measure = measure
-        self.known: dict[bytes, object] = {}
+        # Two generations: pieces that keep coming back survive when the older one goes.
+        self.recent: dict[bytes, object] = {}
+        self.older: dict[bytes, object] = {}
 
     def _by_model(self, word: str) -> list[int]:
         return [token.id for token in self.model.tokenize(word)]
 
-    def pieces(self, text: bytes) -> list[bytes]:
-        # Lower case first lets more pieces coincide. A special token's name keeps
-        # its case, and a combining mark may compose with only one case of a letter.
-        if self.folds_case and not (b"<|" in text or b"\xcc" in text or b"\xcd" in text):
-            text = text.lower()
-        return text.split()
-
-    def learn(self, pieces: Iterable[bytes]) -> dict[bytes, object]:
-        """Encode the pieces not known yet; returns those too long to remember."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = {piece for piece in pieces if piece not in self.known}
-        parts = {piece: self._parts(piece) for piece in new}
-        wanted = list({part for both in parts.values() for part in both if part not in self.known})
-        found: dict[bytes, object] = {}
+    def pieces(self, texts: pa.Array) -> pa.ListArray:
+        """The white-space separated pieces of each text; a text's ends can give empty ones."""
+        if self.folds_case:
+            # Lower case first lets more pieces coincide. A special token's name keeps
+            # its case, and a combining mark may compose with only one case of a letter.
+            texts = pc.if_else(pc.match_substring_regex(texts, "<\\||[\u0300-\u036f]"), texts, pc.ascii_lower(texts))
+        return pc.ascii_split_whitespace(texts)
+
+    def measures(self, pieces: list[bytes]) -> dict[bytes, object]:
+        """The measure of each piece, encoding only those not remembered."""
+        recent, older = self.recent.get, self.older.get
+        values = {piece: recent(piece) or older(piece) for piece in pieces}
+        parts = {piece: self._parts(piece) for piece, value in values.items() if not value}
+        cores = {part for both in parts.values() for part in both}
+        found = {part: recent(part) or older(part) for part in cores}
+        found.update(self._encoded([part for part, value in found.items() if not value]))
+        values.update((piece, found[both[0]] if len(both) == 1 else found[both[0]] + found[both[1]])
+                      for piece, both in parts.items())
+        if len(self.recent) > REMEMBERED // 2:
+            self.recent, self.older = {}, self.recent
+        for new in (values, found):
+            self.recent.update(new if max(map(len, new), default=0) <= LONGEST_REMEMBERED else
+                               {piece: value for piece, value in new.items() if len(piece) <= LONGEST_REMEMBERED})
+        return values
+
+    def _encoded(self, parts: list[bytes]) -> Iterator[tuple[bytes, object]]:
         batch, size = [], 0
-        if self.direct:
-            plain = [part for part in wanted if part.isalpha() and part.islower()]  # bytes: a-z only
-            found.update((part, self.measure(self._by_model(part.decode()))) for part in plain)
-            wanted = [part for part in wanted if part not in found]
-        for i, part in enumerate(wanted):
+        for part in parts:
+            if self.direct and part.isalpha() and part.islower():  # bytes: a-z only
+                yield part, self.measure(self._by_model(part.decode()))
+                continue
             batch.append(part)
             size += len(part)
-            if size >= BATCH_BYTES or i == len(wanted) - 1:
-                encoded = self.tokenizer.encode_batch_fast(
-                    [x.decode("utf-8", "replace") for x in batch], add_special_tokens=False)
-                found.update((x, self.measure(e.ids)) for x, e in zip(batch, encoded))
+            if size >= BATCH_BYTES:
+                yield from self._encoded_batch(batch)
                 batch, size = [], 0
-        once: dict[bytes, object] = {}
-        for part, value in found.items():
-            (self.known if len(part) <= LONGEST_REMEMBERED else once)[part] = value
-        for piece, both in parts.items():
-            if len(both) == 2:
-                value = functools.reduce(
-                    lambda a, b: a + b,
-                    [self.known[x] if x in self.known else once[x] for x in both])
-                (self.known if len(piece) <= LONGEST_REMEMBERED else once)[piece] = value
-        return once
+        yield from self._encoded_batch(batch)
+
+    def _encoded_batch(self, batch: list[bytes]) -> Iterator[tuple[bytes, object]]:
+        encoded = self.tokenizer.encode_batch_fast([part.decode("utf-8", "replace") for part in batch],
+                                                   add_special_tokens=False)
+        return zip(batch, [self.measure(e.ids) for e in encoded])
 
     @staticmethod
     def _parts(piece: bytes) -> tuple[bytes, ...]:
@@ -98,24 +108,22 @@ class PieceEncoder:
             return core, piece[len(core):]
         return (piece,)
 
-    def lookup(self, texts: Iterable[bytes]) -> Iterator[list]:
-        """For each text, the measures of its pieces in order."""
-        group, size = [], 0
-        for text in texts:
-            group.append(self.pieces(text))
-            size += len(text)
-            if size >= 16 * BATCH_BYTES:
-                yield from self._measured(group)
-                group, size = [], 0
-        yield from self._measured(group)
-
-    def _measured(self, group: list[list[bytes]]) -> Iterator[list]:
-        once = self.learn({piece for pieces in group for piece in pieces})
-        for pieces in group:
-            if once:
-                yield [self.known[p] if p in self.known else once[p] for p in pieces]
-            else:
-                yield list(map(self.known.__getitem__, pieces))
+    def lookup(self, texts: pa.Array) -> Iterator[tuple[list, pa.Array, np.ndarray]]:
+        """For some texts at a time: measures, the position there of each piece's measure,
+        and where each text's pieces begin and end among those positions."""
+        texts = pc.fill_null(texts, "")
+        size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+        first = 0
+        while first < len(texts):
+            before = size[first - 1] if first else 0
+            end = max(first + 1, int(np.searchsorted(size, before + GROUP_BYTES)))
+            lists = self.pieces(texts.slice(first, end - first))
+            coded = lists.flatten().dictionary_encode()
+            distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
+            values = self.measures(distinct)
+            offsets = lists.offsets.to_numpy()
+            yield [values[piece] for piece in distinct], coded.indices, offsets - offsets[0]
+            first = end
 
 
 @functools.lru_cache(maxsize=2)
@@ -129,6 +137,16 @@ def id_encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
 
 
+def token_ids(texts: pa.Array, tokenizer_path: str) -> Iterator[bytes]:
+    """The ids of each text as little-endian unsigned 32-bit integers."""
+    for ids, positions, edges in id_encoder(tokenizer_path).lookup(texts):
+        joined = pa.array(ids, pa.large_binary()).take(positions)
+        starts = np.frombuffer(joined.buffers()[1], np.int64)[edges]
+        data = memoryview(joined.buffers()[2] or b"")
+        for start, end in zip(starts[:-1], starts[1:]):
+            yield bytes(data[start:end])
+
+
 def token_count(text: Column | str, tokenizer_path: str) -> Column:
     """The number of tokens of a text column, without added special tokens.
 
@@ -137,8 +155,11 @@ def token_count(text: Column | str, tokenizer_path: str) -> Column:
     """
     @text_function("long")
     def count(column: pa.Array) -> pa.Array:
-        lengths = length_encoder(tokenizer_path).lookup(utf8(column))
-        return pa.array([sum(values) for values in lengths], pa.int64())
+        counts = [np.zeros(0, np.int64)]
+        for lengths, positions, edges in length_encoder(tokenizer_path).lookup(column):
+            total = np.append(0, np.cumsum(np.array(lengths, np.int64)[positions.to_numpy()]))
+            counts.append(np.diff(total[edges]))
+        return pa.array(np.concatenate(counts))
 
     return count(text)
 

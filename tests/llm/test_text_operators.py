@@ -49,6 +49,19 @@ def by_id(df, key="doc_id"):
     return {r[key]: r for r in df.collect()}
 
 
+def test_token_ids_of_a_slice_in_small_groups(tokenizer_path, monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(tokens, "GROUP_BYTES", 16)
+    monkeypatch.setattr(tokens, "REMEMBERED", 4)
+    texts = ["Don't stop... 'tis", None, "", "  a\tb \n", "E\u0301t\u00c9 <|endoftext|> X", "a\x1fb \u2003 c.,", "word " * 50]
+    whole = Tokenizer.from_file(tokenizer_path)
+    got = tokens.token_ids(pa.array(["before", *texts, "after"]).slice(1, len(texts)), tokenizer_path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [
+        whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_token_counts_equal_the_library(docs, tokenizer_path):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(tokenizer_path)
