@@ -6,6 +6,10 @@ number of tokens. Projected gradient descent fits the rates so that these totals
 meet the targets in the least-squares sense, staying as near to one as that allows:
 each step sums one number per domain over all documents and moves every rate along
 its own probabilities, not below zero.
+
+Labels err now and then, so a classifier gives every text a few percent of each
+domain. Held-out labels tell where evidence for a domain begins; below that point
+its probability is zero, and a rare domain can be told from the errors.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ SHRINKAGE = 1e-5
 #: A telling word's least chi-squared value, and its least share of a domain's documents.
 MIN_CHI_SQUARED = 20.0
 MIN_SHARE = 0.08
+#: Log-likelihood that a cut through the held-out labels must gain to count as evidence.
+MIN_GAIN = 10.0
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 _UPPER, _SYMBOLS = bytes(range(65, 91)), b"#*$%&|<>!"
 
@@ -54,10 +60,17 @@ class DomainClassifier:
 
     domains: list[str]
     weights: np.ndarray  # one row per bucket, the last for the constant
+    cuts: np.ndarray  # where evidence for each domain begins
+    errors: np.ndarray  # how often labels name each domain without evidence
+    main: int  # the most common domain, which has all documents without evidence
 
     def posteriors(self, texts: list[bytes]) -> np.ndarray:
         scores = np.array([self.weights[features(t)].sum(axis=0) for t in texts]).reshape(len(texts), -1)
-        return _softmax(scores + self.weights[-1])
+        raw = _softmax(scores + self.weights[-1])
+        out = np.where(raw > self.cuts, (raw - self.errors) / np.maximum(1 - self.errors, 1e-9), 0).clip(0, 1)
+        out[:, self.main] = 0
+        out[:, self.main] = (1 - out.sum(axis=1)).clip(0, 1)
+        return out
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -75,32 +88,70 @@ def fit_classifier(labelled: DataFrame, text: str = "text", domain: str = "domai
     def numbers(column: pa.Array) -> pa.Array:
         return pa.array([features(t).tolist() for t in utf8(column)], pa.list_(pa.int32()))
 
-    rows = labelled.select(F.col(domain), numbers(F.col(text))).collect()
+    rows = sorted(labelled.select(F.col(domain), numbers(F.col(text))).collect())
     if not rows:
-        return DomainClassifier(["all"], np.zeros((BUCKETS + 1, 1)))
+        return DomainClassifier(["all"], np.zeros((BUCKETS + 1, 1)), np.ones(1), np.zeros(1), 0)
     domains = sorted({r[0] for r in rows})
-    flat = np.concatenate([np.array(r[1]) for r in rows])
-    owner = np.repeat(np.arange(len(rows)), [len(r[1]) for r in rows])
     truth = np.array([[r[0] == d for d in domains] for r in rows], float)
+    found = [np.array(r[1]) for r in rows]
+    # Each half is judged by what the other half teaches.
+    held_out = np.zeros_like(truth)
+    for half in (0, 1):
+        weights = _fit_weights(found[1 - half::2], truth[1 - half::2])
+        if weights is not None:
+            held_out[half::2] = _softmax(np.array([weights[f].sum(axis=0) for f in found[half::2]]).reshape(
+                -1, len(domains)) + weights[-1])
+    cuts, errors = np.transpose([evidence(held_out[:, k], truth[:, k]) for k in range(len(domains))])
+    return DomainClassifier(domains, _fit_weights(found, truth), cuts, errors, int(truth.sum(axis=0).argmax()))
+
+
+def evidence(scores: np.ndarray, named: np.ndarray) -> tuple[float, float]:
+    """The score that best parts texts that labels name from others, and the share named below it.
+
+    If no score parts them beyond chance, there is no evidence: the cut is 1.
+    """
+    order = np.argsort(scores, kind="stable")
+    scores, named = scores[order], named[order]
+    n, below = np.arange(1, len(named)), np.cumsum(named)[:-1]
+    above, rest = named.sum() - below, len(named) - n
+
+    def likelihood(hits, size):
+        share = np.clip(hits / size, 1e-9, 1 - 1e-9)
+        return hits * np.log(share) + (size - hits) * np.log(1 - share)
+
+    gain = likelihood(below, n) + likelihood(above, rest) - likelihood(named.sum(), len(named))
+    gain[(scores[1:] <= scores[:-1]) | (above / rest <= below / n)] = 0
+    if not len(gain) or gain.max() < MIN_GAIN:
+        return 1.0, 0.0
+    at = int(gain.argmax())
+    return (scores[at] + scores[at + 1]) / 2, below[at] / n[at]
+
+
+def _fit_weights(found: list[np.ndarray], truth: np.ndarray) -> np.ndarray | None:
+    """A weight per bucket and domain from the buckets of each text; None without texts."""
+    if not found:
+        return None
+    flat, owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
+    domains = range(truth.shape[1])
     # Only words that tell a domain apart beyond chance (chi-squared) may carry weight;
     # most words of a small table occur in one domain by accident, or in copies of one text.
-    holds = np.stack([np.bincount(flat, truth[owner, k], BUCKETS) for k in range(len(domains))], axis=1)
+    holds = np.stack([np.bincount(flat, truth[owner, k], BUCKETS) for k in domains], axis=1)
     size, rows_with = truth.sum(axis=0), holds.sum(axis=1, keepdims=True)
-    expected = rows_with * size / len(rows)
-    spread = expected * (1 - size / len(rows)) * (1 - rows_with / len(rows)) + 1e-9
+    expected = rows_with * size / len(found)
+    spread = expected * (1 - size / len(found)) * (1 - rows_with / len(found)) + 1e-9
     telling = (((holds - expected) ** 2 / spread > MIN_CHI_SQUARED) & (holds >= MIN_SHARE * size)).any(axis=1)
     column, use = np.cumsum(telling) - 1, telling[flat]
-    x = np.zeros((len(rows), telling.sum() + 1))
+    x = np.zeros((len(found), telling.sum() + 1))
     x[:, -1] = 1
     x[owner[use], column[flat[use]]] = 1
     fitted, square = np.zeros((x.shape[1], len(domains))), np.full((x.shape[1], len(domains)), 1e-6)
     for _ in range(STEPS):  # gradient steps scaled per weight, so that rare telling words count
-        step = x.T @ (_softmax(x @ fitted) - truth) / len(rows) + SHRINKAGE * fitted
+        step = x.T @ (_softmax(x @ fitted) - truth) / len(found) + SHRINKAGE * fitted
         square += step ** 2
         fitted -= 0.5 * step / np.sqrt(square)
     weights = np.zeros((BUCKETS + 1, len(domains)))
     weights[:-1][telling], weights[-1] = fitted[:-1], fitted[-1]
-    return DomainClassifier(domains, weights)
+    return weights
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
@@ -173,6 +224,19 @@ def rate_column(move: list[float]) -> Column:
     return F.greatest(F.lit(0.0), along)
 
 
+def _fitted_rate(weighted: DataFrame, wanted: list[float]) -> Column:
+    """The rate of each document, from its posterior.
+
+    Documents that most likely belong to a domain of weight 0 are not used, however
+    rare they are; the fit balances the others.
+    """
+    if not any(wanted):
+        return F.lit(1.0)
+    at = F.array_position("posterior", F.array_max("posterior")).cast("int")
+    usable = F.element_at(F.array(*[F.lit(w > 0) for w in wanted]), at)
+    return F.when(usable, rate_column(fit_rates(weighted.where(usable), wanted))).otherwise(0.0)
+
+
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``domain`` (the likeliest), ``posterior``, ``tokens`` and ``rate``.
@@ -185,10 +249,9 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     names = F.array(*[F.lit(d) for d in classifier.domains])
     weighted = saved(docs.select(F.col(doc_id).alias("doc_id"),
                                  domain_posteriors(classifier, F.col(text)).alias("d")).select("doc_id", "d.*"))
-    wanted = [targets.get(d, 0.0) for d in classifier.domains]
-    move = fit_rates(weighted, wanted)
+    rate = _fitted_rate(weighted, [targets.get(d, 0.0) for d in classifier.domains])
     likeliest = F.element_at(names, F.array_position("posterior", F.array_max("posterior")).cast("int"))
-    return weighted.select("doc_id", likeliest.alias("domain"), "tokens", rate_column(move).alias("rate"),
+    return weighted.select("doc_id", likeliest.alias("domain"), "tokens", rate.alias("rate"),
                            F.map_from_arrays(names, F.col("posterior")).alias("posterior"))
 
 
@@ -200,8 +263,8 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     """
     classifier = fit_classifier(training_rows(docs, labels, doc_id, text))
     posteriors = domain_posteriors(classifier, F.col(text))
-    move = fit_rates(saved(docs.select(posteriors.alias("d")).select("d.*")),
-                     [targets.get(d, 0.0) for d in classifier.domains])
-    copies = F.floor(rate_column(move) + 0.5).cast("int")
+    rate = _fitted_rate(saved(docs.select(posteriors.alias("d")).select("d.*")),
+                        [targets.get(d, 0.0) for d in classifier.domains])
+    copies = F.floor(rate + 0.5).cast("int")
     return (docs.select(F.struct("*").alias("doc"), posteriors.alias("d")).select("doc", "d.posterior")
             .select("doc", F.explode(F.array_repeat(F.lit(True), copies)).alias("copy")).select("doc.*"))

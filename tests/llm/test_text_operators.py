@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tablecare.llm import (chat, components, graph_index, main_text, mixing, packing, quality, repeats,
+from tablecare.llm import (chat, components, graph_index, jobs, main_text, mixing, packing, quality, repeats,
                            simhash, surrogates, tokens)
 
 RNG = random.Random(7)
@@ -269,6 +269,16 @@ def test_mixing_meets_targets(spark):
     assert mixing.mix_documents(docs, labels, {"good": 1.0}).where("doc_id % 5 = 0").count() == 0
 
 
+def test_rare_toxic_documents_go_and_clean_ones_keep_their_rate(spark):
+    """Texts and labels are made up for the test; some labels are wrong on purpose."""
+    docs = spark.createDataFrame([(i, prose(80) + (" rotten vile" if i % 50 == 0 else "")) for i in range(2000)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 50 == 0 or i % 60 == 7)) for i in range(1500)],
+                                   "doc_id long, quality int, toxic int")
+    for r in mixing.mixing_rates(docs, labels, jobs.TARGETS).collect():
+        assert r["rate"] == 0 if r["doc_id"] % 50 == 0 else abs(r["rate"] - 1) < 0.05
+
+
 def test_empty_tables(spark, docs, tokenizer_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
