@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecare.llm.arrow_text import text_function, utf8
+from tablecare.llm.simhash import simhash
 from tablecare.llm.storage import saved
 
 #: At most so many labelled documents train the classifier, a fixed pseudo-random choice.
@@ -30,9 +31,10 @@ TRAINING_DOCS = 6000
 BUCKETS = 1 << 15
 STEPS = 200
 SHRINKAGE = 1e-5
-#: A telling word's least chi-squared value, and its least share of a domain's documents.
-MIN_CHI_SQUARED = 20.0
-MIN_SHARE = 0.08
+#: A telling word's least chi-squared value: chance exceeds it for one bucket in a million.
+MIN_CHI_SQUARED = 24.0
+#: Texts whose fingerprints differ in so many bits at most are copies of one text.
+COPY_BITS = 3
 #: Log-likelihood that a cut through the held-out labels must gain to count as evidence.
 MIN_GAIN = 10.0
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -88,7 +90,7 @@ def fit_classifier(labelled: DataFrame, text: str = "text", domain: str = "domai
     def numbers(column: pa.Array) -> pa.Array:
         return pa.array([features(t).tolist() for t in utf8(column)], pa.list_(pa.int32()))
 
-    rows = sorted(labelled.select(F.col(domain), numbers(F.col(text))).collect())
+    rows = _without_copies(labelled.select(F.col(domain), numbers(F.col(text)), simhash(F.col(text))).collect())
     if not rows:
         return DomainClassifier(["all"], np.zeros((BUCKETS + 1, 1)), np.ones(1), np.zeros(1), 0)
     domains = sorted({r[0] for r in rows})
@@ -105,6 +107,16 @@ def fit_classifier(labelled: DataFrame, text: str = "text", domain: str = "domai
     return DomainClassifier(domains, _fit_weights(found, truth), cuts, errors, int(truth.sum(axis=0).argmax()))
 
 
+def _without_copies(rows: list) -> list:
+    """The rows in a fixed order, without near copies of earlier ones.
+
+    Words that only the copies of one text share would seem to tell its domain.
+    """
+    rows = sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+    prints = np.array([r[2] for r in rows], np.int64).view(np.uint64)
+    return [r for i, r in enumerate(rows) if not (np.bitwise_count(prints[:i] ^ prints[i]) <= COPY_BITS).any()]
+
+
 def evidence(scores: np.ndarray, named: np.ndarray) -> tuple[float, float]:
     """The score that best parts texts that labels name from others, and the share named below it.
 
@@ -133,13 +145,17 @@ def _fit_weights(found: list[np.ndarray], truth: np.ndarray) -> np.ndarray | Non
         return None
     flat, owner = np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found])
     domains = range(truth.shape[1])
-    # Only words that tell a domain apart beyond chance (chi-squared) may carry weight;
-    # most words of a small table occur in one domain by accident, or in copies of one text.
+    # Only words that tell a domain apart beyond chance may carry weight; most words of
+    # a small table occur in one domain by accident. The likelihood form of chi-squared
+    # holds for rare words too.
     holds = np.stack([np.bincount(flat, truth[owner, k], BUCKETS) for k in domains], axis=1)
-    size, rows_with = truth.sum(axis=0), holds.sum(axis=1, keepdims=True)
-    expected = rows_with * size / len(found)
-    spread = expected * (1 - size / len(found)) * (1 - rows_with / len(found)) + 1e-9
-    telling = (((holds - expected) ** 2 / spread > MIN_CHI_SQUARED) & (holds >= MIN_SHARE * size)).any(axis=1)
+    share, rows_with = truth.mean(axis=0), np.maximum(holds.sum(axis=1, keepdims=True), 1)
+
+    def part(seen, expected):
+        return seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+
+    chi_squared = 2 * (part(holds, rows_with * share) + part(rows_with - holds, rows_with * (1 - share)))
+    telling = (chi_squared > MIN_CHI_SQUARED).any(axis=1) & (holds.sum(axis=1) > 0)
     column, use = np.cumsum(telling) - 1, telling[flat]
     x = np.zeros((len(found), telling.sum() + 1))
     x[:, -1] = 1

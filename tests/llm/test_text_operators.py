@@ -279,6 +279,15 @@ def test_rare_toxic_documents_go_and_clean_ones_keep_their_rate(spark):
         assert r["rate"] == 0 if r["doc_id"] % 50 == 0 else abs(r["rate"] - 1) < 0.05
 
 
+def test_mixing_learns_a_wide_vocabulary(spark):
+    """Insults are made up for the test; each stands in one of thirty toxic texts."""
+    docs = spark.createDataFrame([(i, prose(80) + (f" vile{'abcdef'[i // 5 % 6]}{'vwxyz'[i // 30 % 5]}" if i % 5 == 0 else ""))
+                                  for i in range(2400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(1800)], "doc_id long, quality int, toxic int")
+    got = mixing.mixing_rates(docs, labels, jobs.TARGETS).where("doc_id >= 1800").collect()
+    assert np.mean([(r["rate"] == 0) == (r["doc_id"] % 5 == 0) for r in got]) > 0.97
+
+
 def test_empty_tables(spark, docs, tokenizer_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
