@@ -37,6 +37,8 @@ MIN_CHI_SQUARED = 24.0
 COPY_BITS = 3
 #: Log-likelihood that a cut through the held-out labels must gain to count as evidence.
 MIN_GAIN = 10.0
+#: Rates that differ less from one give one copy; no text is dropped or repeated for so little.
+NEAR_ONE = 0.02
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 _UPPER, _SYMBOLS = bytes(range(65, 91)), b"#*$%&|<>!"
 
@@ -273,14 +275,16 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` repeated as often as their rates say, rounded to whole copies.
+    """``docs`` repeated as often as their rates say. All columns stay as they are.
 
-    A document of rate below one half goes. All columns stay as they are.
+    A rate between two whole numbers becomes one of them by a hash of id and text, so
+    that the expected number of copies equals the rate and domains keep their totals.
     """
     classifier = fit_classifier(training_rows(docs, labels, doc_id, text))
     posteriors = domain_posteriors(classifier, F.col(text))
     rate = _fitted_rate(saved(docs.select(posteriors.alias("d")).select("d.*")),
                         [targets.get(d, 0.0) for d in classifier.domains])
-    copies = F.floor(rate + 0.5).cast("int")
+    chance = F.pmod(F.xxhash64(F.lit("copies"), F.col("doc")[doc_id], F.col("doc")[text]), F.lit(1 << 20)) / (1 << 20)
+    copies = F.when(F.abs(rate - 1) < NEAR_ONE, 1).otherwise(F.floor(rate + chance).cast("int"))
     return (docs.select(F.struct("*").alias("doc"), posteriors.alias("d")).select("doc", "d.posterior")
             .select("doc", F.explode(F.array_repeat(F.lit(True), copies)).alias("copy")).select("doc.*"))

@@ -288,6 +288,15 @@ def test_mixing_learns_a_wide_vocabulary(spark):
     assert np.mean([(r["rate"] == 0) == (r["doc_id"] % 5 == 0) for r in got]) > 0.97
 
 
+def test_written_mix_meets_targets(spark):
+    """Labels are made up for the test; good texts keep their tokens, poor ones need a rate of about 0.4."""
+    docs = spark.createDataFrame([(i, prose(80) + (" dull" if i % 2 else "")) for i in range(2000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2, 0) for i in range(600)], "doc_id long, quality int, toxic int")
+    written = mixing.mix_documents(docs, labels, {"good": 0.7, "poor": 0.3})
+    poor = written.where("doc_id % 2 = 1").count() / written.count()
+    assert abs(poor - 0.3) < 0.03
+
+
 def test_empty_tables(spark, docs, tokenizer_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
