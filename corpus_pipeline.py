@@ -25,7 +25,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Use each document as often as the target weights of the domains ask."""
-    return mixing.mix_documents(docs, jobs.read(spark, data_dir, "labels"), jobs.TARGETS)
+    return mixing.mix_documents(docs, jobs.read(spark, data_dir, "labels"), jobs.TARGETS,
+                                tokenizer_path=jobs.tokenizer())
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use every document so that domains meet their target weights."""
-    return mixing.mixing_rates(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), TARGETS)
+    return mixing.mixing_rates(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), TARGETS,
+                               tokenizer_path=tokenizer())
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

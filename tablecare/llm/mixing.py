@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tablecare.llm.arrow_text import text_function, utf8
 from tablecare.llm.simhash import simhash
 from tablecare.llm.storage import saved
+from tablecare.llm.tokens import token_count
 
 #: At most so many labelled documents train the classifier, a fixed pseudo-random choice.
 TRAINING_DOCS = 6000
@@ -188,18 +189,19 @@ def training_rows(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
 
 
 def domain_posteriors(classifier: DomainClassifier, text: Column) -> Column:
-    """The probability of each of the classifier's domains, as an array, and the words."""
-    @text_function("posterior array<double>, tokens long")
+    """The probability of each of the classifier's domains, as an array."""
+    @text_function("array<double>")
     def posteriors(column: pa.Array) -> pa.Array:
-        texts = list(utf8(column))
-        values = classifier.posteriors(texts).tolist()
-        return pa.StructArray.from_arrays(
-            [pa.array(values, pa.list_(pa.float64())), pa.array([len(t.split()) for t in texts], pa.int64())],
-            ["posterior", "tokens"])
+        return pa.array(classifier.posteriors(list(utf8(column))).tolist(), pa.list_(pa.float64()))
 
     return posteriors(text)
 
 
+def text_size(text: Column, tokenizer_path: str | None) -> Column:
+    """Tokens of a text, or its bytes without a tokenizer: words are no measure in scripts without spaces."""
+    return token_count(text, tokenizer_path) if tokenizer_path else F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+
+
 def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 20,
               stiffness: float = 0.02, tolerance: float = 1e-3) -> list[float]:
     """The move along the posteriors that gives each document its rate.
@@ -256,17 +258,18 @@ def _fitted_rate(weighted: DataFrame, wanted: list[float]) -> Column:
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
-                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                 doc_id: str = "doc_id", text: str = "text", tokenizer_path: str | None = None) -> DataFrame:
     """``docs`` with ``domain`` (the likeliest), ``posterior``, ``tokens`` and ``rate``.
 
-    Tokens are white-space words. ``posterior`` maps each domain to its probability.
+    Tokens are those of the tokenizer, or bytes without one. ``posterior`` maps each domain to its probability.
     Domains missing from ``targets`` get weight 0. NULL and empty texts have no tokens
     and follow their posterior. Repeated rows are weighted one by one.
     """
     classifier = fit_classifier(training_rows(docs, labels, doc_id, text))
     names = F.array(*[F.lit(d) for d in classifier.domains])
     weighted = saved(docs.select(F.col(doc_id).alias("doc_id"),
-                                 domain_posteriors(classifier, F.col(text)).alias("d")).select("doc_id", "d.*"))
+                                 domain_posteriors(classifier, F.col(text)).alias("posterior"),
+                                 text_size(F.col(text), tokenizer_path).alias("tokens")))
     rate = _fitted_rate(weighted, [targets.get(d, 0.0) for d in classifier.domains])
     likeliest = F.element_at(names, F.array_position("posterior", F.array_max("posterior")).cast("int"))
     return weighted.select("doc_id", likeliest.alias("domain"), "tokens", rate.alias("rate"),
@@ -274,7 +277,7 @@ def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
-                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+                  doc_id: str = "doc_id", text: str = "text", tokenizer_path: str | None = None) -> DataFrame:
     """``docs`` repeated as often as their rates say. All columns stay as they are.
 
     A rate between two whole numbers becomes one of them by a hash of id and text, so
@@ -282,9 +285,10 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     """
     classifier = fit_classifier(training_rows(docs, labels, doc_id, text))
     posteriors = domain_posteriors(classifier, F.col(text))
-    rate = _fitted_rate(saved(docs.select(posteriors.alias("d")).select("d.*")),
+    rate = _fitted_rate(saved(docs.select(posteriors.alias("posterior"),
+                                          text_size(F.col(text), tokenizer_path).alias("tokens"))),
                         [targets.get(d, 0.0) for d in classifier.domains])
     chance = F.pmod(F.xxhash64(F.lit("copies"), F.col("doc")[doc_id], F.col("doc")[text]), F.lit(1 << 20)) / (1 << 20)
     copies = F.when(F.abs(rate - 1) < NEAR_ONE, 1).otherwise(F.floor(rate + chance).cast("int"))
-    return (docs.select(F.struct("*").alias("doc"), posteriors.alias("d")).select("doc", "d.posterior")
+    return (docs.select(F.struct("*").alias("doc"), posteriors.alias("posterior"))
             .select("doc", F.explode(F.array_repeat(F.lit(True), copies)).alias("copy")).select("doc.*"))

@@ -297,6 +297,14 @@ def test_written_mix_meets_targets(spark):
     assert abs(poor - 0.3) < 0.03
 
 
+def test_mixing_counts_tokens_of_scripts_without_spaces(docs, tokenizer_path):
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    got = by_id(mixing.mixing_rates(docs, labels, {"good": 1.0}, tokenizer_path=tokenizer_path))
+    want = by_id(tokens.with_token_counts(docs, tokenizer_path))
+    assert {i: r["tokens"] for i, r in got.items()} == {i: r["n_tokens"] for i, r in want.items()}
+    assert got[13]["tokens"] > 30
+
+
 def test_empty_tables(spark, docs, tokenizer_path):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
