@@ -3,14 +3,15 @@
 Each run of text has the path of its open elements. For every path of a page, the
 mean text length and the mean punctuation of its runs are smoothed over the paths
 next to it and fused into one ratio: prose paths score high, menus and captions
-low. Paths above a threshold name the content; the smallest element that holds
-nearly all of it is the article, and its other blocks (headings, short
-paragraphs) belong to it. Elements that are never article text by their tag or
-by a word of their class, id or role are left out from the start.
+low. An article or main element is the article as a whole. Elsewhere it is the
+smallest element that holds every block on a path above a threshold, every heading
+and every sentence; its other blocks belong to it. Elements that are never article
+text by their tag or by a word of their class, id or role are left out before.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from html import unescape
 
@@ -47,8 +48,8 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
-#: Share of the selected text that the article element must hold.
-COVER = 0.9
+_SENTENCE = re.compile(r"[.!?…][\"'”’»)]*(?:\s|$)|[。！？]")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
 class Block:
@@ -155,28 +156,26 @@ def main_text(html: str) -> str:
         return ""
     blocks, texts = map(list, zip(*both))
     articles = [i for i, b in enumerate(blocks) if "article" in b.path or "main" in b.path]
-    if articles and len(articles) < len(blocks):
+    if articles:
         blocks, texts = [blocks[i] for i in articles], [texts[i] for i in articles]
-    ratios = path_ratios(blocks, texts)
-    values = np.array(list(ratios.values()))
-    threshold = min(values.max(), values.std())
-    chosen = [i for i, b in enumerate(blocks) if ratios[b.path] >= threshold]
-    held: dict[int, int] = {}
-    total = 0
-    for i in chosen:
-        total += len(texts[i])
-        for n in blocks[i].around:
-            held[n] = held.get(n, 0) + len(texts[i])
-    holders = [n for n, size in held.items() if size >= COVER * total]
-    # The innermost such element; a single paragraph stands for the element around it.
-    root = max(holders, default=0)
-    for b in blocks:
-        if b.around and b.around[-1] == root and len(b.around) > 1 and b.path[-1] not in (
-                "article", "main", "section", "div", "td", "body"):
-            root = b.around[-2]
-            break
-    return "\n".join(t for b, t in zip(blocks, texts)
-                     if (not root or root in b.around) and not _link_list(b, t))
+    else:
+        ratios = path_ratios(blocks, texts)
+        values = np.array(list(ratios.values()))
+        threshold = min(values.max(), values.std())
+        content = [b.around for b, t in zip(blocks, texts) if ratios[b.path] >= threshold or _prose(b, t)]
+        # The elements around all content; a single paragraph stands for the element around it.
+        shared = os.path.commonprefix(content)
+        if len(content) == 1 and len(shared) > 1:
+            shared = shared[:-1]
+        both = [(b, t) for b, t in zip(blocks, texts) if b.around[:len(shared)] == shared]
+        blocks, texts = map(list, zip(*both))
+    return "\n".join(t for b, t in zip(blocks, texts) if not _link_list(b, t))
+
+
+def _prose(block: Block, text: str) -> bool:
+    """A heading or a sentence that is not mostly links."""
+    return block.linked < 0.5 * len(text) and (
+        not _HEADINGS.isdisjoint(block.path) or bool(_SENTENCE.search(text)))
 
 
 def _link_list(block: Block, text: str) -> bool:

@@ -230,6 +230,14 @@ def test_main_text_of_pages(spark):
     assert [got[i]["text"] for i in range(7)] == [want, want, "", "", "", "Only this.", want]
 
 
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_main_text_keeps_what_stands_beside_the_longest_part(holder):
+    long = "A long sentence, with commas, that goes on. " * 40
+    page = (f"<body><nav>Menu</nav><{holder}><h1>Title</h1><p>The lead.</p><section><p>Short one.</p></section>"
+            f"<div class='body'><blockquote><p>{long}</p><p>{long}</p></blockquote></div></{holder}></body>")
+    assert main_text.main_text(page).split("\n") == ["Title", "The lead.", "Short one.", long.strip(), long.strip()]
+
+
 def made_up_turns(n: int) -> list[tuple]:
     """Chats made up for the test: short questions, long answers."""
     out = []
