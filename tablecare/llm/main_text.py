@@ -6,7 +6,8 @@ next to it and fused into one ratio: prose paths score high, menus and captions
 low. An article or main element is the article as a whole. Elsewhere it is the
 smallest element that holds every block on a path above a threshold, every heading
 and every sentence; its other blocks belong to it. Elements that are never article
-text by their tag or by a word of their class, id or role are left out before.
+text by their tag or by a word of their class, id or role are left out before,
+unless the article itself stands in them: layout wrappers have such names too.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ SKIPPED_NAMES = re.compile(
     r"newsletter|subscribe|signup|login|comments?|commentlist|disqus|replies|reply|respond|sidebar|widget\w*|menu\w*|"
     r"nav\w*|breadcrumbs?|pagination|pager|footer|header|masthead|social|share|sharing|related|recommended|tags|search|"
     r"toolbar|skip|copyright|legal|disclaimer|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+#: Comments can outweigh an article, so their size does not make them one.
+_COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand in a line of text; all others begin and end a block.
 INLINE = frozenset("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp
@@ -46,6 +49,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*(?:>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|$)"
     r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)", re.S | re.I)
+_HEADER = re.compile(r"\b(?:header|masthead)\b", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 _SENTENCE = re.compile(r"[.!?…][\"'”’»)]*(?:\s|$)|[。！？]")
@@ -64,6 +68,7 @@ class Block:
 def blocks_of(html: str) -> list[Block]:
     """The page's text blocks outside skipped elements, in page order."""
     out: list[Block] = []
+    named: dict[int, str] = {}  # block elements with a name that marks other text
     stack: list[tuple[str, int, bool]] = []  # tag, element number, skipped
     number, current, at = 0, None, 0
 
@@ -116,17 +121,60 @@ def blocks_of(html: str) -> list[Block]:
         if tag == "body":  # an unclosed head ends here
             stack = [s for s in stack if s[0] == "html"]
         names = " ".join(x.strip("\"'") for x in _NAMES.findall(attributes)) if attributes else ""
-        skipped = (bool(stack) and stack[-1][2]) or (tag in SKIPPED and not _article_header(tag, stack)) or (
-            tag not in ("html", "body", "main", "article") and bool(names) and bool(SKIPPED_NAMES.search(names)))
+        title = _article_header(tag, stack)
+        skipped = (bool(stack) and stack[-1][2]) or (tag in SKIPPED and not title)
         number += 1
+        if names and not skipped and not title and tag not in ("html", "body", "main", "article"):
+            if "header" in names.lower() and _in_article(stack):
+                names = _HEADER.sub("", names)
+            if SKIPPED_NAMES.search(names):
+                if tag in INLINE:
+                    skipped = True
+                else:
+                    named[number] = names
         stack.append((tag, number, skipped))
     text(html[at:])
+    if named:
+        skip = named.keys() - _wrappers(out, named)
+        out = [b for b in out if skip.isdisjoint(b.around)]
     return out
 
 
+def _wrappers(blocks: list[Block], named: dict[int, str]) -> set[int]:
+    """The named elements around the page's largest article or main element.
+
+    On pages without one, those that hold most of the text outside links. Articles in
+    comments, and teasers next to a longer text, don't count.
+    """
+    articles: dict[int, int] = {}
+    held: dict[int, int] = {}
+    around: dict[int, tuple] = {}
+    total = free = 0
+    for b in blocks:
+        size = max(0, sum(map(len, b.parts)) - b.linked)
+        total += size
+        free += size if named.keys().isdisjoint(b.around) else 0
+        for i, (tag, n) in enumerate(zip(b.path, b.around)):
+            if tag in ("article", "main"):
+                articles[n] = articles.get(n, 0) + size
+                around[n] = b.around[:i]
+            elif n in named:
+                held[n] = held.get(n, 0) + size
+                if _COMMENTS.search(named[n]):
+                    break
+    largest = max(articles, key=articles.get, default=0)
+    if largest and (named.keys().isdisjoint(around[largest]) or articles[largest] >= free):
+        return set(around[largest])
+    return {n for n, size in held.items() if 2 * size > total and not _COMMENTS.search(named[n])}
+
+
+def _in_article(stack: list) -> bool:
+    return any(t in ("article", "main") for t, _, _ in stack)
+
+
 def _article_header(tag: str, stack: list) -> bool:
     """A header inside an article holds its title."""
-    return tag == "header" and any(t in ("article", "main") for t, _, _ in stack)
+    return tag == "header" and _in_article(stack)
 
 
 def path_ratios(blocks: list[Block], texts: list[str]) -> dict[tuple, float]:

@@ -238,6 +238,19 @@ def test_main_text_keeps_what_stands_beside_the_longest_part(holder):
     assert main_text.main_text(page).split("\n") == ["Title", "The lead.", "Short one.", long.strip(), long.strip()]
 
 
+def test_main_text_of_wrapped_pages():
+    prose_part = "<p>First sentence, quite long.</p><p>Second sentence, longer still.</p>"
+    want = ["Title", "First sentence, quite long.", "Second sentence, longer still."]
+    aside = "<div class='sidebar'><p>Read this, too.</p></div>"
+    comments = "<div id='comments'><article><p>I agree.</p></article></div>"
+    for page in (f"<div class='page has-sidebar'><article><header class='entry-header'><h1>Title</h1></header>{prose_part}"
+                 f"</article>{aside}{comments}</div>",
+                 f"<div class='content-sidebar-wrap'><div><h1>Title</h1>{prose_part}</div>{aside}</div>",
+                 f"<div><h1>Title</h1>{prose_part}</div><div class='related'><article><p>Other.</p></article></div>{comments}",
+                 f"<article><div class='entry-header'><h1>Title</h1></div>{prose_part}{aside}</article>{comments}"):
+        assert main_text.main_text(f"<body>{page}</body>").split("\n") == want
+
+
 def made_up_turns(n: int) -> list[tuple]:
     """Chats made up for the test: short questions, long answers."""
     out = []
