@@ -32,6 +32,8 @@ _NAME = r"\p{Lu}[\p{L}'’-]{1,30}+"
 TITLE = r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Г-жа|Г-н)\.?\s"
 SECRET_NAME = (r"(?:[Tt]oken|TOKEN|[Ss]ecret|SECRET|[Pp]assword|PASSWORD|[Pp]asswd|[Aa]pi[_-]?[Kk]ey|API[_-]?KEY)"
                r"\s{0,3}[=:]\s{0,3}[\"']?")
+#: Known given names and a surname, without a title.
+FULL_NAME = rf"(?:(?:{'|'.join(' '.join(GIVEN_NAMES.values()).split())}) ){{1,3}}{_NAME}"
 #: Patterns in order of precedence. All begin where a word or number begins, and
 #: repetition is bounded or possessive, so long texts are read in one pass.
 PATTERNS = {
@@ -44,7 +46,7 @@ PATTERNS = {
     "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
              r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
-    "person": rf"{TITLE}{_NAME}(?: {_NAME}){{0,2}}",
+    "person": rf"{TITLE}{_NAME}(?: {_NAME}){{0,2}}|{FULL_NAME}",
 }
 ANY_ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 
@@ -123,7 +125,7 @@ def _moved_person(key: str, entity: Column) -> Column:
 
 def entity_type(entity: Column) -> Column:
     """The type of a text that ``ANY_ENTITY`` found."""
-    kind = F.when(entity.rlike("^" + TITLE), "person").when(entity.rlike("^" + SECRET_NAME), "secret")
+    kind = F.when(entity.rlike(f"^(?:{TITLE}|{FULL_NAME}$)"), "person").when(entity.rlike("^" + SECRET_NAME), "secret")
     for name in ("email", "ip", "iban", "national_id", "card", "phone"):
         kind = kind.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name)
     return kind.otherwise("secret")
@@ -144,6 +146,19 @@ def surrogate(found: Column, key: str) -> Column:
     return F.concat(cue, new)
 
 
+def _bare(name: Column) -> Column:
+    return F.regexp_replace(name, "['’](?:s)?$", "")
+
+
+def _later_mentions(text: Column, names: Column, key: str) -> Column:
+    """``text`` with every word that is one of ``names`` replaced as it was in the full name."""
+    word = rf"(?<![\p{{L}}\p{{N}}]){_NAME}"
+    new = F.transform(F.regexp_extract_all(text, F.lit(word), F.lit(0)), lambda w: F.when(
+        F.array_contains(names, _bare(w)), F.concat(
+            _moved_person(key, _bare(w)), F.substring(w, F.length(_bare(w)) + 1, F.length(w)))).otherwise(w))
+    return F.array_join(F.zip_with(F.split(text, word, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+
+
 def replace_entities(docs: DataFrame, key: str, text: str = "text",
                      entities: str | None = "entities") -> DataFrame:
     """``docs`` with every entity in ``text`` replaced; other columns stay as they are.
@@ -156,10 +171,14 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text",
     found = docs.select(F.struct("*").alias("doc"), F.coalesce(
         F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0)),
         F.array().cast("array<string>")).alias("found"))
+    persons = F.filter("found", lambda e: entity_type(e) == "person")
+    found = found.withColumn("names", F.flatten(F.transform(persons, lambda e: F.transform(
+        F.split(F.regexp_replace(e, "^" + TITLE, ""), " "), _bare))))
     original = F.col("doc")[text]
     woven = F.array_join(F.zip_with(
         F.split(original, ANY_ENTITY, -1), F.transform("found", lambda e: surrogate(e, key)),
-        lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+        lambda a, b: F.concat(F.when(F.size("names") > 0, _later_mentions(a, F.col("names"), key)).otherwise(a),
+                              F.coalesce(b, F.lit("")))), "")
     clean = F.when(F.size("found") > 0, woven).otherwise(original)
     columns = [clean.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns if c != entities]
     if entities:

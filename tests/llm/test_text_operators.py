@@ -217,6 +217,17 @@ def test_surrogates_hide_and_keep_apart(spark):
     assert many.select(surrogates.surrogate(F.col("e"), "key").alias("s")).distinct().count() == 3000
 
 
+def test_names_without_title_and_later_mentions(spark):
+    """The persons here are made up for the test."""
+    texts = ["John Smithers came. Then Smithers's dog left.", "Mr. John Smithers came. Smithers left, Stone stayed."]
+    got = by_id(surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    for i in (0, 1):
+        assert "Smithers" not in got[i]["text"] and "John" not in got[i]["text"] and got[i]["entities"] == ["person"]
+    new = got[0]["text"].split()[1]
+    assert got[0]["text"].endswith(f" came. Then {new}'s dog left.")
+    assert got[1]["text"].endswith(f" {new} came. {new} left, Stone stayed.")
+
+
 def test_main_text_of_pages(spark):
     article = "<h1>Title &amp; more</h1><p>First   paragraph, with <b>bold</b> text.<p>Second one; it is longer, too.</p>"
     page = ("<html><head><title>x</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>"
