@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecare.llm import chat, graph_index, main_text, mixing, packing, quality, repeats, simhash, surrogates, tokens
+from tablecare.llm import chat, graph_index, main_text, mixing, packing, quality, repeats, simhash, surrogates, tokens, vector_codes
 from tablecare.sources.catalog import table_path
 
 #: Share of words that each domain should have in a training mix.
@@ -65,6 +65,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph_index.search(graph_index.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as 16 codebook indexes, with the error that this leaves."""
+    return vector_codes.vector_codes(read(spark, data_dir, "embeddings"))
+
+
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data and secrets replaced, and the types found."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
