@@ -192,11 +192,6 @@ SELECT database_id, object_id, index_id, partition_number, alloc_unit_type, inde
        avg_fragmentation_pct, page_count, scan_mode, snapshot_at FROM (SELECT DISTINCT * FROM latest)
 """
 
-STREAMED_PHYS_STATS_SQL = "WITH " + _LATEST_ROWS_SQL + """
-SELECT DISTINCT database_id, object_id, index_id, partition_number, alloc_unit_type, index_level,
-       avg_fragmentation_pct, page_count, scan_mode, snapshot_at FROM latest
-"""
-
 SCOPE_TABLE_SQL = "WITH " + _LATEST_ROWS_SQL + """
 SELECT database_id, object_id, index_id, partition_number, alloc_unit_type, index_level,
        avg_fragmentation_pct, page_count, snapshot_at FROM (SELECT DISTINCT * FROM latest)

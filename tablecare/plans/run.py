@@ -1,6 +1,7 @@
 """A maintenance run over registered Parquet tables.
 
-Measure -> plan (saved before anything changes) -> for each table, in the
+Measure (saved, so that planning and repair read the same zones) -> plan (saved
+before anything changes) -> for each table, in the
 order of its worst action: log the start of its actions, rewrite the table
 into one new verified version, log their ends -> refresh statistics. The run
 stops at the first failure and leaves the start events of that table's
@@ -18,21 +19,22 @@ statistic is a Spark job.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.params import (DEFAULT_MIN_FRAGMENTATION, DEFAULT_REBUILD_THRESHOLD,
-                                INVALID_MIN_FRAGMENTATION, INVALID_REBUILD_THRESHOLD, valid_pct)
+                                INVALID_MIN_FRAGMENTATION, INVALID_REBUILD_THRESHOLD, MIN_PAGES_EXCLUSIVE,
+                                valid_pct)
 from ..functions.timeutil import weekday_bit
 from ..operators import audit as au
 from ..operators import layout as lay
 from ..operators import measure as ms
 from ..operators import rewrite as rw
 from ..operators.statistics import refresh_statistics
-from ..sources.footers import table_files
 
 REPORT_SCHEMA = ("run_id string, seq bigint, table_id bigint, action string, phase string, "
                  "partition_path string, zones bigint, fragmentation double, page_count bigint, "
@@ -48,6 +50,8 @@ EVENT_SCHEMA = ("run_id string, seq bigint, event_kind string, event_at timestam
 class RunOptions:
     as_of: str | dt.datetime = "2024-03-31 00:00:00"
     scan_mode: str = "LIMITED"
+    zone_rows: int = 1024
+    min_pages_exclusive: int = MIN_PAGES_EXCLUSIVE
     min_fragmentation: float | None = DEFAULT_MIN_FRAGMENTATION
     rebuild_threshold: float | None = DEFAULT_REBUILD_THRESHOLD
     online_rebuild: bool = True
@@ -56,47 +60,39 @@ class RunOptions:
     server_name: str = "spark"
     statistics_path: str | None = None  # persistent statistics table; only changed tables refresh
 
+    def scan(self) -> ms.Scan:
+        return ms.Scan(self.scan_mode, self.zone_rows)
+
 
 class MaintenanceFailed(RuntimeError):
     """An action failed; its start event stays without an end."""
 
 
-def exclude_today(plan: DataFrame, registry: DataFrame, exclusions: DataFrame, as_of) -> DataFrame:
+def exclude_today(registry: DataFrame, exclusions: DataFrame, as_of) -> DataFrame:
     """Drop tables whose exclusion mask has the run's weekday bit (tables are index 1)."""
     bit = weekday_bit(as_of)
     today = (exclusions.filter((F.col("index_id") == 1)
                                & (F.col("exclusion_mask").bitwiseAND(F.lit(bit)) != 0))
                        .select("database_id", F.col("object_id").alias("table_id")))
-    keyed = plan.join(registry.select("table_id", "database_id"), "table_id")
-    return keyed.join(today, ["database_id", "table_id"], "left_anti").drop("database_id")
+    return registry.join(today, ["database_id", "table_id"], "left_anti")
 
 
-def build_plan(spark: SparkSession, registry: DataFrame, exclusions: DataFrame | None,
+def build_plan(registry: DataFrame, exclusions: DataFrame | None, zones: DataFrame,
                opts: RunOptions) -> DataFrame:
-    """Measured, thresholded, excluded and numbered maintenance of registered tables."""
-    measured = ms.measure(spark, registry, opts.scan_mode)
-    listing = table_files(spark, lay.sorted_tables(registry)).select("table_id", "partition_path")
-    plan = lay.parquet_maintenance_plan(
-        registry, measured, listing,
-        valid_pct(opts.min_fragmentation, INVALID_MIN_FRAGMENTATION),
-        valid_pct(opts.rebuild_threshold, INVALID_REBUILD_THRESHOLD))
+    """Thresholded, excluded and numbered maintenance of the measured tables."""
     if exclusions is not None:
-        from ..functions.ranking import global_seq
-        plan = exclude_today(plan.drop("seq"), registry, exclusions, opts.as_of)
-        plan = global_seq(plan.withColumn("_has", F.col("partition_path").isNotNull())
-                              .withColumn("_p", F.coalesce("partition_path", F.lit(""))),
-                          [("fragmentation", False), ("table_id", True), ("_has", True),
-                           ("_p", True)]).drop("_has", "_p")
-    return plan
-
-
-def partition_numbering(spark: SparkSession, registry: DataFrame, plan: DataFrame) -> DataFrame:
-    """Partition numbers (1.. in path order) of the planned tables' partitions."""
-    from pyspark.sql import Window
-    planned = registry.join(plan.select("table_id").distinct(), "table_id", "left_semi")
-    parts = table_files(spark, planned).select("table_id", "partition_path").distinct()
+        registry = exclude_today(registry, exclusions, opts.as_of)
+    return lay.parquet_maintenance_plan(
+        registry, lay.layout_stats_limited(registry, zones), zones,
+        valid_pct(opts.min_fragmentation, INVALID_MIN_FRAGMENTATION),
+        valid_pct(opts.rebuild_threshold, INVALID_REBUILD_THRESHOLD), opts.min_pages_exclusive)
+
+
+def partition_numbering(zones: DataFrame) -> DataFrame:
+    """Partition numbers (1.. in path order) of the measured tables' partitions."""
     w = Window.partitionBy("table_id").orderBy(F.col("partition_path").asc_nulls_first())
-    return parts.withColumn("partition_number", F.dense_rank().over(w).cast("int"))
+    return (zones.select("table_id", "partition_path").distinct()
+            .withColumn("partition_number", F.dense_rank().over(w).cast("int")))
 
 
 def refresh_run_statistics(spark: SparkSession, registry: DataFrame, root: str,
@@ -145,13 +141,15 @@ def table_batches(plan_rows: list) -> list[list]:
     return list(batches.values())
 
 
-def _rewrite(spark: SparkSession, spec, actions: list, target: str, max_dop: int | None) -> dict:
+def _rewrite(spark: SparkSession, spec, actions: list, target: str, opts: RunOptions, zones: DataFrame) -> dict:
     """One new version of a table that carries out all of its planned actions."""
-    if all(a.action == "REORGANIZE_PARTITION" for a in actions):
-        return rw.reorganize_partition(spark, spec, [a.partition_path for a in actions], target)
+    scan = opts.scan()
     if actions[0].action == "REBUILD":
-        return rw.rebuild_table(spark, spec, target, max_dop)
-    return rw.reorganize_table(spark, spec, target)
+        return rw.rebuild_table(spark, spec, target, opts.max_dop, scan)
+    own = None if scan.whole() != scan else zones.where(F.col("table_id") == spec.table_id)
+    if all(a.action == "REORGANIZE_PARTITION" for a in actions):
+        return rw.reorganize_partition(spark, spec, [a.partition_path for a in actions], target, opts.max_dop, scan, own)
+    return rw.reorganize_table(spark, spec, target, None, opts.max_dop, scan, own)
 
 
 def _now() -> dt.datetime:
@@ -172,9 +170,11 @@ def run_maintenance(spark: SparkSession, registry: DataFrame, exclusions: DataFr
     root = work_root.rstrip("/")
     plan_path, events_path = f"{root}/plan", f"{root}/events"
     reports_path = f"{root}/reports"
-    build_plan(spark, registry, exclusions, opts).write.mode("errorifexists").parquet(plan_path)
+    ms.measured_zones(spark, registry, opts.scan()).write.mode("errorifexists").parquet(f"{root}/zones")
+    zones = spark.read.parquet(f"{root}/zones")
+    build_plan(registry, exclusions, zones, opts).write.mode("errorifexists").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    numbers = partition_numbering(spark, registry, plan)
+    numbers = partition_numbering(zones)
     plan_rows = (plan.join(numbers, [plan["table_id"] == numbers["table_id"],
                                      plan["partition_path"].eqNullSafe(numbers["partition_path"])],
                            "left")
@@ -194,7 +194,7 @@ def run_maintenance(spark: SparkSession, registry: DataFrame, exclusions: DataFr
                                               if a.action == "REORGANIZE_PARTITION" else ""))
             for a in actions])
         try:
-            report = _rewrite(spark, spec, actions, target, opts.max_dop)
+            report = _rewrite(spark, spec, actions, target, opts, zones)
         except Exception as exc:
             raise MaintenanceFailed(
                 f"actions {[a.seq for a in actions]} on table {spec.table_id} failed: {exc}") \
@@ -223,6 +223,25 @@ def run_maintenance(spark: SparkSession, registry: DataFrame, exclusions: DataFr
         log = au.fold_maintenance_log(spark.createDataFrame([], EVENT_SCHEMA))
     report_table = (spark.read.parquet(reports_path) if reports
                     else spark.createDataFrame([], REPORT_SCHEMA))
-    return {"run_id": run_id, "log": log, "registry": new_registry, "statistics": stats,
+    return {"run_id": run_id, "log": log, "zones": zones, "registry": new_registry, "statistics": stats,
             "reports": reports, "report_table": report_table,
             "plan": spark.read.parquet(plan_path)}
+
+
+def run_outcome(spark: SparkSession, registry: DataFrame, result: dict, opts: RunOptions) -> DataFrame:
+    """What a run did to each measured partition: rows, fragmentation before and after, action.
+
+    ``registry`` and ``opts`` are those that the run was given. Tables are measured again
+    where they are now; ``action`` is NULL where nothing was planned.
+    """
+    zones = ms.measured_zones(spark, result["registry"], opts.scan())
+    facts = [
+        lay.layout_stats_limited(registry, result["zones"]).withColumnRenamed("fragmentation", "fragmentation_before"),
+        lay.layout_stats_limited(result["registry"], zones).withColumnRenamed("fragmentation", "fragmentation_after"),
+        zones.select(*lay.PART_KEY, "row_count"),
+        result["plan"].select(*lay.PART_KEY, "action"),
+    ]
+    columns = ["row_count", "fragmentation_before", "action", "fragmentation_after"]
+    rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), facts)
+    return rows.groupBy(*lay.PART_KEY).agg(*[
+        (F.sum(c) if c == "row_count" else F.max(c)).alias(c) for c in columns])

@@ -1,77 +1,70 @@
 """Current physical statistics kept up to date from the statistics stream.
 
-The current table is an upsert by work key: each key's rows from the latest
-micro-batch that wrote it. Every micro-batch takes, per work key it holds,
-its rows of the newest snapshot in the batch and compares that snapshot with
-the key's current one:
-
-* newer: the batch's rows replace the key's rows;
-* the same snapshot: the key's current rows and the batch's new ones are
-  written together, so rows of one scan that arrive in several batches add up;
-* older (a late row of an earlier scan): nothing is written.
-
-The stream keeps no state beyond its source offsets, and a batch reads only
-the current rows of the keys it touched, so a key's cost stays one scan's
-rows however long its history grows.
+The table is cut into buckets by work key. A micro-batch reads only the buckets that
+its keys fall into, keeps for every key the rows of its newest scan (those held and
+those that arrived taken together), and writes each of these buckets anew under its
+batch id. So rows of one scan that arrive in several batches add up, and late rows of
+an earlier scan change nothing.
+
+Readers take the newest version of every bucket. A batch's cost follows the current
+rows of its buckets, however long the stream has run, and the stream keeps no state
+beyond its source offsets. Rows are stored with all their columns, because two rows
+are duplicates only if they are equal in each.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import WORK_KEY
-from ..operators.snapshots import SNAPSHOT_COLUMNS
-from .sink import batch_writer
+from ..operators.snapshots import SNAPSHOT_COLUMNS, distinct_latest_rows
 
 STATS_SCHEMA = ("database_id bigint, object_id bigint, index_id int, partition_number int, "
                 "alloc_unit_type string, index_level int, index_depth int, "
                 "avg_fragmentation_pct double, fragment_count bigint, page_count bigint, "
                 "scan_mode string, snapshot_at timestamp_ntz, collected_at timestamp_ntz")
-_ROW = ["alloc_unit_type", "index_level", "avg_fragmentation_pct", "page_count", "scan_mode",
-        "snapshot_at"]
+_STORED = STATS_SCHEMA + ", bucket int, batch_id bigint"
+_ALL_TIME = "9999-12-31 00:00:00"
+#: Buckets of a table; a stream must keep the number that it started with.
+BUCKETS = 64
 
 
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
+def _stored(spark: SparkSession, path: str) -> DataFrame:
     try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
+        return spark.read.schema(_STORED).parquet(path)
     except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
-                and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
-        cols = ", ".join(c for c in STATS_SCHEMA.split(", ")
-                         if c.split()[0] in WORK_KEY + _ROW)
-        return spark.createDataFrame([], cols + ", batch_id bigint")
+        return spark.createDataFrame([], _STORED)
 
 
-def upsert_rows(batch: DataFrame, current: DataFrame) -> DataFrame:
-    """Rows to write for the keys whose newest snapshot in ``batch`` is not older.
+def newest_versions(stored: DataFrame) -> DataFrame:
+    """The rows of each bucket's last version.
 
-    One window per work key over the batch's rows and the key's current rows:
-    keep the rows of the batch's newest snapshot unless the key already holds
-    a newer one.
+    Only partition values are read to find them, and the bounded list of versions prunes
+    the scan.
     """
-    both = (batch.select(*WORK_KEY, *_ROW, F.lit(True).alias("_new"))
-                 .unionByName(current.select(*WORK_KEY, *_ROW, F.lit(False).alias("_new"))))
-    per_key = Window.partitionBy(*WORK_KEY)
-    newest = F.max(F.when(F.col("_new"), F.col("snapshot_at"))).over(per_key)
-    held = F.max(F.when(~F.col("_new"), F.col("snapshot_at"))).over(per_key)
-    return (both.withColumn("_newest", newest).withColumn("_held", held)
-                .filter((F.col("snapshot_at") == F.col("_newest"))
-                        & (F.col("_held").isNull() | (F.col("_newest") >= F.col("_held"))))
-                .select(*WORK_KEY, *_ROW)
-                .dropDuplicates())
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
-    rows = batch.select(*WORK_KEY, *_ROW).persist()
-    current = current_rows(_read_or_empty(spark, table_path)
-                           .filter(F.col("batch_id") < batch_id)
-                           .join(rows.select(*WORK_KEY), WORK_KEY, "left_semi")).persist()
-    batch_writer(table_path)(upsert_rows(rows, current), batch_id)
-    current.unpersist()
+    versions = stored.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()
+    by_batch: dict[int, list[int]] = {}
+    for r in versions:
+        by_batch.setdefault(r.batch_id, []).append(r.bucket)
+    chosen = F.lit(False)
+    for batch_id, buckets in by_batch.items():
+        chosen |= (F.col("batch_id") == batch_id) & F.col("bucket").isin(buckets)
+    return stored.where(chosen)
+
+
+def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
+                  buckets: int = BUCKETS) -> None:
+    rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*WORK_KEY), F.lit(buckets)).cast("int")).persist()
+    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+    held = newest_versions(_stored(spark, table_path).where(
+        F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)))
+    (distinct_latest_rows(rows.unionByName(held.drop("batch_id")), _ALL_TIME)
+     .withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition("bucket")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "batch_id").parquet(table_path))
     rows.unpersist()
 
 
@@ -90,12 +83,6 @@ def start(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str
                   .start())
 
 
-def current_rows(versions: DataFrame) -> DataFrame:
-    """Each work key's rows from the latest batch that wrote it."""
-    last = versions.groupBy(*WORK_KEY).agg(F.max("batch_id").alias("batch_id"))
-    return versions.join(last, WORK_KEY + ["batch_id"], "left_semi")
-
-
 def read(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current statistics: each work key's rows from its latest written batch."""
-    return current_rows(spark.read.parquet(table_path)).select(*SNAPSHOT_COLUMNS)
+    """The current statistics: each work key's rows of its newest scan."""
+    return newest_versions(_stored(spark, table_path)).select(*SNAPSHOT_COLUMNS)

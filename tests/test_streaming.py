@@ -119,3 +119,14 @@ def test_stats_stream_ignores_late_older_scans_and_adds_split_rows(spark):
     got = sorted((r.index_level, r.avg_fragmentation_pct)
                  for r in phys_stats.read(spark, out).collect())
     assert got == [(0, 40.0), (1, 10.0)]
+
+
+def test_stats_stream_reads_only_the_buckets_of_a_batch(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(1, i, 1, 1, "IN_ROW_DATA", 0, 2, 40.0, 3, 100, "LIMITED", at, at) for i in range(40)]
+    table = tempfile.mkdtemp() + "/table"
+    phys_stats.process_batch(spark, spark.createDataFrame(rows, phys_stats.STATS_SCHEMA), 0, table)
+    phys_stats.process_batch(spark, spark.createDataFrame(rows[:1], phys_stats.STATS_SCHEMA), 1, table)
+    stored = spark.read.parquet(table)
+    assert stored.where("batch_id = 1").select("bucket").distinct().count() == 1
+    assert phys_stats.read(spark, table).count() == 40
