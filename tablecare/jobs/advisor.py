@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import advisor as adv
 from ..operators import snapshots as snap
+from ..operators.audit import fold_maintenance_log
 from ..plans.maintenance import PlanOptions, fragmentation_report as _frag_report
 from ..plans.maintenance import maintenance_plan as _plan
+from ..plans.maintenance import remaining_work
+from ..plans.scripts import script_lines, unresolved_work, write_scripts
+from ..session import work_path
 from ..sources.catalog import open_fleet
+from .audit import FOLD_SQL
 
 AS_OF = snap.DEFAULT_STATS_AS_OF
 
@@ -101,6 +106,25 @@ def fragmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _frag_report(_plan(open_fleet(spark, data_dir), PlanOptions()))
 
 
+def resume_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned work still to do after interrupted runs."""
+    cat = open_fleet(spark, data_dir)
+    return remaining_work(_plan(cat, PlanOptions()), fold_maintenance_log(cat.defrag_events), cat.index_phys_stats, AS_OF)
+
+
+def maintenance_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One script per server; the files, and the work left out of them, are written too."""
+    cat = open_fleet(spark, data_dir)
+    folder = work_path(spark, "maintenance_scripts", unique=True)
+    _plan(cat, PlanOptions()).write.parquet(f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
+    script_lines(plan, adv.select_databases(cat.db_info)).write.parquet(f"{folder}/lines")
+    lines = spark.read.parquet(f"{folder}/lines")
+    write_scripts(lines, f"{folder}/scripts")
+    unresolved_work(plan).write.parquet(f"{folder}/unresolved")
+    return lines
+
+
 # Reference SQL (DuckDB dialect, tables registered as views by name) that
 # states each result independently of the Spark code, for tests.
 
@@ -263,3 +287,32 @@ FROM index_phys_stats s LEFT JOIN db_info d USING (database_id)
 WHERE s.snapshot_at >= TIMESTAMP '2024-03-18 00:00:00'
   AND s.snapshot_at < TIMESTAMP '2024-03-25 00:00:00'
 """
+
+RESUME_MAINTENANCE_SQL = "WITH " + _LATEST_ROWS_SQL + "," + FOLD_SQL + """,
+scans AS (SELECT database_id, object_id, index_id, partition_number, max(snapshot_at) AS scan FROM latest GROUP BY ALL),
+tries AS (
+  SELECT database_id, object_id, index_id, partition_number, count(*) AS open_attempts,
+         max(started_at) AS last_attempt_at, coalesce(bool_or(ended_at <= TIMESTAMP '2024-03-31'), false) AS finished
+  FROM log JOIN scans USING (database_id, object_id, index_id, partition_number)
+  WHERE started_at > scan AND started_at <= TIMESTAMP '2024-03-31' GROUP BY ALL)
+SELECT r.database_id, r.object_id, r.index_id, r.partition_number, r.fragmentation, r.action, r.command,
+       coalesce(t.open_attempts, 0) AS open_attempts, t.last_attempt_at,
+       row_number() OVER (ORDER BY r.fragmentation DESC, r.database_id, r.object_id, r.index_id,
+                          r.partition_number) AS seq
+FROM rendered r SEMI JOIN kept USING (database_id, object_id, index_id, partition_number)
+LEFT JOIN tries t USING (database_id, object_id, index_id, partition_number)
+WHERE NOT coalesce(t.finished, false)
+"""
+
+MAINTENANCE_SCRIPTS_SQL = "WITH " + _LATEST_ROWS_SQL + """,
+plan AS (
+  SELECT r.*, row_number() OVER (ORDER BY r.fragmentation DESC, r.database_id, r.object_id, r.index_id,
+                                 r.partition_number) AS seq
+  FROM rendered r SEMI JOIN kept USING (database_id, object_id, index_id, partition_number)),
+lines AS (
+  SELECT server_name, 0 AS part, seq AS place, 0 AS half, command AS line FROM plan WHERE command <> 'error!'
+  UNION ALL SELECT server_name, 0, seq, 1, 'WaitFor Delay ''00:00:05'';' FROM plan WHERE command <> 'error!'
+  UNION ALL SELECT server_name, 1, database_id, 0,
+    'Use [' || replace(database_name, ']', ']]') || ']; Execute sp_updatestats;' FROM dbs)
+SELECT server_name, row_number() OVER (PARTITION BY server_name ORDER BY part, place, half) AS line_no, line FROM lines
+"""

@@ -61,9 +61,15 @@ def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
                                  cat.index_phys_stats)
 
 
+def audit_maintenance_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule that a logged action should have followed but did not."""
+    cat = open_fleet(spark, data_dir)
+    return au.rule_breaches(_log(spark, data_dir), cat.defrag_exclusions, cat.db_info, cat.db_partitions, cat.db_columns)
+
+
 # Reference SQL (DuckDB dialect) for tests.
 
-_FOLD_SQL = """
+FOLD_SQL = """
 ev AS (SELECT DISTINCT * FROM defrag_events),
 st AS (
   SELECT run_id, seq, server_name, database_id, object_id, index_id, partition_number,
@@ -90,7 +96,7 @@ kinded AS (
   FROM log)
 """
 
-FOLD_MAINTENANCE_LOG_SQL = "WITH " + _FOLD_SQL + "SELECT * FROM log"
+FOLD_MAINTENANCE_LOG_SQL = "WITH " + FOLD_SQL + "SELECT * FROM log"
 
 WORK_PROGRESS_SQL = """
 WITH a AS (
@@ -104,7 +110,7 @@ SELECT run_id, count(*) FILTER (WHERE started) AS total,
 FROM a GROUP BY run_id HAVING count(*) FILTER (WHERE started) > 0
 """
 
-RUN_SUMMARY_SQL = "WITH " + _FOLD_SQL + """
+RUN_SUMMARY_SQL = "WITH " + FOLD_SQL + """
 SELECT run_id, min(server_name) AS server_name, count(*) AS actions,
        count(*) FILTER (WHERE ended_at IS NULL) AS failed,
        CAST(sum(page_count) AS BIGINT) AS pages,
@@ -113,18 +119,18 @@ SELECT run_id, min(server_name) AS server_name, count(*) AS actions,
 FROM log GROUP BY run_id
 """
 
-OPEN_ACTIONS_SQL = "WITH " + _FOLD_SQL + """
+OPEN_ACTIONS_SQL = "WITH " + FOLD_SQL + """
 SELECT run_id, seq, database_id, object_id, index_id, partition_number, sql_command, started_at
 FROM log WHERE ended_at IS NULL
 """
 
-PAGES_MAINTAINED_DAILY_SQL = "WITH " + _FOLD_SQL + """
+PAGES_MAINTAINED_DAILY_SQL = "WITH " + FOLD_SQL + """
 SELECT server_name, CAST(started_at AS DATE) AS day, count(*) AS actions,
        CAST(sum(page_count) AS BIGINT) AS pages, CAST(sum(duration_seconds) AS BIGINT) AS seconds
 FROM log WHERE ended_at IS NOT NULL GROUP BY ALL
 """
 
-ACTION_DURATION_MODEL_SQL = "WITH " + _FOLD_SQL + """
+ACTION_DURATION_MODEL_SQL = "WITH " + FOLD_SQL + """
 SELECT kind, count(*) AS n,
        regr_intercept(CAST(duration_seconds AS DOUBLE), CAST(page_count AS DOUBLE)) AS intercept,
        regr_slope(CAST(duration_seconds AS DOUBLE), CAST(page_count AS DOUBLE)) AS slope,
@@ -133,7 +139,7 @@ FROM kinded WHERE duration_seconds IS NOT NULL
 GROUP BY kind HAVING count(*) >= 2 AND var_pop(CAST(page_count AS DOUBLE)) > 0
 """
 
-MAINTENANCE_EFFECT_SQL = "WITH " + _FOLD_SQL + """,
+MAINTENANCE_EFFECT_SQL = "WITH " + FOLD_SQL + """,
 leaf AS (
   SELECT database_id, object_id, index_id, partition_number, snapshot_at,
          max(avg_fragmentation_pct) FILTER (WHERE index_level = 0
@@ -176,3 +182,29 @@ SELECT run_id, seq, table_id, max(action) AS action, max(location) AS location,
 FROM reports
 GROUP BY run_id, seq, table_id
 """
+
+AUDIT_MAINTENANCE_LOG_SQL = "WITH " + FOLD_SQL + """,
+runs AS (SELECT run_id, 1 << dayofweek(min(started_at)) AS bit FROM log GROUP BY run_id),
+facts AS (
+  SELECT k.*, bit,
+    (SELECT count(*) FROM db_partitions p WHERE p.database_id = k.database_id AND p.object_id = k.object_id
+       AND p.index_id = k.index_id) AS parts,
+    (SELECT count(*) FROM db_columns c WHERE c.database_id = k.database_id AND c.object_id = k.object_id
+       AND (c.system_type_id IN (34, 35, 99) OR c.max_length = -1)) AS lobs
+  FROM kinded k JOIN runs USING (run_id)),
+breaches AS (
+  SELECT *, 'heap' AS rule FROM facts WHERE index_id = 0
+  UNION ALL SELECT *, 'small' FROM facts WHERE page_count <= 8
+  UNION ALL SELECT *, 'low' FROM facts WHERE fragmentation < 5.0 AND NOT isnan(fragmentation)
+  UNION ALL SELECT *, 'database' FROM facts WHERE database_id IN (
+    SELECT database_id FROM db_info WHERE lower(rtrim(database_name, ' ')) IN ('master', 'tempdb'))
+  UNION ALL SELECT *, 'excluded' FROM facts f WHERE EXISTS (
+    SELECT 1 FROM defrag_exclusions e WHERE e.database_id = f.database_id AND e.object_id = f.object_id
+      AND e.index_id = f.index_id AND e.exclusion_mask & f.bit <> 0)
+  UNION ALL SELECT *, 'action' FROM facts
+    WHERE sql_command IS NOT NULL AND fragmentation IS NOT NULL AND NOT isnan(fragmentation)
+      AND database_id IS NOT NULL AND object_id IS NOT NULL AND index_id IS NOT NULL
+      AND kind <> CASE WHEN parts > 1 THEN 'REORGANIZE_PARTITION' WHEN lobs > 0 THEN 'REORGANIZE'
+                       WHEN fragmentation >= 30.0 THEN 'REBUILD' ELSE 'REORGANIZE' END)
+SELECT run_id, seq, rule, server_name, database_id, object_id, index_id, partition_number FROM breaches
+"""

@@ -11,12 +11,26 @@ from ..operators import trends as tr
 from ..operators.snapshots import DEFAULT_STATS_AS_OF, latest_rows
 from ..plans.maintenance import PlanOptions, maintenance_plan
 from ..plans.schedule import nightly_schedule as _schedule
+from ..plans.simulation import simulate_policies
 from ..sources.catalog import open_fleet
 from .advisor import _LATEST_ROWS_SQL, advisor_ctes
+from .audit import FOLD_SQL
 
 AS_OF = DEFAULT_STATS_AS_OF
 
 
+def fragmentation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period in which an index partition stayed in need of maintenance."""
+    cat = open_fleet(spark, data_dir)
+    return tr.fragmentation_episodes(cat.index_stats_history, au.fold_maintenance_log(cat.defrag_events))
+
+
+def simulate_maintenance_policies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work and mean fragmentation that other thresholds would have led to."""
+    cat = open_fleet(spark, data_dir)
+    return simulate_policies(cat.index_stats_history, cat.db_partitions, cat.db_columns)
+
+
 def database_state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return inv.database_state_summary(open_fleet(spark, data_dir).db_info)
 
@@ -265,3 +279,26 @@ SELECT database_id, object_id, index_id, partition_number, count(*) AS snapshots
        regr_slope(v, w) AS slope_pct_per_week
 FROM leaf GROUP BY ALL HAVING count(*) >= 2
 """
+
+FRAGMENTATION_EPISODES_SQL = "WITH " + FOLD_SQL + """,
+leaf AS (
+  SELECT database_id, object_id, index_id, partition_number, snapshot_at, max(avg_fragmentation_pct) AS f
+  FROM index_stats_history
+  WHERE index_id > 0 AND index_level = 0 AND page_count > 8 AND NOT isnan(avg_fragmentation_pct)
+    AND avg_fragmentation_pct BETWEEN 0 AND 100
+  GROUP BY ALL),
+placed AS (
+  SELECT *, lead(snapshot_at) OVER w AS next_at,
+         row_number() OVER w - row_number() OVER (PARTITION BY database_id, object_id, index_id, partition_number, f >= 5
+                                                  ORDER BY snapshot_at) AS island
+  FROM leaf WINDOW w AS (PARTITION BY database_id, object_id, index_id, partition_number ORDER BY snapshot_at)),
+episodes AS (
+  SELECT database_id, object_id, index_id, partition_number, min(snapshot_at) AS first_at, max(snapshot_at) AS last_at,
+         count(*) AS snapshots, max(f) AS peak_pct, arg_max_null(next_at, snapshot_at) AS cleared_at
+  FROM placed WHERE f >= 5 GROUP BY database_id, object_id, index_id, partition_number, island)
+SELECT e.*, (SELECT count(*) FROM log l
+             WHERE l.database_id = e.database_id AND l.object_id = e.object_id AND l.index_id = e.index_id
+               AND l.partition_number = e.partition_number AND l.ended_at > e.first_at
+               AND (e.cleared_at IS NULL OR l.ended_at <= e.cleared_at)) AS actions
+FROM episodes e
+"""

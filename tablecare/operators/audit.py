@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import WORK_KEY
+from . import INDEX_KEY, WORK_KEY
+from .advisor import classify_action
+from ..functions.names import NEVER_MAINTAINED, norm_name
+from ..functions.params import DEFAULT_MIN_FRAGMENTATION, DEFAULT_REBUILD_THRESHOLD, MIN_PAGES_EXCLUSIVE
 from ..functions.timeutil import whole_seconds_between
 from ..session import ensure_checkpoint_dir
 
@@ -27,10 +30,10 @@ def fold_aggregates() -> list[Column]:
     Both are minima, so duplicates and arrival order do not matter and Spark
     can combine them map-side, in batch and in a streaming state store alike.
     """
-    # Among starts at the same time, the most complete one wins.
+    # Among starts at the same time, the most complete one wins, then the lesser values (NULL last).
     missing = sum((F.col(c).isNull().cast("int") for c in START_DETAILS), F.lit(0))
     start = F.struct(F.col("event_at").alias("started_at"), missing.alias("_missing"),
-                     *[F.col(c) for c in START_DETAILS])
+                     *[part for c in START_DETAILS for part in (F.col(c).isNull().alias("_no_" + c), F.col(c))])
     return [F.min(F.when(F.col("event_kind") == "start", start)).alias("s"),
             F.min(F.when(F.col("event_kind") == "end", F.col("event_at"))).alias("ended_at")]
 
@@ -259,3 +262,37 @@ def maintenance_run_report(reports: DataFrame) -> DataFrame:
                         weighted(after).alias("fragmentation_after"),
                         F.max(F.when(before, frag)).alias("worst_fragmentation_before"),
                         F.max(F.when(after, frag)).alias("worst_fragmentation_after")))
+
+
+def rule_breaches(log: DataFrame, exclusions: DataFrame, db_info: DataFrame, db_partitions: DataFrame,
+                  db_columns: DataFrame, min_fragmentation: float = DEFAULT_MIN_FRAGMENTATION,
+                  rebuild_threshold: float = DEFAULT_REBUILD_THRESHOLD) -> DataFrame:
+    """One row per logged action and rule that it should have followed but did not.
+
+    ``heap``: it worked on a heap. ``small``: on an index of at most one extent. ``low``:
+    on one that was hardly fragmented. ``database``: in a database that is never
+    maintained. ``excluded``: on a weekday when the index is excluded; a run has the
+    weekday on which it began, also past midnight. ``action``: its command is not what the
+    index's partitions, columns and fragmentation ask for. A rule is not broken where a
+    value that it needs is NULL or NaN.
+    """
+    frag = F.col("fragmentation")
+    began = log.groupBy("run_id").agg(F.min("started_at").alias("_began"))
+    masks = (exclusions.groupBy(*INDEX_KEY).agg(F.bit_or("exclusion_mask").alias("_mask")))
+    names = db_info.select("database_id", norm_name("database_name").alias("_database"))
+    judged = classify_action(log.join(began, "run_id").join(masks, INDEX_KEY, "left")
+                             .join(names, "database_id", "left"), db_partitions, db_columns, rebuild_threshold)
+    known = frag.isNotNull() & ~F.isnan(frag)
+    for c in INDEX_KEY:
+        known &= F.col(c).isNotNull()
+    rules = {
+        "heap": F.col("index_id") == 0,
+        "small": F.col("page_count") <= MIN_PAGES_EXCLUSIVE,
+        "low": frag < min_fragmentation,
+        "database": F.col("_database").isin(*NEVER_MAINTAINED),
+        "excluded": F.getbit(F.col("_mask"), F.dayofweek("_began") - 1) == 1,
+        "action": known & F.col("sql_command").isNotNull() & (action_kind() != F.col("action")),
+    }
+    broken = F.array_compact(F.array(*[F.when(breach, F.lit(rule)) for rule, breach in rules.items()]))
+    return (judged.withColumn("rule", F.explode(broken))
+            .select("run_id", "seq", "rule", "server_name", *WORK_KEY))

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import SCAN_KEY
+from . import SCAN_KEY, WORK_KEY
 from ..functions.names import SYSTEM_DATABASES, norm_name
 from ..session import ensure_checkpoint_dir
 
@@ -191,3 +191,25 @@ def merge_catalog_snapshot(spark: SparkSession, snapshot: DataFrame, path: str)
            .write.mode("append").partitionBy("version").parquet(path))
     return (spark.read.parquet(path).filter(F.col("version") == version + 1)
                  .select(*CATALOG_COLUMNS))
+
+
+def load_scans(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Add a batch of scan rows to the table at ``path``, one sorted folder per scan day.
+
+    A row that is stored already, equal in every column, is not added again. Only days
+    that get new rows are written; the files of all others stay as they are, so loading a
+    batch again writes nothing. Returns, per day, the rows added.
+    """
+    ensure_checkpoint_dir(spark)
+    new = batch.withColumn("snapshot_day", F.to_date("snapshot_at")).distinct()
+    stored = stored_days(spark, new, path, "snapshot_day")
+    added = (new if stored is None else new.subtract(stored.select(*new.columns))).checkpoint(eager=True)
+    if not added.isEmpty():
+        whole = added
+        if stored is not None:
+            whole = stored.join(added.select("snapshot_day").distinct(), "snapshot_day", "left_semi").unionByName(added)
+        # Saved first, since the rows come from the days that they replace.
+        (whole.repartitionByRange("snapshot_day", *WORK_KEY).sortWithinPartitions("snapshot_day", *WORK_KEY)
+         .checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_day").parquet(path))
+    return added.groupBy("snapshot_day").agg(F.count("*").alias("rows_added"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import WORK_KEY
 from .advisor import is_fragmented, select_candidates, select_databases
 from .audit import leaf_values
 from .snapshots import latest_rows
+from ..functions.params import DEFAULT_MIN_FRAGMENTATION, MIN_PAGES_EXCLUSIVE
 from ..functions.ranking import top_k_per_group
 from ..functions.timeutil import as_datetime, epoch_micros, ts_ntz
 
@@ -157,3 +158,41 @@ def orphan_phys_stats(stats: DataFrame, db_partitions: DataFrame, db_info: DataF
                .when(F.col("_p").isNull(), F.lit("partition")))
     return (joined.withColumn("reason", reason).filter(F.col("reason").isNotNull())
                   .select(*WORK_KEY, "reason", "rows"))
+
+
+def worst_leaf_rows(history: DataFrame) -> DataFrame:
+    """Per index partition and scan: greatest leaf fragmentation and the pages it was found on.
+
+    Heaps, indexes of at most one extent and rows without a valid percentage don't count.
+    """
+    frag = F.col("avg_fragmentation_pct")
+    worst = F.max(F.struct(frag.alias("fragmentation"), F.col("page_count").alias("page_count"))).alias("w")
+    return (history.where((F.col("index_id") > 0) & (F.col("index_level") == 0)
+                          & (F.col("page_count") > MIN_PAGES_EXCLUSIVE) & frag.between(0, 100))
+            .groupBy(*WORK_KEY, "snapshot_at").agg(worst).select(*WORK_KEY, "snapshot_at", "w.*"))
+
+
+def fragmentation_episodes(history: DataFrame, log: DataFrame,
+                           min_fragmentation: float = DEFAULT_MIN_FRAGMENTATION) -> DataFrame:
+    """Every unbroken run of scans in which an index partition stayed in need of maintenance.
+
+    ``cleared_at`` is the next scan after it, NULL if there is none yet. ``actions`` counts
+    the logged actions that ended after the episode's first scan and by ``cleared_at``.
+    """
+    by_time = Window.partitionBy(*WORK_KEY).orderBy("snapshot_at")
+    bad = F.col("fragmentation") >= min_fragmentation
+    starts = bad & ~F.coalesce(F.lag(bad).over(by_time), F.lit(False))
+    runs = (worst_leaf_rows(history).withColumn("_next", F.lead("snapshot_at").over(by_time))
+            .withColumn("_starts", starts.cast("int"))
+            .withColumn("_episode", F.sum("_starts").over(by_time)).where(bad))
+    episodes = runs.groupBy(*WORK_KEY, "_episode").agg(
+        F.min("snapshot_at").alias("first_at"), F.max("snapshot_at").alias("last_at"),
+        F.count("*").alias("snapshots"), F.max("fragmentation").alias("peak_pct"),
+        F.max_by("_next", "snapshot_at").alias("cleared_at"))
+    ended = log.where("ended_at IS NOT NULL").select(*WORK_KEY, "ended_at")
+    actions = (episodes.join(ended, WORK_KEY)
+               .where((F.col("ended_at") > F.col("first_at"))
+                      & (F.col("cleared_at").isNull() | (F.col("ended_at") <= F.col("cleared_at"))))
+               .groupBy(*WORK_KEY, "_episode").agg(F.count("*").alias("actions")))
+    return (episodes.join(actions, WORK_KEY + ["_episode"], "left").drop("_episode")
+            .withColumn("actions", F.coalesce("actions", F.lit(0))))

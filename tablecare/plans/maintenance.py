@@ -11,7 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ..functions.timeutil import ts_ntz
 from ..operators import WORK_KEY
 from ..operators import advisor as adv
 from ..operators.snapshots import DEFAULT_STATS_AS_OF, latest_rows
@@ -107,3 +109,24 @@ def fragmentation_report(plan: DataFrame) -> DataFrame:
     """
     return plan.select("database_id", "database_name", "object_id", "object_name", "index_id",
                        "index_name", "fragmentation", "page_count")
+
+
+def remaining_work(plan: DataFrame, log: DataFrame, stats: DataFrame, as_of) -> DataFrame:
+    """The planned work that no run has finished since the scan that called for it.
+
+    An attempt counts if it started after the index partition's latest scan; what was
+    done before shows in the scan itself. Work with a finished attempt is left out, the
+    rest is numbered anew in plan order, with its unfinished attempts.
+    """
+    now = ts_ntz(as_of)
+    scans = (stats.where(F.col("snapshot_at") <= now).groupBy(*WORK_KEY).agg(F.max("snapshot_at").alias("_scan")))
+    planned = plan.join(scans, WORK_KEY, "left")
+    attempts = (log.where(F.col("started_at") <= now).join(planned.select(*WORK_KEY, "_scan"), WORK_KEY)
+                .where(F.col("started_at") > F.col("_scan"))
+                .groupBy(*WORK_KEY)
+                .agg(F.count("*").alias("open_attempts"), F.max("started_at").alias("last_attempt_at"),
+                     F.bool_or(F.coalesce(F.col("ended_at") <= now, F.lit(False))).alias("_finished")))
+    left = (plan.drop("seq").join(attempts, WORK_KEY, "left").where(~F.coalesce("_finished", F.lit(False)))
+            .select(*WORK_KEY, "fragmentation", "action", "command",
+                    F.coalesce("open_attempts", F.lit(0)).alias("open_attempts"), "last_attempt_at"))
+    return adv.prioritize(left)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 FLEET_TABLES = (
     "srv_info", "db_info", "db_files", "db_objects", "db_indexes", "db_partitions",
     "db_columns", "index_phys_stats", "defrag_exclusions", "defrag_events",
-    "table_registry", "file_zones",
+    "table_registry", "file_zones", "index_stats_history",
 )
 
 

@@ -12,6 +12,8 @@ CASES = [
     ("select_databases", J.SELECT_DATABASES_SQL, False),
     ("latest_phys_snapshot", J.LATEST_PHYS_SNAPSHOT_SQL, False),
     ("scope_table", J.SCOPE_TABLE_SQL, False),
+    ("resume_maintenance", J.RESUME_MAINTENANCE_SQL, False),
+    ("maintenance_scripts", J.MAINTENANCE_SCRIPTS_SQL, False),
     ("select_candidates", J.SELECT_CANDIDATES_SQL, False),
     ("apply_exclusions", J.APPLY_EXCLUSIONS_SQL, False),
     ("classify_action", J.CLASSIFY_ACTION_SQL, False),

@@ -19,6 +19,7 @@ CASES = [
     ("open_actions", J.OPEN_ACTIONS_SQL),
     ("pages_maintained_daily", J.PAGES_MAINTAINED_DAILY_SQL),
     ("action_duration_model", J.ACTION_DURATION_MODEL_SQL),
+    ("audit_maintenance_log", J.AUDIT_MAINTENANCE_LOG_SQL),
     ("maintenance_effect", J.MAINTENANCE_EFFECT_SQL),
 ]
 

@@ -27,6 +27,7 @@ CASES = [
     ("worst_indexes_per_server", J.WORST_INDEXES_PER_SERVER_SQL),
     ("new_work_since_last_week", J.NEW_WORK_SINCE_LAST_WEEK_SQL),
     ("fragmentation_trend", J.FRAGMENTATION_TREND_SQL),
+    ("fragmentation_episodes", J.FRAGMENTATION_EPISODES_SQL),
 ]
 
 

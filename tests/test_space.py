@@ -13,6 +13,7 @@ CASES = [
     ("space_usage", J.SPACE_USAGE_SQL, False),
     ("attach_database_properties", J.ATTACH_DATABASE_PROPERTIES_SQL, False),
     ("space_report", J.SPACE_REPORT_SQL, True),
+    ("volume_space_history", J.VOLUME_SPACE_HISTORY_SQL, False),
     ("server_space_summary", J.SERVER_SPACE_SUMMARY_SQL, False),
     ("database_space_daily", J.DATABASE_SPACE_DAILY_SQL, False),
     ("file_growth_top_k", J.FILE_GROWTH_TOP_K_SQL, True),
