@@ -1,7 +1,7 @@
 """Recovering speakers of chat transcripts and rendering canonical turns.
 
-A text is cut where a line starts with a speaker marker such as ``User:`` or
-``<|assistant|>``. The parts of a conversation are the observations of a hidden
+A text whose speaker is unknown is cut where a line starts with a speaker marker such
+as ``User:`` or ``<|assistant|>``; a turn with a role is one part as it stands. The parts of a conversation are the observations of a hidden
 Markov model whose states are the roles. What a part shows is its marker, if any,
 its length, whether it asks, and whether it opens the conversation. How roles follow
 each other and look like is counted over all parts with a marker. The Viterbi path
@@ -48,20 +48,25 @@ def transcript_parts(turns: DataFrame, conversation: str = "conv_id", turn: str
                      role: str = "role", text: str = "text") -> DataFrame:
     """Rows of one speaker each, in ``(turn, entry, part)`` order within a conversation.
 
-    A text's first part takes the row's own role as its marker if it has none in the
-    text. Blank parts are dropped, unless the text has no marker.
+    A row that names its role is one part, also if its lines look like speaker markers.
+    Blank parts are dropped, unless the text has no marker. ``copy`` keeps the parts of
+    repeated rows apart, and ``other`` is a role that isn't one of ``ROLES``.
     """
     texts = F.coalesce(F.col(text), F.lit(""))
-    marks = F.concat(F.array(F.lit("")), F.regexp_extract_all(texts, F.lit(MARKER), F.lit(0)))
-    cut = F.arrays_zip(F.split(texts, MARKER, -1).alias("content"), marks.alias("marker"))
+    said = F.nullif(F.lower(F.trim(F.col(role))), F.lit(""))
+    marks = F.when(said.isNull(), F.concat(F.array(F.lit("")), F.regexp_extract_all(texts, F.lit(MARKER), F.lit(0)))
+                   ).otherwise(F.array(F.lit("")))
+    pieces = F.when(said.isNull(), F.split(texts, MARKER, -1)).otherwise(F.array(texts))
+    cut = F.arrays_zip(pieces.alias("content"), marks.alias("marker"))
     row = turns.select(
         F.col(conversation).alias("conv_id"), F.col(turn).cast("long").alias("turn"),
-        F.lower(F.trim(F.col(role))).alias("said"), F.xxhash64(turn, role, text).alias("entry"),
+        said.alias("said"), F.xxhash64(turn, role, text).alias("entry"), F.monotonically_increasing_id().alias("copy"),
         F.size(marks).alias("parts"), F.posexplode(cut).alias("part", "p"))
     content = F.trim(F.regexp_replace("p.content", r"^\s+|\s+$", ""))
     marker = F.coalesce(_role_of(F.col("p.marker")), F.when(F.col("part") == 0, _role_of(F.col("said"))))
     return (row.withColumn("content", content).where("content <> '' OR parts = 1")
-            .select("conv_id", "turn", "entry", "part", marker.alias("marker"), "content")
+            .select("conv_id", "turn", "entry", "copy", "part", marker.alias("marker"), "content",
+                    F.when(marker.isNull(), F.col("said")).alias("other"))
             .withColumn("looks", F.least(F.floor(F.log2(F.length("content") + 1) / 2), F.lit(7)).cast("int") * 2
                         + F.col("content").rlike(r"[?？]\s*$").cast("int"))
             .withColumn("block", F.floor(F.coalesce("turn", F.lit(-1)) / BLOCK_TURNS)))
@@ -115,7 +120,7 @@ class RoleModel:
 
 def fit_roles(parts: DataFrame) -> RoleModel:
     """Count successions and looks over every part with a marker; a few dozen sums."""
-    order = Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_last(), "entry", "part")
+    order = Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_last(), "entry", "copy", "part")
     known = parts.withColumn("before", F.lag("marker").over(order)).withColumn("place", F.row_number().over(order))
     known = known.where("marker IS NOT NULL")
     follows = (known.where("before IS NOT NULL OR (place = 1 AND block <= 0)")
@@ -124,7 +129,7 @@ def fit_roles(parts: DataFrame) -> RoleModel:
     return RoleModel(follows, looks)
 
 
-_ORDER = [("turn", "ascending"), ("entry", "ascending"), ("part", "ascending")]
+_ORDER = [("turn", "ascending"), ("entry", "ascending"), ("copy", "ascending"), ("part", "ascending")]
 
 
 def recover_roles(parts: DataFrame, model: RoleModel) -> DataFrame:
@@ -176,13 +181,15 @@ def format_chats(turns: DataFrame, conversation: str = "conv_id", turn: str = "t
                  role: str = "role", text: str = "text") -> DataFrame:
     """One row per spoken part: ``(conv_id, turn, part, role, recovered, rendered)``.
 
-    ``recovered`` tells that no marker named the role. ``rendered`` is the turn in
+    ``recovered`` tells that neither the row nor a marker named the role. Other roles, such
+    as ``tool``, stay as they are. ``rendered`` is the turn in
     the canonical form ``<|role|>``, line break, content, ``<|end|>``. Rows without a
     turn number come last, rows without a conversation form one of their own, and
     repeated rows stay. A NULL text is an empty turn. An empty table gives no rows.
     """
     parts = saved(transcript_parts(turns, conversation, turn, role, text))
     named = recover_roles(parts, fit_roles(parts))
+    named = named.withColumn("role", F.coalesce("other", "role"))
     return named.select(
-        "conv_id", "turn", "part", "role", F.col("marker").isNull().alias("recovered"),
+        "conv_id", "turn", "part", "role", F.coalesce("marker", "other").isNull().alias("recovered"),
         F.concat(F.lit("<|"), "role", F.lit("|>\n"), "content", F.lit("<|end|>")).alias("rendered"))

@@ -6,7 +6,9 @@ which every executor must have.
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +28,13 @@ def tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@functools.cache
 def surrogate_key() -> str:
-    """The secret of the surrogates; set ``SURROGATE_KEY`` where results are shared."""
-    return os.environ.get("SURROGATE_KEY", "tablecare")
+    """The secret of the surrogates: ``SURROGATE_KEY``, or a random one for this session.
+
+    Set it where runs must give the same surrogates; who knows it can undo them.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

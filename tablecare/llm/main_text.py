@@ -7,7 +7,9 @@ low. An article or main element is the article as a whole. Elsewhere it is the
 smallest element that holds every block on a path above a threshold, every heading
 and every sentence; its other blocks belong to it. Elements that are never article
 text by their tag or by a word of their class, id or role are left out before,
-unless the article itself stands in them: layout wrappers have such names too.
+unless the article itself stands in them: layout wrappers have such names too. Inside
+an article some of these words can be its subject (a section "related-work"), so there
+the ratios decide: such an element goes only if none of its paths reads like prose.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ SKIPPED_NAMES = re.compile(
     r"newsletter|subscribe|signup|login|comments?|commentlist|disqus|replies|reply|respond|sidebar|widget\w*|menu\w*|"
     r"nav\w*|breadcrumbs?|pagination|pager|footer|header|masthead|social|share|sharing|related|recommended|tags|search|"
     r"toolbar|skip|copyright|legal|disclaimer|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+#: Those of them that no part of an article is called after.
+_NEVER_ARTICLE = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|popup|modal|newsletter|subscribe|signup|"
+    r"login|comments?|commentlist|disqus|replies|respond|sidebar|widget\w*|breadcrumbs?|pagination|pager)(?:$|[\s_-])", re.I)
 #: Comments can outweigh an article, so their size does not make them one.
 _COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)|respond", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -54,6 +60,9 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", r
 _PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 _SENTENCE = re.compile(r"[.!?…][\"'”’»)]*(?:\s|$)|[。！？]")
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that hold the article or a title of it, whatever their names.
+_ARTICLES = frozenset(["article", "main"])
+_NEVER_NAMED = _HEADINGS | _ARTICLES | {"html", "body"}
 
 
 class Block:
@@ -65,10 +74,14 @@ class Block:
         self.path, self.around, self.parts, self.linked = path, around, [], 0
 
 
-def blocks_of(html: str) -> list[Block]:
-    """The page's text blocks outside skipped elements, in page order."""
+def blocks_of(html: str) -> tuple[list[Block], set[int]]:
+    """The page's text blocks outside skipped elements, in page order.
+
+    Also the numbers of elements inside an article whose name leaves open what they are.
+    """
     out: list[Block] = []
     named: dict[int, str] = {}  # block elements with a name that marks other text
+    open_names: set[int] = set()
     stack: list[tuple[str, int, bool]] = []  # tag, element number, skipped
     number, current, at = 0, None, 0
 
@@ -124,7 +137,7 @@ def blocks_of(html: str) -> list[Block]:
         title = _article_header(tag, stack)
         skipped = (bool(stack) and stack[-1][2]) or (tag in SKIPPED and not title)
         number += 1
-        if names and not skipped and not title and tag not in ("html", "body", "main", "article"):
+        if names and not skipped and not title and tag not in _NEVER_NAMED:
             if "header" in names.lower() and _in_article(stack):
                 names = _HEADER.sub("", names)
             if SKIPPED_NAMES.search(names):
@@ -132,12 +145,16 @@ def blocks_of(html: str) -> list[Block]:
                     skipped = True
                 else:
                     named[number] = names
+                    if _in_article(stack) and not _NEVER_ARTICLE.search(names):
+                        open_names.add(number)
         stack.append((tag, number, skipped))
     text(html[at:])
     if named:
-        skip = named.keys() - _wrappers(out, named)
+        wrappers = _wrappers(out, named)
+        skip = named.keys() - wrappers - open_names
         out = [b for b in out if skip.isdisjoint(b.around)]
-    return out
+        open_names -= wrappers
+    return out, open_names
 
 
 def _wrappers(blocks: list[Block], named: dict[int, str]) -> set[int]:
@@ -197,27 +214,28 @@ def path_ratios(blocks: list[Block], texts: list[str]) -> dict[tuple, float]:
 
 def main_text(html: str) -> str:
     """The article's blocks, one to a line; empty if the page has no text of its own."""
-    blocks = blocks_of(html)
+    blocks, open_names = blocks_of(html)
     texts = [" ".join(unescape("".join(b.parts)).split()) for b in blocks]
     both = [(b, t) for b, t in zip(blocks, texts) if t]
     if not both:
         return ""
     blocks, texts = map(list, zip(*both))
-    articles = [i for i, b in enumerate(blocks) if "article" in b.path or "main" in b.path]
+    ratios = path_ratios(blocks, texts)
+    values = np.array(list(ratios.values()))
+    threshold = min(values.max(), values.std())
+    if open_names:
+        prose = {n for b in blocks if ratios[b.path] >= threshold for n in b.around}
+        dropped = open_names - prose
+        both = [(b, t) for b, t in both if dropped.isdisjoint(b.around)]
+    articles = [(b, t) for b, t in both if not _ARTICLES.isdisjoint(b.path)]
     if articles:
-        blocks, texts = [blocks[i] for i in articles], [texts[i] for i in articles]
-    else:
-        ratios = path_ratios(blocks, texts)
-        values = np.array(list(ratios.values()))
-        threshold = min(values.max(), values.std())
-        content = [b.around for b, t in zip(blocks, texts) if ratios[b.path] >= threshold or _prose(b, t)]
-        # The elements around all content; a single paragraph stands for the element around it.
-        shared = os.path.commonprefix(content)
-        if len(content) == 1 and len(shared) > 1:
-            shared = shared[:-1]
-        both = [(b, t) for b, t in zip(blocks, texts) if b.around[:len(shared)] == shared]
-        blocks, texts = map(list, zip(*both))
-    return "\n".join(t for b, t in zip(blocks, texts) if not _link_list(b, t))
+        return "\n".join(t for _, t in articles)
+    content = [b.around for b, t in both if ratios[b.path] >= threshold or _prose(b, t)]
+    # The elements around all content; a single paragraph stands for the element around it.
+    shared = os.path.commonprefix(content)
+    if len(content) == 1 and len(shared) > 1:
+        shared = shared[:-1]
+    return "\n".join(t for b, t in both if b.around[:len(shared)] == shared and not _link_list(b, t))
 
 
 def _prose(block: Block, text: str) -> bool:

@@ -4,7 +4,9 @@ A text that passes the base checks is compared with its language: the share of
 character classes and of common words is set against the mean shares of the
 language's own documents, by Jensen-Shannon distance. Symbol-ridden, shouted or
 tabular texts lie far from any prose. Distances of short texts are noisy, so the
-common words count only from a minimum length on.
+common words count only from a minimum length on. A language with few documents says
+little about its words, so there only the characters count, letters of all scripts as
+one class, against the documents of all languages.
 """
 
 from __future__ import annotations
@@ -28,10 +30,10 @@ MAX_CHARACTER_DISTANCE = 0.3
 MIN_WORDS_FOR_DISTANCE = 100
 MAX_WORD_DISTANCE = 0.1
 WORD_DISTANCE_BY_CHANCE = 2.4
-#: A language needs so many documents for a reference of its own.
+#: From so many documents on, a language is its own reference.
 MIN_REFERENCE_DOCS = 30
-#: The most common languages that get a reference; texts in others take the nearest.
-MAX_REFERENCES = 64
+#: References of so many languages, under 1 KB each, are sent to every task.
+BROADCAST_LANGUAGES = 10_000
 
 #: Frequent function words of English, French, German and Spanish.
 COMMON_WORDS = [w.encode() for w in (
@@ -54,6 +56,8 @@ def _classes() -> np.ndarray:
 
 
 _CLASS_OF = _classes()
+#: Lower case and the classes of letters outside ASCII.
+_LETTERS = [0, 8, 9]
 _TO_CLASS = (np.arange(10)[None, :] == _CLASS_OF[:, None]).astype(np.int64)
 
 
@@ -103,21 +107,18 @@ def text_measures(text: Column | str) -> Column:
     return measures(text)
 
 
-def language_references(measured: DataFrame) -> dict[str, np.ndarray]:
-    """Mean shares of character classes and common words of each language's documents.
+def language_references(measured: DataFrame) -> DataFrame:
+    """``(of, docs, reference)``: mean shares of character classes and common words.
 
-    Every document that passed the base checks counts, and counts alike. At most
-    ``MAX_REFERENCES`` languages come to the driver, one small array each.
+    Every language that has a document past the base checks gets a reference, from all of
+    these documents alike. Texts without a language make up one more.
     """
-    passed = measured.where("NOT base_failed AND lang IS NOT NULL")
     shares = F.concat(_shares("characters"), _shares("common_words"))
-    means = (passed.select("lang", F.posexplode(shares).alias("i", "share"))
-             .groupBy("lang", "i").agg(F.avg("share").alias("mean"), F.count("*").alias("docs"))
-             .where(F.col("docs") >= MIN_REFERENCE_DOCS)
-             .groupBy("lang").agg(F.max("docs").alias("docs"),
-                                  F.sort_array(F.collect_list(F.struct("i", "mean"))).alias("means")))
-    rows = means.orderBy(F.desc("docs"), "lang").limit(MAX_REFERENCES).collect()
-    return {r["lang"]: np.array([m["mean"] for m in r["means"]]) for r in rows}
+    return (measured.where("NOT base_failed").select("lang", F.posexplode(shares).alias("i", "share"))
+            .groupBy("lang", "i").agg(F.avg("share").alias("mean"), F.count("*").alias("docs"))
+            .groupBy(F.col("lang").alias("of")).agg(
+                F.max("docs").alias("docs"),
+                F.transform(F.sort_array(F.collect_list(F.struct("i", "mean"))), lambda m: m["mean"]).alias("reference")))
 
 
 def _shares(counts: str) -> Column:
@@ -135,29 +136,51 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((part(p) + part(q)) / 2, 0, 1))
 
 
-def reference_distances(references: dict[str, np.ndarray]):
-    """A function of (lang, characters, common words) giving both distances.
+def reference_distances(counts: Column, reference: Column, foreign: Column) -> Column:
+    """Jensen-Shannon distances of a text's characters and common words to a reference.
 
-    A language without a reference takes the nearest one; with no reference at all,
-    nothing can be compared and both distances are 0.
+    ``counts`` are those of ``text_measures``, characters first. Where the reference is
+    ``foreign``, all letters are one class and the common words have no distance.
     """
     n = _TO_CLASS.shape[1]
 
-    @text_function("characters double, common_words double")
-    def distances(lang: pa.Array, characters: pa.Array, common: pa.Array) -> pa.Array:
-        out = np.zeros((2, len(lang)))
-        if references and len(lang):
-            names = lang.to_pylist()
-            for k, (counts, part) in enumerate(((characters, slice(0, n)), (common, slice(n, None)))):
-                p = np.array(counts.to_pylist(), float).reshape(len(lang), -1)
-                p = p / np.maximum(p.sum(axis=1, keepdims=True), 1)
-                each = {name: js_distance(p, q[part]) for name, q in references.items()}
-                nearest = np.min(list(each.values()), axis=0)
-                out[k] = [each[x][i] if x in each else nearest[i] for i, x in enumerate(names)]
-        return pa.StructArray.from_arrays([pa.array(out[0]), pa.array(out[1])],
+    @text_function("struct<characters double, common_words double>")
+    def distances(counted: pa.Array, references: pa.Array, foreign: pa.Array) -> pa.Array:
+        if not len(counted):
+            return pa.array([], pa.struct([("characters", pa.float64()), ("common_words", pa.float64())]))
+        other = foreign.to_numpy(zero_copy_only=False)
+        p, q = (x.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(x), -1)
+                for x in (counted, references))
+        for x in (p, q):
+            letters = x[:, _LETTERS].sum(axis=1)
+            x[np.ix_(other, _LETTERS)] = 0
+            x[other, _LETTERS[0]] = letters[other]
+        found = [js_distance(p[:, part] / np.maximum(p[:, part].sum(axis=1, keepdims=True), 1), q[:, part])
+                 for part in (slice(0, n), slice(n, None))]
+        return pa.StructArray.from_arrays([pa.array(found[0]), pa.array(found[1], mask=other)],
                                           ["characters", "common_words"])
 
-    return distances
+    return distances(counts, reference, foreign)
+
+
+def _judged(measured: DataFrame, references: DataFrame) -> DataFrame:
+    """``measured`` with both distances and whether the text is ``near`` its reference."""
+    references = saved(references)
+    languages = references.count()
+    means = (references.select("docs", F.posexplode("reference").alias("i", "mean")).groupBy("i")
+             .agg((F.sum(F.col("mean") * F.col("docs")) / F.sum("docs")).alias("mean")).orderBy("i").collect())
+    size = _TO_CLASS.shape[1] + len(COMMON_WORDS) + 1
+    overall = F.array(*[F.lit(x) for x in [m["mean"] for m in means] or [0.0] * size])
+    if languages <= BROADCAST_LANGUAGES:
+        references = F.broadcast(references)
+    foreign = F.col("lang").isNull() | (F.coalesce("docs", F.lit(0)) < MIN_REFERENCE_DOCS)
+    judged = measured.join(references, F.col("lang") == F.col("of"), "left").withColumn("foreign", foreign)
+    judged = judged.withColumn("distance", reference_distances(
+        F.concat("characters", "common_words"), F.when(F.col("foreign"), overall).otherwise(F.col("reference")),
+        F.col("foreign")))
+    allowed = MAX_WORD_DISTANCE + WORD_DISTANCE_BY_CHANCE / F.sqrt("n_words")
+    return judged.withColumn("near", (F.col("distance.characters") <= MAX_CHARACTER_DISTANCE) & (
+        F.col("foreign") | (F.col("n_words") < MIN_WORDS_FOR_DISTANCE) | (F.col("distance.common_words") <= allowed)))
 
 
 def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -165,29 +188,21 @@ def quality_verdicts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """One row per document: its counts, both distances, ``base_failed`` and ``kept``.
 
     NULL, empty and blank texts have no words and fail. Repeated rows get a row
-    each; an empty table gives none. Texts in a NULL or rare language are held
-    against the nearest language.
+    each; an empty table gives none. In a language with few documents, and without one,
+    the characters are held against those of all documents.
     """
     measured = saved(
         docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"),
                     text_measures(F.col(text)).alias("m"))
         .select("doc_id", "lang", "m.*")
         .withColumn("base_failed", _base_failed(F.col("n_words"), F.col("n_repeat_words"))))
-    distances = reference_distances(language_references(measured))
-    judged = measured.withColumn("distance", distances("lang", "characters", "common_words"))
-    return judged.select(
+    return _judged(measured, language_references(measured)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & _near(F.col("distance"), F.col("n_words"))).alias("kept"),
+        (~F.col("base_failed") & F.col("near")).alias("kept"),
         F.col("distance.characters").alias("character_distance"),
         F.col("distance.common_words").alias("word_distance"))
 
 
-def _near(distance: Column, n_words: Column) -> Column:
-    return ((distance["characters"] <= MAX_CHARACTER_DISTANCE)
-            & ((n_words < MIN_WORDS_FOR_DISTANCE)
-               | (distance["common_words"] <= MAX_WORD_DISTANCE + WORD_DISTANCE_BY_CHANCE / F.sqrt(n_words))))
-
-
 def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                         lang: str = "lang") -> DataFrame:
     """The documents whose verdict is ``kept``, with all their columns.
@@ -197,10 +212,8 @@ def keep_good_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     measured = docs.select(F.struct("*").alias("doc"), F.col(lang).alias("lang"),
                            text_measures(F.col(text)).alias("m")).select("doc", "lang", "m.*").withColumn(
         "base_failed", _base_failed(F.col("n_words"), F.col("n_repeat_words")))
-    distance = reference_distances(language_references(saved(measured.drop("doc"))))
-    return (measured.withColumn("distance", distance("lang", "characters", "common_words"))
-            .where(~F.col("base_failed") & _near(F.col("distance"), F.col("n_words")))
-            .select("doc.*"))
+    references = language_references(saved(measured.drop("doc")))
+    return _judged(measured.where("NOT base_failed"), references).where("near").select("doc.*")
 
 
 def _base_failed(n_words: Column, n_repeat_words: Column) -> Column:

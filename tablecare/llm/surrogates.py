@@ -28,10 +28,14 @@ GIVEN_NAMES = {
 }
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _NAME = r"\p{Lu}[\p{L}'’-]{1,30}+"
+#: Names that are also words at the start of a sentence, or months.
+AMBIGUOUS_NAMES = "April August Bill Art Frank Grace Hope Joy June Long Mark May Might Rich Rose Will Young".split()
 #: What announces a name or a secret; it stays in the text.
 TITLE = r"(?:Mrs|Mr|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora|Señor|Sra|Sr|Г-жа|Г-н)\.?\s"
 SECRET_NAME = (r"(?:[Tt]oken|TOKEN|[Ss]ecret|SECRET|[Pp]assword|PASSWORD|[Pp]asswd|[Aa]pi[_-]?[Kk]ey|API[_-]?KEY)"
                r"\s{0,3}[=:]\s{0,3}[\"']?")
+#: What precedes a full name that has neither title nor known given name.
+INTRODUCTION = r"(?:[Mm]y name is|[Nn]ame:|[Cc]ontact:|[Pp]atient:|[Cc]ustomer:|[Ss]igned:?)\s"
 #: Known given names and a surname, without a title.
 FULL_NAME = rf"(?:(?:{'|'.join(' '.join(GIVEN_NAMES.values()).split())}) ){{1,3}}{_NAME}"
 #: Patterns in order of precedence. All begin where a word or number begins, and
@@ -43,13 +47,15 @@ PATTERNS = {
     "ip": rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "iban": r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "national_id": r"\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])",
+    "card": r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{2,7}(?![\d-])",
     "phone": r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
              r"|\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|\d{3}[.-]\d{3}[.-]\d{4}(?![\d-])",
-    "person": rf"{TITLE}{_NAME}(?: {_NAME}){{0,2}}|{FULL_NAME}",
+    "person": rf"{TITLE}{_NAME}(?: {_NAME}){{0,2}}|{INTRODUCTION}{_NAME}(?: {_NAME}){{1,2}}|{FULL_NAME}",
 }
 ANY_ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 
+#: Long numbers whose check digit is wrong are no card numbers and stay.
+NUMBER = "number"
 _HEX = "0123456789abcdef"
 #: Letters move within these; others stay as they are.
 ALPHABETS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "AEIOU", "BCDFGHJKLMNPQRSTVWXYZ",
@@ -124,17 +130,18 @@ def _moved_person(key: str, entity: Column) -> Column:
 
 
 def entity_type(entity: Column) -> Column:
-    """The type of a text that ``ANY_ENTITY`` found."""
-    kind = F.when(entity.rlike(f"^(?:{TITLE}|{FULL_NAME}$)"), "person").when(entity.rlike("^" + SECRET_NAME), "secret")
+    """The type of a text that ``ANY_ENTITY`` found; ``NUMBER`` if it only looks like a card."""
+    kind = F.when(entity.rlike(f"^(?:{TITLE}|{INTRODUCTION}|{FULL_NAME}$)"), "person").when(entity.rlike("^" + SECRET_NAME), "secret")
     for name in ("email", "ip", "iban", "national_id", "card", "phone"):
-        kind = kind.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), name)
+        this = F.when(_check_sum(F.regexp_replace(entity, r"\D", "")) % 10 == 0, name).otherwise(NUMBER) if name == "card" else name
+        kind = kind.when(entity.rlike(f"^(?:{PATTERNS[name]})$"), this)
     return kind.otherwise("secret")
 
 
 def surrogate(found: Column, key: str) -> Column:
     """The replacement of one detected entity under ``key``."""
     kind = entity_type(found)
-    cue = F.regexp_extract(found, rf"^(?:{TITLE}|{SECRET_NAME}|\+\d{{1,3}}(?=\D)|[A-Z]{{2}}(?=\d{{2}}))?", 0)
+    cue = F.regexp_extract(found, rf"^(?:{TITLE}|{INTRODUCTION}|{SECRET_NAME}|\+\d{{1,3}}(?=\D)|[A-Z]{{2}}(?=\d{{2}}))?", 0)
     cue = F.when(kind.isin("person", "secret", "phone", "iban"), cue).otherwise("")
     entity = F.substring(found, F.length(cue) + 1, F.length(found))
     new = (F.when(kind == "email", F.concat(_moved(key, "email", entity), F.lit(".example")))
@@ -143,7 +150,7 @@ def surrogate(found: Column, key: str) -> Column:
            .when(kind == "person", _moved_person(key, entity))
            .when(entity.rlike("^[0-9a-f]+$"), _moved(key, "secret", entity, [_HEX]))
            .otherwise(_moved(key, "other", entity)))
-    return F.concat(cue, new)
+    return F.when(kind == NUMBER, found).otherwise(F.concat(cue, new))
 
 
 def _bare(name: Column) -> Column:
@@ -164,7 +171,8 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text",
     """``docs`` with every entity in ``text`` replaced; other columns stay as they are.
 
     Adds an array column of the types found, in text order, named ``entities``
-    (none if that is None). Texts without entities, NULL and empty ones come back
+    (none if that is None). Later mentions of a name are replaced too, unless the name is
+    also another word. Texts without entities, NULL and empty ones come back
     unchanged, with an empty array. Different keys give different surrogates; who
     knows the key can undo them, so keep it apart from the data.
     """
@@ -172,9 +180,11 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text",
         F.regexp_extract_all(text, F.lit(ANY_ENTITY), F.lit(0)),
         F.array().cast("array<string>")).alias("found"))
     persons = F.filter("found", lambda e: entity_type(e) == "person")
-    found = found.withColumn("names", F.flatten(F.transform(persons, lambda e: F.transform(
-        F.split(F.regexp_replace(e, "^" + TITLE, ""), " "), _bare))))
     original = F.col("doc")[text]
+    names = F.flatten(F.transform(persons, lambda e: F.transform(
+        F.split(F.regexp_replace(e, f"^(?:{TITLE}|{INTRODUCTION})", ""), " "), _bare)))
+    found = found.withColumn("names", F.filter(names, lambda n: ~n.isin(AMBIGUOUS_NAMES) & (
+        F.instr(original, F.concat(F.lit(" "), F.lower(n), F.lit(" "))) == 0)))
     woven = F.array_join(F.zip_with(
         F.split(original, ANY_ENTITY, -1), F.transform("found", lambda e: surrogate(e, key)),
         lambda a, b: F.concat(F.when(F.size("names") > 0, _later_mentions(a, F.col("names"), key)).otherwise(a),
@@ -182,5 +192,5 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text",
     clean = F.when(F.size("found") > 0, woven).otherwise(original)
     columns = [clean.alias(c) if c == text else F.col("doc")[c].alias(c) for c in docs.columns if c != entities]
     if entities:
-        columns.append(F.transform("found", entity_type).alias(entities))
+        columns.append(F.filter(F.transform("found", entity_type), lambda kind: kind != NUMBER).alias(entities))
     return found.select(*columns)

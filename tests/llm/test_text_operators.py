@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -153,6 +154,19 @@ def test_quality_counts_and_verdicts(spark, docs):
     assert sorted(r["doc_id"] for r in quality.keep_good_documents(table).collect()) == list(range(40))
 
 
+@pytest.mark.parametrize("count", [1, 29, 30])
+def test_clean_texts_stay_in_rare_and_common_languages(spark, count):
+    """The Polish, Greek and shouted texts are made up for the test."""
+    polish = "nie jest to że się na do rzeka kamień światło siedem lampa papier, dom. Źródło pod idąc".split()
+    greek = "το ποτάμι και η πέτρα είναι στο φως, επτά λάμπες. Χαρτί σπίτι κάτω από περπατώντας".split()
+    rows = [(i, prose(200), "en") for i in range(40)]
+    rows += [(100 + i, " ".join(RNG.choice(polish) for _ in range(300)), "pl") for i in range(count)]
+    rows += [(200 + i, " ".join(RNG.choice(greek) for _ in range(300)), "el") for i in range(count)]
+    junk = [(300, prose(200).upper().replace(" ", "!! "), "xx"), (301, " ".join("| 12 # 7 $ |" for _ in range(60)), None)]
+    kept = quality.keep_good_documents(spark.createDataFrame(rows + junk, "doc_id long, text string, lang string"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [r[0] for r in rows]
+
+
 def test_packing_fills_sequences(docs, tokenizer_path):
     rows = packing.packed_documents(docs.union(docs), tokenizer_path, capacity=256).collect()
     places: dict[int, list] = {}
@@ -228,6 +242,21 @@ def test_names_without_title_and_later_mentions(spark):
     assert got[1]["text"].endswith(f" {new} came. {new} left, Stone stayed.")
 
 
+def test_other_words_and_numbers_stay(spark):
+    """The persons and card numbers here are made up for the test."""
+    texts = ["Mrs. May spoke in May. May we go?", "After Mr. Will Long came, Will he stay? A Long day.", "Sent at 1700000000000.",
+             "Order 9807915762804490, paid with 4417744280351547.", "My name is Priya Raman. Contact: Wei Zhang", "Mr. Stark left the stark room. Stark!"]
+    got = by_id(surrogates.replace_entities(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key"))
+    assert got[0]["text"].endswith(" spoke in May. May we go?") and "Mrs. May" not in got[0]["text"]
+    assert got[1]["text"].endswith(" came, Will he stay? A Long day.")
+    assert got[2]["text"] == texts[2] and got[2]["entities"] == []
+    assert got[3]["text"].startswith("Order 9807915762804490, paid with ") and "4417744280351547" not in got[3]["text"]
+    assert got[3]["entities"] == ["card"]
+    assert not {"Priya", "Raman", "Wei", "Zhang"} & set(re.findall(r"\w+", got[4]["text"]))
+    assert got[4]["text"].startswith("My name is ") and ". Contact: " in got[4]["text"]
+    assert got[5]["text"].endswith(" left the stark room. Stark!")
+
+
 def test_main_text_of_pages(spark):
     article = "<h1>Title &amp; more</h1><p>First   paragraph, with <b>bold</b> text.<p>Second one; it is longer, too.</p>"
     page = ("<html><head><title>x</title><style>p{}</style></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>"
@@ -262,6 +291,19 @@ def test_main_text_of_wrapped_pages():
         assert main_text.main_text(f"<body>{page}</body>").split("\n") == want
 
 
+def test_ratios_decide_on_parts_that_are_named_like_other_text(monkeypatch):
+    text = "A sentence about earlier work, with commas, that goes on for a while."
+    page = (f"<body><article><h1>Title</h1><p>{text}</p><h2 id='search-algorithms'>Search</h2>"
+            f"<section id='related-work'><p>{text}</p><p>{text}</p></section><div class='social-history'><p>{text}</p></div>"
+            "<div class='related'><ul><li><a href='/x'>Read on</a></li></ul></div><div class='share'><a href='/y'>Post</a></div>"
+            "<ul><li><a href='/source'>A source</a></li></ul></article></body>")
+    want = ["Title", text, "Search", text, text, text, "A source"]
+    assert main_text.main_text(page).split("\n") == want
+    monkeypatch.setattr(main_text, "path_ratios", lambda blocks, texts: {
+        b.path: float(i % 2) for i, b in enumerate(reversed(blocks))})
+    assert main_text.main_text(page).split("\n") != want
+
+
 def made_up_turns(n: int) -> list[tuple]:
     """Chats made up for the test: short questions, long answers."""
     out = []
@@ -287,6 +329,32 @@ def test_chat_roles_are_recovered(spark, monkeypatch):
     assert rendered == ["<|user|>\nHi there\nwith a line<|end|>", "<|assistant|>\nHello<|end|>"]
 
 
+def test_turns_with_a_role_stay_whole(spark):
+    """The turns are made up for the test."""
+    answer = "Here it is.\nModel: Z-10\nAnswer: it has 8 GB."
+    rows = [(1, 0, "user", "Which?"), (1, 1, "assistant", answer), (1, 2, "Tool", "{}"),
+            (2, 0, None, "User: a\nBot: b"), (2, 0, None, "User: a\nBot: b")]
+    got = chat.format_chats(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert [(r["role"], r["rendered"]) for r in got if r["conv_id"] == 1 and r["turn"] == 1] == [
+        ("assistant", f"<|assistant|>\n{answer}<|end|>")]
+    assert [(r["role"], r["recovered"]) for r in got if r["turn"] == 2] == [("tool", False)]
+    assert [r["role"] for r in got if r["conv_id"] == 2] == ["user", "assistant"] * 2
+
+
+def test_viterbi_path_is_the_best_of_all():
+    model = chat.RoleModel([(None, "user", 5), ("user", "assistant", 9), ("assistant", "user", 7)],
+                           [("user", 3, 6), ("assistant", 10, 8), ("system", 12, 2)])
+    for _ in range(20):
+        looks = [RNG.randrange(16) for _ in range(5)]
+        shown = model.emissions([RNG.choice([None, None, "user"]) for _ in looks], looks)
+
+        def score(path):
+            return model.starts[path[0]] + sum(shown[i, s] for i, s in enumerate(path)) + sum(
+                model.moves[a, b] for a, b in zip(path, path[1:]))
+        best = max(itertools.product(range(3), repeat=5), key=score)
+        assert score(model.path(shown, None, None)) == pytest.approx(score(best))
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, prose(80) + (" rotten vile" if i % 5 == 0 else ""), 1, int(i % 5 == 0)) for i in range(400)]
     docs = spark.createDataFrame([r[:2] for r in rows] + [(None, None), (999, "")], "doc_id long, text string")
