@@ -75,7 +75,7 @@ def test_a_run_repairs_keys_of_every_type(spark, registry):
 
 def test_a_repair_that_leaves_disorder_is_never_finished(spark, registry, monkeypatch):
     # A writer that ignores the sort key stands in for a repair that does not work.
-    monkeypatch.setattr(rw, "_write_sorted", lambda df, spec, target, *a: df.repartition(3).write.mode("append")
+    monkeypatch.setattr(rw, "write_sorted", lambda df, spec, target, *a: df.repartition(3).write.mode("append")
                         .partitionBy(*spec.partition_columns).parquet(target))
     root = tempfile.mkdtemp() + "/run"
     opts = RunOptions(scan_mode="DETAILED", zone_rows=100, min_pages_exclusive=-1, rebuild_stats=False)
