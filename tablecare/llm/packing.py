@@ -11,6 +11,8 @@ one island holds all that remain.
 from __future__ import annotations
 
 import bisect
+import itertools
+import math
 import random
 import zlib
 
@@ -25,12 +27,12 @@ from tablecare.llm.tokens import token_ids
 CAPACITY = 2048
 END_ID = 0
 ISLAND_PIECES = 2000
-POPULATION = 4
-GENERATIONS = 12
+POPULATION = 3
+GENERATIONS = 6
 #: Full sequences that migrate with each one that is not full.
 FILLERS = 3
-#: Migrations after which every sequence is settled as it is.
-MAX_EPOCHS = 5
+#: Migration ends when it leaves more than this share of the documents unsettled.
+STALLED = 0.9
 #: A sequence with at most this share of free tokens is elite.
 ELITE_SLACK = 1 / 256
 
@@ -81,7 +83,7 @@ def best_fit(lengths: list[int], groups: list[list[int]], displaced: list[int],
 def crossover(lengths: list[int], receiver: list[list[int]], donor: list[list[int]],
               share: float, rng: random.Random, capacity: int) -> list[list[int]]:
     """Inject the donor's fullest groups whole, repair the receiver around them."""
-    fill = lambda g: sum(lengths[i] for i in g)
+    fill = lambda g: sum(map(lengths.__getitem__, g))
     best = sorted(donor, key=fill, reverse=True)[:max(1, int(share * len(donor)))]
     moved = {i for g in best for i in g}
     intact = [g for g in receiver if moved.isdisjoint(g)]
@@ -95,26 +97,27 @@ def crossover(lengths: list[int], receiver: list[list[int]], donor: list[list[in
 def evolve(lengths: list[int], capacity: int = CAPACITY, seed: int = 0) -> list[list[int]]:
     """Groups of document positions in as few sequences as the search finds.
 
-    Ends early once the number of sequences equals the bound that total length sets.
+    Packings of documents in chance order are crossed until the number of sequences
+    equals the bound that total length sets. If that takes long, a packing from the longest
+    document to the shortest joins them.
     """
     rng = random.Random(seed)
     bound = -(-sum(lengths) // capacity)
     order = sorted(range(len(lengths)), key=lambda i: -lengths[i])
-    fitness = lambda groups: (len(groups), -sum(sum(lengths[i] for i in g) ** 2 for g in groups))
-    people = [best_fit(lengths, [], order, capacity)]
-    if len(people[0]) <= bound:
-        return people[0]
-    for _ in range(POPULATION - 1):
-        jitter = sorted(order, key=lambda i: -lengths[i] * rng.uniform(0.9, 1))
-        people.append(best_fit(lengths, [], jitter, capacity))
-    people.sort(key=fitness)
-    for _ in range(GENERATIONS):
-        if len(people[0]) <= bound:
+
+    def rated(groups: list[list[int]]) -> tuple[int, int, list[list[int]]]:
+        return len(groups), -sum(sum(map(lengths.__getitem__, g)) ** 2 for g in groups), groups
+
+    people = sorted(rated(best_fit(lengths, [], rng.sample(order, len(order)), capacity)) for _ in range(POPULATION))
+    for generation in range(2 * GENERATIONS):
+        if people[0][0] <= bound:
             break
-        a, b = rng.sample(people, 2)
-        people.append(crossover(lengths, a, b, rng.uniform(0.3, 0.9), rng, capacity))
-        people = sorted(people, key=fitness)[:POPULATION]
-    return people[0]
+        if generation == GENERATIONS:
+            people.append(rated(best_fit(lengths, [], order, capacity)))
+        (*_, a), (*_, b) = rng.sample(people, 2)
+        people.append(rated(crossover(lengths, a, b, rng.uniform(0.3, 0.9), rng, capacity)))
+        people = sorted(people)[:POPULATION]
+    return people[0][2]
 
 
 def _island(epoch: int, last: bool, capacity: int):
@@ -152,10 +155,12 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     schema = left.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"),
                                "elite": F.lit(True)}).schema
     settled: DataFrame | None = None
-    for epoch in range(MAX_EPOCHS):
-        islands = max(1, -(-left.count() // ISLAND_PIECES))
-        last = islands == 1 or epoch == MAX_EPOCHS - 1
-
+    before = math.inf
+    for epoch in itertools.count():
+        rows = left.count()
+        islands = max(1, -(-rows // ISLAND_PIECES))
+        last = islands == 1 or rows > STALLED * before
+        before = rows
         where = F.pmod(F.xxhash64(F.lit(epoch), "_row"), F.lit(islands)).alias("island")
         packed = saved(left.groupBy(where).applyInArrow(_island(epoch, last, capacity), schema))
         elite = packed.where("elite").drop("elite", "_row")
@@ -163,7 +168,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         if last:
             return settled
         left = packed.where("NOT elite").select(left.columns)
-    return settled
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
