@@ -18,6 +18,9 @@ over table rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,31 +43,78 @@ def partition_files(zones: DataFrame) -> DataFrame:
                  .agg(F.max("file_bytes").alias("file_bytes")))
 
 
-def fragmentation_of(zones: DataFrame) -> DataFrame:
-    """``zones`` and ``fragmentation`` per partition from zones with both key bounds."""
+def _first_key(key: dict | int) -> tuple:
+    """A key bound as Spark orders it: a number, or the filled fields of ``KEY_TYPE``."""
+    if not isinstance(key, dict):
+        return (key,)
+    real = key["real"]
+    if real is not None:  # NaN is greater than all numbers
+        return (real != real, 0.0 if real != real else real)
+    return tuple(v for v in key.values() if v is not None)
+
+
+def _count_disorder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each partition's sorted zones in a task: their number, how many begin below the
+    end of the one before, the first zone and the end of the last one."""
+    current, run, schema = None, None, None
+    for batch in batches:
+        schema = pa.schema([*batch.schema, ("last_max", batch.schema.field("key_max").type), ("zones", pa.int64()),
+                            ("disorder", pa.int64())])
+        done = []
+        for table, path, least, greatest in zip(*(c.to_pylist() for c in batch.columns)):
+            if (table, path) != current:
+                done += [run] if run else []
+                current = (table, path)
+                run = [table, path, least, greatest, greatest, 1, 0]
+            else:
+                run[5] += 1
+                run[6] += _first_key(least) < _first_key(run[4])
+                run[4] = greatest
+        if done:
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*done), schema)], schema=schema)
+    if run:
+        yield pa.record_batch([pa.array([c], f.type) for c, f in zip(run, schema)], schema=schema)
+
+
+def fragmentation_of(zones: DataFrame, spread: bool = False) -> DataFrame:
+    """``zones`` and ``fragmentation`` per partition from zones with both key bounds.
+
+    With ``spread``, the zones of all partitions are sorted together over all tasks. Each
+    task counts the disorder inside its stretch, and one row per stretch carries the end
+    of its last zone to the next. So a partition with a billion zones is no single task.
+    """
     keyed = zones.filter(F.col("key_min").isNotNull() & F.col("key_max").isNotNull())
+    order = [*PART_KEY, "key_min", "key_max"]
+    before = F.col("key_max")
+    if spread:
+        kind = keyed.schema["key_max"].dataType.simpleString()
+        keyed = (keyed.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+                 .mapInArrow(_count_disorder, f"table_id bigint, partition_path string, key_min {kind}, key_max {kind}, "
+                                              f"last_max {kind}, zones bigint, disorder bigint"))
+        before = F.col("last_max")
+    else:
+        keyed = keyed.withColumns({"zones": F.lit(1), "disorder": F.lit(0)})
     flagged = keyed.withColumn(
-        "_ooo", F.coalesce(F.col("key_min") < F.lag("key_max").over(_zone_order()), F.lit(False)))
+        "_ooo", F.coalesce(F.col("key_min") < F.lag(before).over(_zone_order()), F.lit(False)).cast("int"))
     return (flagged.groupBy(*PART_KEY)
-                   .agg(F.count(F.lit(1)).alias("zones"),
-                        F.count_if("_ooo").alias("_ooo"))
+                   .agg(F.sum("zones").alias("zones"), F.sum(F.col("_ooo") + F.col("disorder")).alias("_ooo"))
                    .select(*PART_KEY, "zones",
                            (F.lit(100.0) * F.col("_ooo")
                             / F.greatest(F.col("zones") - 1, F.lit(1))).alias("fragmentation")))
 
 
-def layout_stats_limited(registry: DataFrame, zones: DataFrame) -> DataFrame:
+def layout_stats_limited(registry: DataFrame, zones: DataFrame, spread: bool = False) -> DataFrame:
     """Fragmentation and page count of every partition of every sorted table.
 
     Zones are row groups from file footers (key bounds from their statistics).
     ``partition_number`` ranks partition paths within a table from 1 (an
     unpartitioned table is one partition); a partition without usable key
-    statistics gets NULL fragmentation.
+    statistics gets NULL fragmentation. ``spread`` suits partitions with very many zones.
     """
     z = zones.join(sorted_tables(registry).select("table_id"), "table_id", "left_semi")
     pages = (partition_files(z).groupBy(*PART_KEY)
                                .agg(bytes_to_pages(F.sum("file_bytes")).alias("page_count")))
-    frag = fragmentation_of(z)
+    frag = fragmentation_of(z, spread)
     numbered = pages.withColumn(
         "partition_number",
         F.dense_rank().over(Window.partitionBy("table_id")

@@ -9,10 +9,12 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablecare.functions.sortkeys import comparable_key, comparable_value
 from tablecare.operators import measure as ms
 from tablecare.operators import rewrite as rw
+from tablecare.operators.layout import fragmentation_of
 from tablecare.plans.run import MaintenanceFailed, RunOptions, run_maintenance, run_outcome
 
 REGISTRY = ("table_id bigint, database_id bigint, table_name string, location string, sort_key string, "
@@ -63,6 +65,20 @@ def test_every_partition_has_a_row_in_every_mode(spark, registry, mode):
     assert all(r.fragmentation is not None and r.zones > 0 for r in got.values())
 
 
+def test_zones_spread_over_tasks_equal_one_window_per_partition(spark):
+    rng = random.Random(2)
+    rows = [(t, p, lo, lo + rng.randrange(12)) for t in (1, 2) for p in (None, "p=1") for lo in rng.choices(range(900), k=400)]
+    zones = spark.createDataFrame(rows + [(3, None, None, None)], "table_id long, partition_path string, lo long, hi long")
+    for kind in (T.LongType(), T.StringType(), T.DoubleType()):
+        def as_key(c):
+            return F.col(c) if kind == T.LongType() else comparable_key(
+                F.lpad(F.col(c).cast("string"), 5, "0") if kind == T.StringType() else F.when(F.col(c) > 880, float("nan")).otherwise(
+                    F.col(c).cast("double")), kind)
+        keyed = zones.select("table_id", "partition_path", as_key("lo").alias("key_min"), as_key("hi").alias("key_max"))
+        want, got = ({tuple(r) for r in fragmentation_of(keyed, spread).collect()} for spread in (False, True))
+        assert got == want and len(got) == 4
+
+
 def test_a_run_repairs_keys_of_every_type(spark, registry):
     opts = RunOptions(scan_mode="DETAILED", zone_rows=100, min_pages_exclusive=-1, rebuild_stats=False)
     result = run_maintenance(spark, registry, None, tempfile.mkdtemp() + "/run", opts)
