@@ -122,45 +122,37 @@ def language_references(measured: DataFrame) -> DataFrame:
 
 
 def _shares(counts: str) -> Column:
-    total = F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
+    total = F.greatest(F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(1))
     return F.transform(counts, lambda x: x / total)
 
 
-def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
-    """Jensen-Shannon distance (base 2, 0 to 1) of each row of ``p`` to ``q``."""
-    m = (p + q) / 2
+def js_distance(p: Column, q: Column) -> Column:
+    """Jensen-Shannon distance (base 2, 0 to 1) of two arrays of shares."""
+    def part(x: Column, other: Column) -> Column:
+        return F.when(x > 0, x * F.log2(2 * x / (x + other))).otherwise(0.0)
 
-    def part(x):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            return np.where(x > 0, x * np.log2(x / m), 0).sum(axis=-1)
-    return np.sqrt(np.clip((part(p) + part(q)) / 2, 0, 1))
+    terms = F.zip_with(p, q, lambda x, y: part(x, y) + part(y, x))
+    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
 
 
-def reference_distances(counts: Column, reference: Column, foreign: Column) -> Column:
-    """Jensen-Shannon distances of a text's characters and common words to a reference.
+def _one_letter_class(shares: Column) -> Column:
+    """Character shares with all letters in the first class."""
+    rest = [shares[i] for i in range(_TO_CLASS.shape[1]) if i not in _LETTERS]
+    return F.array(sum((shares[i] for i in _LETTERS), F.lit(0.0)), *rest)
 
-    ``counts`` are those of ``text_measures``, characters first. Where the reference is
-    ``foreign``, all letters are one class and the common words have no distance.
+
+def reference_distances(reference: Column, foreign: Column) -> Column:
+    """Distances of ``characters`` and ``common_words`` to a reference, characters first.
+
+    Where the reference is ``foreign``, all letters are one class and the common words have
+    no distance. Built-in functions do this, so no second Python worker holds memory.
     """
     n = _TO_CLASS.shape[1]
-
-    @text_function("struct<characters double, common_words double>")
-    def distances(counted: pa.Array, references: pa.Array, foreign: pa.Array) -> pa.Array:
-        if not len(counted):
-            return pa.array([], pa.struct([("characters", pa.float64()), ("common_words", pa.float64())]))
-        other = foreign.to_numpy(zero_copy_only=False)
-        p, q = (x.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(x), -1)
-                for x in (counted, references))
-        for x in (p, q):
-            letters = x[:, _LETTERS].sum(axis=1)
-            x[np.ix_(other, _LETTERS)] = 0
-            x[other, _LETTERS[0]] = letters[other]
-        found = [js_distance(p[:, part] / np.maximum(p[:, part].sum(axis=1, keepdims=True), 1), q[:, part])
-                 for part in (slice(0, n), slice(n, None))]
-        return pa.StructArray.from_arrays([pa.array(found[0]), pa.array(found[1], mask=other)],
-                                          ["characters", "common_words"])
-
-    return distances(counts, reference, foreign)
+    own, other = _shares("characters"), F.slice(reference, 1, n)
+    characters = F.when(foreign, js_distance(_one_letter_class(own), _one_letter_class(other))).otherwise(
+        js_distance(own, other))
+    words = F.when(~foreign, js_distance(_shares("common_words"), F.slice(reference, n + 1, len(COMMON_WORDS) + 1)))
+    return F.struct(characters.alias("characters"), words.alias("common_words"))
 
 
 def _judged(measured: DataFrame, references: DataFrame) -> DataFrame:
@@ -176,8 +168,7 @@ def _judged(measured: DataFrame, references: DataFrame) -> DataFrame:
     foreign = F.col("lang").isNull() | (F.coalesce("docs", F.lit(0)) < MIN_REFERENCE_DOCS)
     judged = measured.join(references, F.col("lang") == F.col("of"), "left").withColumn("foreign", foreign)
     judged = judged.withColumn("distance", reference_distances(
-        F.concat("characters", "common_words"), F.when(F.col("foreign"), overall).otherwise(F.col("reference")),
-        F.col("foreign")))
+        F.when(F.col("foreign"), overall).otherwise(F.col("reference")), F.col("foreign")))
     allowed = MAX_WORD_DISTANCE + WORD_DISTANCE_BY_CHANCE / F.sqrt("n_words")
     return judged.withColumn("near", (F.col("distance.characters") <= MAX_CHARACTER_DISTANCE) & (
         F.col("foreign") | (F.col("n_words") < MIN_WORDS_FOR_DISTANCE) | (F.col("distance.common_words") <= allowed)))
