@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import struct
 from collections.abc import Callable, Iterator
 
@@ -32,6 +33,14 @@ LONGEST_REMEMBERED = 64
 #: Punctuation that is a token run of its own after a letter. The apostrophe can
 #: start a contraction and ``>`` can end a special token, so they are not here.
 TRAILING = b".,;:!?*%&$#|"
+ENDS_IN_LETTER = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])\Z").search
+#: Lower-case words whose ids a model may give alone, each pattern with words to try it on.
+PLAIN_WORDS = {"[a-z\u00df-\u00f6\u00f8-\u00ff]+": ("the", "zqxv", "gr\u00f6\u00dfe", "d\u00e9j\u00e0", "\u00ed\u00f1\u00ff"),
+               "[a-z]+": ("the", "a", "international", "zqxv", "thingandthe"),
+               "(?!)": ()}
+#: Byte-level models write a byte as the character of that number, and the bytes that
+#: have no visible one as the characters from 256 on.
+BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class PieceEncoder:
@@ -47,15 +56,17 @@ class PieceEncoder:
         self.folds_case = '"Lowercase"' in self.tokenizer.to_str()[:20_000]
         # Where the model alone gives a plain word the same ids, it saves the steps before it.
         self.model = self.tokenizer.model
-        self.direct = all(self._by_model(w) == self.tokenizer.encode(w, add_special_tokens=False).ids
-                          for w in ("the", "a", "international", "zqxv", "thingandthe"))
+        self.plain = next(re.compile(pattern).fullmatch for pattern, words in PLAIN_WORDS.items()
+                          if all(self._by_model(w.encode()) == self.tokenizer.encode(w, add_special_tokens=False).ids
+                                 for w in words))
         self.measure = measure
         # Two generations: pieces that keep coming back survive when the older one goes.
         self.recent: dict[bytes, object] = {}
         self.older: dict[bytes, object] = {}
 
-    def _by_model(self, word: str) -> list[int]:
-        return [token.id for token in self.model.tokenize(word)]
+    def _by_model(self, word: bytes) -> list[int]:
+        characters = word.decode() if word.isascii() else word.decode("latin-1").translate(BYTE_CHARACTERS)
+        return [token.id for token in self.model.tokenize(characters)]
 
     def pieces(self, texts: pa.Array) -> pa.ListArray:
         """The white-space separated pieces of each text; a text's ends can give empty ones."""
@@ -65,28 +76,32 @@ class PieceEncoder:
             texts = pc.if_else(pc.match_substring_regex(texts, "<\\||[\u0300-\u036f]"), texts, pc.ascii_lower(texts))
         return pc.ascii_split_whitespace(texts)
 
-    def measures(self, pieces: list[bytes]) -> dict[bytes, object]:
-        """The measure of each piece, encoding only those not remembered."""
+    def measures(self, pieces: list[bytes]) -> list:
+        """The measures of distinct pieces, encoding only those not remembered."""
         recent, older = self.recent.get, self.older.get
-        values = {piece: recent(piece) or older(piece) for piece in pieces}
+        measures = list(map(recent, pieces))
+        missing = [i for i, value in enumerate(measures) if not value]
+        values = {pieces[i]: older(pieces[i]) for i in missing}
         parts = {piece: self._parts(piece) for piece, value in values.items() if not value}
         cores = {part for both in parts.values() for part in both}
         found = {part: recent(part) or older(part) for part in cores}
         found.update(self._encoded([part for part, value in found.items() if not value]))
         values.update((piece, found[both[0]] if len(both) == 1 else found[both[0]] + found[both[1]])
                       for piece, both in parts.items())
+        for i in missing:
+            measures[i] = values[pieces[i]]
         if len(self.recent) > REMEMBERED // 2:
             self.recent, self.older = {}, self.recent
         for new in (values, found):
             self.recent.update(new if max(map(len, new), default=0) <= LONGEST_REMEMBERED else
                                {piece: value for piece, value in new.items() if len(piece) <= LONGEST_REMEMBERED})
-        return values
+        return measures
 
     def _encoded(self, parts: list[bytes]) -> Iterator[tuple[bytes, object]]:
         batch, size = [], 0
         for part in parts:
-            if self.direct and part.isalpha() and part.islower():  # bytes: a-z only
-                yield part, self.measure(self._by_model(part.decode()))
+            if self.plain(part.decode("utf-8", "replace")):
+                yield part, self.measure(self._by_model(part))
                 continue
             batch.append(part)
             size += len(part)
@@ -104,7 +119,7 @@ class PieceEncoder:
     def _parts(piece: bytes) -> tuple[bytes, ...]:
         """The piece, or the piece without its final punctuation and that punctuation."""
         core = piece.rstrip(TRAILING)
-        if core and core != piece and core[-1:].isalpha():
+        if core and core != piece and ENDS_IN_LETTER(core[-2:]):
             return core, piece[len(core):]
         return (piece,)
 
@@ -119,10 +134,9 @@ class PieceEncoder:
             end = max(first + 1, int(np.searchsorted(size, before + GROUP_BYTES)))
             lists = self.pieces(texts.slice(first, end - first))
             coded = lists.flatten().dictionary_encode()
-            distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
-            values = self.measures(distinct)
+            distinct = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
             offsets = lists.offsets.to_numpy()
-            yield [values[piece] for piece in distinct], coded.indices, offsets - offsets[0]
+            yield self.measures(distinct), coded.indices, offsets - offsets[0]
             first = end
 
 

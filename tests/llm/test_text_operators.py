@@ -63,6 +63,17 @@ def test_token_ids_of_a_slice_in_small_groups(tokenizer_path, monkeypatch):
         whole.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_words_given_to_the_model_alone_keep_their_ids(tokenizer_path):
+    from tokenizers import Tokenizer
+    whole = Tokenizer.from_file(tokenizer_path)
+    encoder = tokens.PieceEncoder(tokenizer_path, tuple)
+    assert encoder.plain("\u00e9t\u00e9") and not encoder.plain("\u00c9t\u00e9")
+    letters = [chr(c) for c in range(0xC0, 0x100)]
+    pieces = [w + end for c in letters for w in (c, "ab" + c, c + "la" + c, "a" * 300 + c) for end in ("", ".", "',", "!?>", "\u0301")]
+    assert encoder.measures([p.encode() for p in pieces]) == [
+        tuple(whole.encode(p, add_special_tokens=False).ids) for p in pieces]
+
+
 def test_token_counts_equal_the_library(docs, tokenizer_path):
     from tokenizers import Tokenizer
     whole = Tokenizer.from_file(tokenizer_path)
