@@ -3,7 +3,7 @@
 A classifier, trained on a labelled table, gives every document a probability for
 each domain. Weighting documents by nonnegative rates gives each domain an expected
 number of tokens. Projected gradient descent fits the rates so that these totals
-meet the targets in the least-squares sense, staying as near to one as that allows:
+meet the targets in the least-squares sense, starting from one:
 each step sums one number per domain over all documents and moves every rate along
 its own probabilities, not below zero.
 
@@ -202,23 +202,25 @@ def text_size(text: Column, tokenizer_path: str | None) -> Column:
     return token_count(text, tokenizer_path) if tokenizer_path else F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
-def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 20,
-              stiffness: float = 0.02, tolerance: float = 1e-3) -> list[float]:
-    """The move along the posteriors that gives each document its rate.
+def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 40,
+              tolerance: float = 2e-3) -> list[list[float]]:
+    """The moves along the posteriors that take each document's rate from one to its fitted value.
 
-    ``weighted`` has ``posterior`` and ``tokens``. Minimizes the squared distance of the
-    domains' tokens from their targets, plus ``stiffness`` times the squared change of
-    the rates from one; its solution moves every document by the same amount per
-    domain. The domain with the largest target keeps its tokens and sets the scale. A
-    step needs one aggregate: each domain's tokens under the current rates and, to
-    scale the gradient, how domains overlap in documents that are still used.
+    ``weighted`` has ``posterior`` and ``tokens``. Projected gradient steps minimize the
+    squared distance of the domains' tokens from their targets, each domain's counted
+    by how much its own documents can change it, so that a small domain is met as well as a large one.
+    They start from one; unless a rate reaches zero on the way, the result is the least change
+    that meets the targets. The domain with the largest target keeps its tokens and sets the scale. A step needs one aggregate: each
+    domain's tokens under the current rates and, for the length of the step, how
+    domains overlap in documents that are still used. The fit ends when the total of every
+    domain with a weight is within ``tolerance`` of its target, or when steps no longer help.
     """
     k = len(targets)
     share = np.array(targets, float) / max(sum(targets), 1e-12)
-    move, budget = np.zeros(k), None
+    moves, budget = [], None
     posterior = [F.col("posterior")[i] for i in range(k)]
     for _ in range(steps):
-        rate = rate_column(move.tolist())
+        rate = rate_column(moves)
         used = F.when(rate > 0, F.col("tokens")).otherwise(0)
         sums = [F.sum(F.col("tokens") * rate * p) for p in posterior]
         overlaps = [F.sum(used * p * q) for p in posterior for q in posterior]
@@ -228,20 +230,27 @@ def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 20,
         if budget is None:
             lead = int(share.argmax())
             budget = totals[lead] / share[lead] if share[lead] else 0.0
-        if budget <= 0:
+        excess = totals - budget * share
+        if budget <= 0 or (np.abs(excess) <= tolerance * budget * share)[share > 0].all():
             break
-        hold = stiffness * budget
-        step = np.linalg.solve(overlap + hold * np.eye(k), budget * share - totals - hold * move)
-        move = move + step
-        if np.abs(step).max() <= tolerance * max(1.0, np.abs(move).max()):
+        # Domains of weight 0 count by their part of all tokens: doubtful documents stay.
+        scale = np.where((share > 0) & (overlap.diagonal() > 0), overlap.diagonal(), budget)
+        gradient = excess / scale
+        change = overlap @ gradient
+        length = gradient @ change / max(change @ (change / scale), 1e-300)
+        moves.append((-length * gradient).tolist())
+        if np.abs(moves[-1]).max() <= 1e-4:
             break
-    return move.tolist()
+    return moves
 
 
-def rate_column(move: list[float]) -> Column:
-    """One plus the move along the document's posterior, never below zero."""
-    along = sum((F.col("posterior")[i] * F.lit(float(x)) for i, x in enumerate(move)), F.lit(1.0))
-    return F.greatest(F.lit(0.0), along)
+def rate_column(moves: list[list[float]]) -> Column:
+    """One, moved along the document's posterior step by step, never below zero."""
+    rate = F.lit(1.0)
+    for move in moves:
+        along = sum((F.col("posterior")[i] * F.lit(float(x)) for i, x in enumerate(move)), rate)
+        rate = F.greatest(F.lit(0.0), along)
+    return rate
 
 
 def _fitted_rate(weighted: DataFrame, wanted: list[float]) -> Column:

@@ -408,6 +408,27 @@ def test_written_mix_meets_targets(spark):
     assert abs(poor - 0.3) < 0.03
 
 
+@pytest.mark.parametrize("targets", [[0.80, 0.15, 0.05], [0.97, 0.03, 0.0], [0.3, 0.1, 0.6]])
+def test_rates_meet_targets(spark, targets):
+    rng = np.random.default_rng(5)
+    posterior = rng.dirichlet([0.3, 0.1, 0.05], 3000)
+    posterior[posterior < 0.05] = 0
+    posterior /= posterior.sum(axis=1, keepdims=True)
+    size = rng.integers(1, 500, 3000)
+    weighted = spark.createDataFrame([(p.tolist(), int(n)) for p, n in zip(posterior, size)],
+                                     "posterior array<double>, tokens long").cache()
+    moves = mixing.fit_rates(weighted, targets, tolerance=1e-4)
+    rate = np.array([r[0] for r in weighted.select(mixing.rate_column(moves)).collect()])
+    totals, before = (size * rate) @ posterior, size @ posterior
+    wanted = before[np.argmax(targets)] / max(targets) * np.array(targets)
+    used = np.array(targets) > 0
+    assert (rate >= 0).all()
+    assert (np.abs(totals - wanted) <= 0.01 * wanted)[used].all()
+    exact = 1 + posterior @ np.linalg.solve((posterior.T * size) @ posterior, wanted - before)
+    if (exact > 0.1).all():  # no step meets the bound at zero, so the result has a closed form
+        assert np.abs(rate - exact).max() < 0.001
+
+
 def test_mixing_counts_tokens_of_scripts_without_spaces(docs, tokenizer_path):
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
     got = by_id(mixing.mixing_rates(docs, labels, {"good": 1.0}, tokenizer_path=tokenizer_path))
