@@ -210,7 +210,8 @@ def fit_rates(weighted: DataFrame, targets: list[float], steps: int = 40,
     squared distance of the domains' tokens from their targets, each domain's counted
     by how much its own documents can change it, so that a small domain is met as well as a large one.
     They start from one; unless a rate reaches zero on the way, the result is the least change
-    that meets the targets. The domain with the largest target keeps its tokens and sets the scale. A step needs one aggregate: each
+    that meets the targets. The domain with the largest target keeps its tokens and sets
+    the scale. A step needs one aggregate: each
     domain's tokens under the current rates and, for the length of the step, how
     domains overlap in documents that are still used. The fit ends when the total of every
     domain with a weight is within ``tolerance`` of its target, or when steps no longer help.
