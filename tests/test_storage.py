@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tablecare.functions.ranking import global_seq
@@ -29,3 +32,15 @@ def test_many_buckets_number_rows_in_order(spark):
     want = sorted(((r["size"], r["id"]) for r in got), key=lambda x: (-x[0], x[1]))
     assert [(r["size"], r["id"]) for r in got] == want
     assert [r["seq"] for r in got] == list(range(1, 20_001))
+
+
+def test_footers_come_in_bounded_frames(tmp_path, monkeypatch):
+    monkeypatch.setattr(footers, "FRAME_ROWS", 2)
+    paths = [f"{tmp_path}/{i}.parquet" for i in range(2)]
+    for path in paths:
+        pq.write_table(pa.table({"k": range(50)}), path, row_group_size=10)
+    files = pd.DataFrame({"table_id": 1, "file_path": paths, "partition_path": None, "file_bytes": 1,
+                          "modified_at": pd.Timestamp("2024-01-01"), "sort_key": "k"})
+    frames = list(footers._read_footers(iter([files])))
+    assert max(len(f) for f in frames) == 2
+    assert list(pd.concat(f for f in frames if len(f)).row_group) == [0, 1, 2, 3, 4] * 2
