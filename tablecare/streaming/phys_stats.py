@@ -14,18 +14,17 @@ are duplicates only if they are equal in each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import WORK_KEY
-from ..operators.snapshots import SNAPSHOT_COLUMNS, distinct_latest_rows
+from ..operators.snapshots import SNAPSHOT_COLUMNS
 
 STATS_SCHEMA = ("database_id bigint, object_id bigint, index_id int, partition_number int, "
                 "alloc_unit_type string, index_level int, index_depth int, "
                 "avg_fragmentation_pct double, fragment_count bigint, page_count bigint, "
                 "scan_mode string, snapshot_at timestamp_ntz, collected_at timestamp_ntz")
 _STORED = STATS_SCHEMA + ", bucket int, batch_id bigint"
-_ALL_TIME = "9999-12-31 00:00:00"
 #: Buckets of a table; a stream must keep the number that it started with.
 BUCKETS = 64
 
@@ -55,13 +54,23 @@ def newest_versions(stored: DataFrame) -> DataFrame:
     return stored.where(chosen)
 
 
+def newest_scans(rows: DataFrame) -> DataFrame:
+    """The different rows of each work key's newest scan, from one shuffle by work key.
+
+    Ranking drops older scans before that shuffle already.
+    """
+    newest = Window.partitionBy(*WORK_KEY).orderBy(F.col("snapshot_at").desc())
+    return (rows.dropna(subset=[*WORK_KEY, "snapshot_at"]).withColumn("_scan", F.rank().over(newest))
+            .where("_scan = 1").drop("_scan").distinct())
+
+
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
                   buckets: int = BUCKETS) -> None:
     rows = batch.withColumn("bucket", F.pmod(F.xxhash64(*WORK_KEY), F.lit(buckets)).cast("int")).persist()
     touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
     held = newest_versions(_stored(spark, table_path).where(
         F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)))
-    (distinct_latest_rows(rows.unionByName(held.drop("batch_id")), _ALL_TIME)
+    (newest_scans(rows.unionByName(held.drop("batch_id")))
      .withColumn("batch_id", F.lit(batch_id).cast("bigint")).repartition("bucket")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket", "batch_id").parquet(table_path))

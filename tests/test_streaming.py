@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablecare.operators.audit import fold_maintenance_log
-from tablecare.operators.snapshots import latest_phys_snapshot
+from tablecare.operators.snapshots import distinct_latest_rows, latest_phys_snapshot
 from tablecare.operators.space import low_space_crossings
 from tablecare.sources.catalog import table_path
 from tablecare.streaming import alerts, maintenance_log, phys_stats
@@ -130,3 +130,11 @@ def test_stats_stream_reads_only_the_buckets_of_a_batch(spark):
     stored = spark.read.parquet(table)
     assert stored.where("batch_id = 1").select("bucket").distinct().count() == 1
     assert phys_stats.read(spark, table).count() == 40
+
+
+def test_newest_scans_take_one_shuffle(spark, small_dir):
+    stats = spark.read.parquet(table_path(small_dir, "index_phys_stats"))
+    newest = phys_stats.newest_scans(stats.unionByName(stats))
+    assert_same_rows(newest, _Rows(distinct_latest_rows(stats, "9999-12-31 00:00:00")))
+    plan = newest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning") == 1
