@@ -144,9 +144,9 @@ def table_batches(plan_rows: list) -> list[list]:
 def _rewrite(spark: SparkSession, spec, actions: list, target: str, opts: RunOptions, zones: DataFrame) -> dict:
     """One new version of a table that carries out all of its planned actions."""
     scan = opts.scan()
-    if actions[0].action == "REBUILD":
-        return rw.rebuild_table(spark, spec, target, opts.max_dop, scan)
     own = None if scan.whole() != scan else zones.where(F.col("table_id") == spec.table_id)
+    if actions[0].action == "REBUILD":
+        return rw.rebuild_table(spark, spec, target, opts.max_dop, scan, own)
     if all(a.action == "REORGANIZE_PARTITION" for a in actions):
         return rw.reorganize_partition(spark, spec, [a.partition_path for a in actions], target, opts.max_dop, scan, own)
     return rw.reorganize_table(spark, spec, target, None, opts.max_dop, scan, own)

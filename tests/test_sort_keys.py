@@ -109,3 +109,13 @@ def test_a_limit_on_tasks_does_not_change_the_number_of_files(spark, registry, m
         report = rw.rebuild_table(spark, spec, tempfile.mkdtemp() + "/t", limit, ms.Scan("DETAILED", 100))
         counts.append(len(spark.read.parquet(report["location"]).inputFiles()))
     assert counts[0] == counts[1] > 2
+
+
+def test_a_run_measures_a_table_once_before_its_repair(spark, registry, monkeypatch):
+    measured, measured_zones = [], ms.measured_zones
+    monkeypatch.setattr(ms, "measured_zones", lambda spark, tables, scan: measured.extend(
+        r.location for r in tables.collect()) or measured_zones(spark, tables, scan))
+    opts = RunOptions(scan_mode="DETAILED", zone_rows=100, min_pages_exclusive=-1, rebuild_stats=False)
+    one = registry.where("table_id = 1")
+    run_maintenance(spark, one, None, tempfile.mkdtemp() + "/run", opts)
+    assert measured.count(one.first().location) == 1 and len(measured) == 2
