@@ -75,7 +75,7 @@ def test_second_boundaries_and_open_actions(spark):
 
 def test_duration_quantiles_within_rank_error(spark, sf_dir, duck):
     got = {r.kind: r for r in J.action_duration_quantiles_approx(spark, sf_dir).collect()}
-    values = duck.execute("WITH " + J._FOLD_SQL + """
+    values = duck.execute("WITH " + J.FOLD_SQL + """
         SELECT kind, list(duration_seconds ORDER BY duration_seconds) FROM kinded
         WHERE duration_seconds IS NOT NULL GROUP BY kind""").fetchall()
     assert values
