@@ -135,6 +135,7 @@ def test_stats_stream_reads_only_the_buckets_of_a_batch(spark):
 def test_newest_scans_take_one_shuffle(spark, small_dir):
     stats = spark.read.parquet(table_path(small_dir, "index_phys_stats"))
     newest = phys_stats.newest_scans(stats.unionByName(stats))
-    assert_same_rows(newest, _Rows(distinct_latest_rows(stats, "9999-12-31 00:00:00")))
+    assert_same_rows(newest.select(*stats.columns), _Rows(distinct_latest_rows(stats, "9999-12-31 00:00:00")
+                                                                 .select(*stats.columns)))
     plan = newest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     assert plan.count("Exchange hashpartitioning") == 1
