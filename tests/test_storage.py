@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -44,3 +46,25 @@ def test_footers_come_in_bounded_frames(tmp_path, monkeypatch):
     frames = list(footers._read_footers(iter([files])))
     assert max(len(f) for f in frames) == 2
     assert list(pd.concat(f for f in frames if len(f)).row_group) == [0, 1, 2, 3, 4] * 2
+
+
+def test_footers_are_let_go_one_by_one(tmp_path, monkeypatch):
+    for i in range(4):
+        pq.write_table(pa.table({"k": range(50)}), f"{tmp_path}/{i}.parquet", row_group_size=10)
+    files = pd.DataFrame({"table_id": 1, "file_path": [f"{tmp_path}/{i}.parquet" for i in range(4)],
+                          "partition_path": None, "file_bytes": 1, "modified_at": pd.Timestamp("2024-01-01"),
+                          "sort_key": "k"})
+    held, parse = [], footers._parse
+
+    def counted(stream):
+        held.append(sum(isinstance(o, pq.FileMetaData) for o in gc.get_objects()))
+        return parse(stream)
+
+    monkeypatch.setattr(footers, "_parse", counted)
+    gc.collect()
+    gc.disable()
+    try:
+        assert sum(len(f) for f in footers._read_footers(iter([files]))) == 20
+    finally:
+        gc.enable()
+    assert len(set(held)) == 1
