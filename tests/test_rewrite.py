@@ -313,3 +313,18 @@ def test_statistics_staleness_counts_files_written_since(spark, sf_dir, scratch)
     grown = staleness()
     assert grown[7].stale and grown[7].files_changed_since == 2
     assert grown[7].newest_file_at > grown[7].statistics_as_of
+
+
+def test_files_of_long_texts_are_no_larger_than_others(spark, scratch, monkeypatch):
+    monkeypatch.setattr(rw, "TARGET_FILE_BYTES", 200_000)
+    # Made up for the test: the last tenth of the keys has texts 40 times as long; some keys are NULL.
+    rows = spark.range(5000, numPartitions=3).select(
+        F.when(F.col("id") % 50 > 0, F.col("id")).alias("k"), F.col("id").alias("n"),
+        F.repeat(F.lit("a"), F.when(F.col("id") < 4500, 50).otherwise(2000)).alias("text"))
+    rows.repartition(4, "n").write.parquet(f"{scratch}/long_texts")
+    spec = rw.TableSpec(1, f"{scratch}/long_texts", "k", large_columns=["text"])
+    report = rw.reorganize_table(spark, spec, f"{scratch}/long_texts_sorted")
+    assert [p["fragmentation"] for p in report["after"]] == [0.0]
+    sizes = [r[0] for r in spark.read.parquet(report["location"]).groupBy(F.input_file_name())
+             .agg(F.sum(F.length("text") + 16).alias("b")).select("b").collect()]
+    assert len(sizes) == 7 and max(sizes) < 1.6 * sum(sizes) / len(sizes)
